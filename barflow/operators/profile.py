@@ -11,6 +11,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 # Relative standard deviation of the sketch; 1 % keeps estimates well within 5 %.
 DEFAULT_RSD = 0.01
@@ -25,10 +26,30 @@ def _long_form(wide: DataFrame, columns: Sequence[str], fields: Sequence[str]) -
 
 
 def approx_cardinality(df: DataFrame, columns: Sequence[str] | None = None, rsd: float = DEFAULT_RSD) -> DataFrame:
-    """(column_name, approx_distinct): an estimate of each column's distinct non-NULL values."""
+    """(column_name, approx_distinct): an estimate of each column's distinct non-NULL values.
+
+    Each value is first reduced to a 64-bit hash of its typed value (so
+    text compares exactly, timestamps by instant and doubles by value, with
+    -0.0 and 0.0 one value), then the columns are unpivoted and one sketch
+    per column name is kept. That is a single small sketch aggregate instead
+    of one per column, which keeps planning cheap at a tight error bound.
+    """
     columns = list(columns or df.columns)
-    wide = df.agg(*[F.approx_count_distinct(c, rsd).alias(f"approx_distinct_{i}") for i, c in enumerate(columns)])
-    return _long_form(wide, columns, ["approx_distinct"])
+
+    def hashed(c: str):
+        col = F.col(c)
+        if isinstance(df.schema[c].dataType, (T.DoubleType, T.FloatType)):
+            col = F.when(col == 0, F.lit(0.0)).otherwise(col)
+        return F.when(F.col(c).isNotNull(), F.xxhash64(col))
+
+    pairs = F.array(*[F.struct(F.lit(c).alias("column_name"), hashed(c).alias("h")) for c in columns])
+    long_form = df.select(F.inline(pairs))
+    sketches = long_form.groupBy("column_name").agg(F.approx_count_distinct("h", rsd).alias("approx_distinct"))
+    names = df.sparkSession.createDataFrame([(i, c) for i, c in enumerate(columns)], "_i int, column_name string")
+    every = F.broadcast(names).join(sketches, "column_name", "left")
+    return every.orderBy("_i").select(
+        "column_name", F.coalesce(F.col("approx_distinct"), F.lit(0)).cast("long").alias("approx_distinct")
+    )
 
 
 def exact_cardinality(df: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:

@@ -58,21 +58,20 @@ def sequence(
         F.col("_mid").bitwiseAND((1 << _ORDINAL_BITS) - 1).alias("_ord"),
     ).drop("_mid")
 
-    keys = [F.col(b) for b in by]
     blocks = tagged.groupBy("_pid", *by).agg(
         F.count(F.lit(1)).alias("_n"), F.min("_ord").alias("_first")
     )
-    w = Window.partitionBy(*keys).orderBy("_pid") if by else Window.orderBy("_pid")
+    w = Window.partitionBy(*by).orderBy("_pid") if by else Window.orderBy("_pid")
     offsets = blocks.select(
-        "_pid", *by, "_first",
-        (F.sum("_n").over(w.rowsBetween(Window.unboundedPreceding, -1))).alias("_before"),
+        F.col("_pid").alias("_o_pid"),
+        *[F.col(b).alias(f"_o_{b}") for b in by],
+        "_first",
+        F.sum("_n").over(w.rowsBetween(Window.unboundedPreceding, -1)).alias("_before"),
     )
-    cond = [tagged["_pid"] == offsets["_pid"]] + [tagged[b].eqNullSafe(offsets[b]) for b in by]
+    cond = [F.col("_pid") == F.col("_o_pid")] + [F.col(b).eqNullSafe(F.col(f"_o_{b}")) for b in by]
     joined = tagged.join(offsets, cond, "inner")
-    seq = (
-        F.coalesce(offsets["_before"], F.lit(0)) + tagged["_ord"] - offsets["_first"] + F.lit(start)
-    ).cast("long")
-    return joined.select(*[tagged[c] for c in df.columns], seq.alias(name))
+    seq = (F.coalesce(F.col("_before"), F.lit(0)) + F.col("_ord") - F.col("_first") + F.lit(start)).cast("long")
+    return joined.select(*df.columns, seq.alias(name))
 
 
 def position_at(
