@@ -95,19 +95,13 @@ def enforce(rows: DataFrame, max_symbol_length: int = MAX_SYMBOL_LENGTH) -> tupl
     return accepted, rejected
 
 
-def ingest_order() -> list[Column]:
-    """The order new staging rows take their ids in: time, symbol, file, bottom line first."""
-    return [
-        F.col("time").asc_nulls_first(),
-        F.col("symbol").asc_nulls_first(),
-        F.col("file_name").asc_nulls_first(),
-        F.col("line_no").desc_nulls_last(),
-    ]
+# The order new staging rows take their ids in: time, symbol, file, bottom line first.
+INGEST_ORDER = ["time", "symbol", "file_name", "-line_no"]
 
 
 def assign_ids(rows: DataFrame, after: int | Column = 0, name: str = "record_id") -> DataFrame:
-    """Ids ``after+1, after+2, ...`` without gaps, in :func:`ingest_order`."""
-    numbered = sequence(rows, ingest_order(), name=name, start=1)
+    """Ids ``after+1, after+2, ...`` without gaps, in ``INGEST_ORDER``."""
+    numbered = sequence(rows, INGEST_ORDER, name=name, start=1)
     if isinstance(after, int):
         return numbered.withColumn(name, F.col(name) + F.lit(after))
     return numbered.withColumn(name, F.col(name) + after)
@@ -123,7 +117,7 @@ def staging_rows(accepted: DataFrame, ingest_time: dt.datetime | str | Column, a
 def feed_replay(lines: DataFrame) -> DataFrame:
     """Each file served as a feed: oldest bar first, numbered from 0, as JSON records."""
     rows = feed_rows(lines)
-    numbered = sequence(rows, [F.col("line_no").desc_nulls_last()], by=["file_name"], name="seq")
+    numbered = sequence(rows, ["-line_no"], by=["file_name"], name="seq")
     record = F.to_json(
         F.struct(*[F.col(c) for c in HISTORY_FIELDS], F.col("symbol")), {"ignoreNullFields": "false"}
     )
@@ -132,5 +126,5 @@ def feed_replay(lines: DataFrame) -> DataFrame:
 
 __all__ = [
     "data_lines", "tag_symbol", "feed_rows", "union_feeds", "typed_rows", "constraint_reasons",
-    "enforce", "ingest_order", "assign_ids", "staging_rows", "feed_replay",
+    "enforce", "INGEST_ORDER", "assign_ids", "staging_rows", "feed_replay",
 ]

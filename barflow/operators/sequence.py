@@ -5,19 +5,23 @@ symbol to one task, and over an unpartitioned window sends the whole table to
 one task. A hot symbol holding a third of all rows would then be sorted by a
 single task. :func:`sequence` instead
 
-1. range-partitions the rows on (group, order) so a hot group is split
-   across many tasks, and sorts within each partition;
-2. takes each row's ordinal inside its partition from
-   ``monotonically_increasing_id`` (partition index in the upper bits,
-   ordinal in the lower 33 bits);
-3. counts rows per (partition, group) -- a table no larger than the number
-   of partitions plus the number of groups -- and turns those counts into
-   starting offsets with a window over that small table;
-4. joins the offsets back, which adaptive execution broadcasts when that
-   table turns out small and shuffles otherwise.
-
-The order columns must make the order total (add a unique tie-break), or
-tied rows get distinct numbers in an unspecified order.
+1. draws a bounded sample of the (group, order) keys and picks bucket
+   bounds from it, so that each bucket holds a similar share of the rows and
+   a hot group is split over many buckets;
+2. puts each row in its bucket with a binary search over those bounds,
+   written as a literal expression, so every recomputation of any part of
+   the plan (after a lost executor, or in a second branch) places every row
+   in the same bucket;
+3. numbers rows within each (bucket, group) with ``row_number`` -- one task
+   per bucket, buckets of bounded size;
+4. counts rows per (bucket, group) -- a table no larger than the number of
+   buckets plus the number of groups -- turns those counts into starting
+   offsets with a window over that small table, and joins them back, which
+   adaptive execution broadcasts when the table is small and shuffles
+   otherwise.
+
+The order must be total (add a unique tie-break), or tied rows get distinct
+numbers in an unspecified order.
 """
 
 from __future__ import annotations
@@ -27,56 +31,115 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-_ORDINAL_BITS = 33
+# Sample rows drawn per bucket when picking bounds.
+_SAMPLE_PER_BUCKET = 40
 
 
-def _as_sort(c: Column | str) -> Column:
-    return F.col(c).asc_nulls_first() if isinstance(c, str) else c
+def _parse(order_by: Sequence[str]) -> list[tuple[str, bool]]:
+    """``"col"`` is ascending with NULLs first; ``"-col"`` descending with NULLs last."""
+    out = []
+    for o in order_by:
+        out.append((o[1:], True) if o.startswith("-") else (o, False))
+    return out
+
+
+def sort_columns(order: Sequence[tuple[str, bool]]) -> list[Column]:
+    return [F.col(c).desc_nulls_last() if desc else F.col(c).asc_nulls_first() for c, desc in order]
+
+
+def _before(c: Column, v, desc: bool) -> Column:
+    """True where ``c`` sorts strictly before the literal ``v``."""
+    if v is None:
+        return c.isNotNull() if desc else F.lit(False)
+    lit = F.lit(v)
+    if desc:
+        return c.isNotNull() & (c > lit)
+    return c.isNull() | (c < lit)
+
+
+def _same(c: Column, v) -> Column:
+    return c.isNull() if v is None else (c.isNotNull() & (c == F.lit(v)))
+
+
+def _at_or_before(order: Sequence[tuple[str, bool]], bound: tuple) -> Column:
+    """True where the row's key sorts at or before ``bound`` (lexicographically)."""
+    result = F.lit(True)
+    for (c, desc), v in reversed(list(zip(order, bound))):
+        col = F.col(c)
+        result = _before(col, v, desc) | (_same(col, v) & result)
+    return result
+
+
+def _bucket_of(order: Sequence[tuple[str, bool]], bounds: list[tuple], lo: int, hi: int) -> Column:
+    """Binary search: the index of the first bound at or after the key (len(bounds) if none)."""
+    if lo == hi:
+        return F.lit(lo)
+    mid = (lo + hi) // 2
+    return F.when(_at_or_before(order, bounds[mid]), _bucket_of(order, bounds, lo, mid)).otherwise(
+        _bucket_of(order, bounds, mid + 1, hi)
+    )
+
+
+def bucket_bounds(df: DataFrame, order: Sequence[tuple[str, bool]], buckets: int) -> list[tuple]:
+    """Bucket bounds from a bounded sample of the keys, in key order.
+
+    At most ``buckets * 40`` sampled keys are brought to the driver, however
+    large the input.
+    """
+    cols = [c for c, _ in order]
+    keys = df.select(*cols)
+    total = keys.count()
+    if total == 0 or buckets <= 1:
+        return []
+    wanted = buckets * _SAMPLE_PER_BUCKET
+    sample = keys if total <= wanted else keys.sample(False, min(1.0, 1.2 * wanted / total), seed=17)
+    picked = [tuple(r) for r in sample.orderBy(*sort_columns(order)).limit(int(wanted * 1.5)).collect()]
+    step = max(1, len(picked) // buckets)
+    bounds = []
+    for i in range(step, len(picked), step):
+        if not bounds or picked[i] != bounds[-1]:
+            bounds.append(picked[i])
+    return bounds
 
 
 def sequence(
     df: DataFrame,
-    order_by: Sequence[Column | str],
+    order_by: Sequence[str],
     by: Sequence[str] = (),
     name: str = "seq",
     start: int = 0,
-    partitions: int | None = None,
+    buckets: int | None = None,
 ) -> DataFrame:
     """Number rows ``start, start+1, ...`` in ``order_by`` order within each ``by`` group.
 
-    NULL group values are a group of their own. ``order_by`` entries are
-    column names (ascending, NULLs first) or sort expressions.
+    ``order_by`` holds column names, ascending with NULLs first, or
+    ``"-name"`` for descending with NULLs last. NULL group values are a group
+    of their own.
     """
     by = list(by)
-    order = [F.col(b).asc_nulls_first() for b in by] + [_as_sort(c) for c in order_by]
-    n = partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    ranged = df.repartitionByRange(n, *order).sortWithinPartitions(*order)
-    mid = F.monotonically_increasing_id()
-    tagged = ranged.withColumn("_mid", mid).select(
-        "*",
-        F.shiftright(F.col("_mid"), _ORDINAL_BITS).alias("_pid"),
-        F.col("_mid").bitwiseAND((1 << _ORDINAL_BITS) - 1).alias("_ord"),
-    ).drop("_mid")
-
-    blocks = tagged.groupBy("_pid", *by).agg(
-        F.count(F.lit(1)).alias("_n"), F.min("_ord").alias("_first")
-    )
-    w = Window.partitionBy(*by).orderBy("_pid") if by else Window.orderBy("_pid")
-    offsets = blocks.select(
-        F.col("_pid").alias("_o_pid"),
+    order = _parse(order_by)
+    key = [(b, False) for b in by] + order
+    n = buckets or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    bounds = bucket_bounds(df, key, n)
+    bucketed = df.withColumn("_bucket", _bucket_of(key, bounds, 0, len(bounds)))
+
+    within = Window.partitionBy("_bucket", *by).orderBy(*sort_columns(order))
+    ranked = bucketed.withColumn("_rank", F.row_number().over(within))
+
+    counts = bucketed.groupBy("_bucket", *by).agg(F.count(F.lit(1)).alias("_n"))
+    w = Window.partitionBy(*by).orderBy("_bucket") if by else Window.orderBy("_bucket")
+    offsets = counts.select(
+        F.col("_bucket").alias("_o_bucket"),
         *[F.col(b).alias(f"_o_{b}") for b in by],
-        "_first",
-        F.sum("_n").over(w.rowsBetween(Window.unboundedPreceding, -1)).alias("_before"),
+        F.coalesce(F.sum("_n").over(w.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)).alias("_before"),
     )
-    cond = [F.col("_pid") == F.col("_o_pid")] + [F.col(b).eqNullSafe(F.col(f"_o_{b}")) for b in by]
-    joined = tagged.join(offsets, cond, "inner")
-    seq = (F.coalesce(F.col("_before"), F.lit(0)) + F.col("_ord") - F.col("_first") + F.lit(start)).cast("long")
+    cond = [F.col("_bucket") == F.col("_o_bucket")] + [F.col(b).eqNullSafe(F.col(f"_o_{b}")) for b in by]
+    joined = ranked.join(offsets, cond, "inner")
+    seq = (F.col("_before") + F.col("_rank") - 1 + F.lit(start)).cast("long")
     return joined.select(*df.columns, seq.alias(name))
 
 
-def position_at(
-    df: DataFrame, order_by: Sequence[Column | str], n: int, small_n: int = 10_000
-) -> DataFrame:
+def position_at(df: DataFrame, order_by: Sequence[str], n: int, small_n: int = 10_000) -> DataFrame:
     """The row at 0-based position ``n`` in ``order_by`` order, or no row.
 
     Small positions use a bounded top-k (each task keeps n+1 rows); large
@@ -84,7 +147,6 @@ def position_at(
     """
     if n < 0:
         return df.limit(0)
-    order = [_as_sort(c) for c in order_by]
     if n < small_n:
-        return df.orderBy(*order).offset(n).limit(1)
+        return df.orderBy(*sort_columns(_parse(order_by))).offset(n).limit(1)
     return sequence(df, order_by, name="_pos").where(F.col("_pos") == n).drop("_pos")
