@@ -13,8 +13,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-# Relative standard deviation of the sketch; 1 % keeps estimates well within 5 %.
-DEFAULT_RSD = 0.01
+# Relative standard deviation of the sketch: 1.5 % puts a 5 % error more than
+# three deviations out, while keeping the sketch small enough to plan quickly.
+DEFAULT_RSD = 0.015
 
 
 def _long_form(wide: DataFrame, columns: Sequence[str], fields: Sequence[str]) -> DataFrame:

@@ -62,18 +62,30 @@ def read_table(spark: SparkSession, path: str) -> DataFrame:
     )
 
 
-def sync_catalog(spark: SparkSession, name: str, path: str, partition_by: str = "symbol") -> None:
+# Partition values this process has already recorded in the catalog, per table.
+_RECORDED: dict[str, set] = {}
+
+
+def sync_catalog(
+    spark: SparkSession, name: str, path: str, partition_by: str = "symbol", written: Sequence | None = None
+) -> None:
     """Register the table under ``name`` and record all its partitions.
 
-    Both timestamp columns are typed as timestamps by the explicit schema;
-    the partition list is recovered from the folders and refreshed.
+    Both timestamp columns are typed as timestamps by the explicit schema.
+    The partition list is recovered from the folders unless every value in
+    ``written`` is a partition this process has already recorded; then only
+    the cached file listing is refreshed.
     """
     cols = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in SERVING_SCHEMA.fields)
     spark.sql(
         f"CREATE TABLE IF NOT EXISTS {name} ({cols}) USING parquet "
         f"PARTITIONED BY (`{partition_by}`) LOCATION '{path}'"
     )
-    spark.catalog.recoverPartitions(name)
+    known = _RECORDED.get(name)
+    if known is None or written is None or not set(written) <= known:
+        spark.catalog.recoverPartitions(name)
+        if written is not None:
+            _RECORDED[name] = (known or set()) | set(written)
     spark.catalog.refreshTable(name)
 
 
@@ -93,15 +105,15 @@ def upsert_table(
     commit_id: str,
     spec: TableSpec = TableSpec(),
     version_order: Sequence[str] = ("event_time", "partition", "offset"),
-) -> int:
+) -> list[str | None]:
     """Apply a batch of bar versions to the stored table under commit ``commit_id``.
 
     ``batch`` holds the nine data columns and, optionally, columns that order
     versions within the batch (by default the message partition and offset).
     The newest version per key within the batch competes with the stored
     row by ``spec.policy``; a tie goes to the batch. Only the partitions the
-    batch touches are read and rewritten. Returns the number of partitions
-    rewritten.
+    batch touches are read and rewritten. Returns the partition values it
+    rewrote.
     """
     order = [c for c in version_order if c in batch.columns]
     newest = latest_per_key(batch.select(*SERVING_DATA_COLUMNS, *[c for c in order if c not in SERVING_DATA_COLUMNS]),
@@ -110,7 +122,7 @@ def upsert_table(
     try:
         touched = touched_values(newest, spec.partition_by)
         if not touched:
-            return 0
+            return []
         stored = read_stored(spark, path).where(member_of(spec.partition_by, touched))
         incoming = with_lineage(newest, commit_id, key="record_id", partition_by=spec.partition_by)
         merged = upsert(stored, incoming, spec.keys, spec.order_by, spec.policy, columns=SERVING_COLUMNS)
@@ -121,7 +133,7 @@ def upsert_table(
             .partitionBy(spec.partition_by)
             .parquet(path)
         )
-        return len(touched)
+        return touched
     finally:
         newest.unpersist()
 

@@ -29,7 +29,7 @@ from barflow.operators.candles import candles
 from barflow.operators.filters import member_of
 from barflow.operators.messages import normalize, quarantine_reason
 from barflow.sources.commits import commit_for_batch
-from barflow.sources.serving import TableSpec, read_table, sync_catalog, touched_values, upsert_table
+from barflow.sources.serving import TableSpec, read_table, sync_catalog, upsert_table
 
 # Processing-time trigger of the live candle table.
 CANDLE_REFRESH = "30 seconds"
@@ -56,15 +56,10 @@ def apply_batch(
             .parquet(quarantine_path)
         )
         usable = normalize(judged.where(F.col("reason").isNull()).select("value", "partition", "offset"))
-        usable = usable.persist()
-        try:
-            touched = touched_values(usable, spec.partition_by)
-            commit_id = commit_for_batch(spark, f"{table_path}/_commits", batch_id, table_path)
-            upsert_table(spark, usable, table_path, commit_id, spec)
-        finally:
-            usable.unpersist()
+        commit_id = commit_for_batch(spark, f"{table_path}/_commits", batch_id, table_path)
+        touched = upsert_table(spark, usable, table_path, commit_id, spec)
         if catalog_name:
-            sync_catalog(spark, catalog_name, table_path, spec.partition_by)
+            sync_catalog(spark, catalog_name, table_path, spec.partition_by, written=touched)
         return touched
     finally:
         judged.unpersist()
