@@ -63,10 +63,11 @@ def latest_bar_per_group(
     reduced map-side before the shuffle instead of sorted per group.
     """
     order = order or [F.col("event_time"), F.col("record_id")]
-    cols = [c for c in df.columns]
+    by = list(by)
+    rest = [c for c in df.columns if c not in by]
     rank = F.struct(*[F.struct(o.isNotNull(), o) for o in order])
-    picked = df.groupBy(*by).agg(F.max_by(F.struct(*cols), rank).alias("_row"))
-    return picked.select("_row.*")
+    picked = df.groupBy(*by).agg(F.max_by(F.struct(*rest), rank).alias("_row"))
+    return picked.select(*[F.col(c) if c in by else F.col(f"_row.{c}") for c in df.columns])
 
 
 def true_candles(df: DataFrame) -> DataFrame:

@@ -38,11 +38,15 @@ def latest_per_key(
 
     ``max_by`` over the ranking struct is a partial aggregate: each task
     keeps its newest version per key before the shuffle, so redelivered
-    copies and old replays never cross the network.
+    copies and old replays never cross the network. The keys come back as
+    the grouping columns, so a later filter on a key is pushed below the
+    aggregate and reaches the scan.
     """
-    row = F.struct(*[F.col(c) for c in df.columns])
+    keys = list(keys)
+    rest = [c for c in df.columns if c not in keys]
+    row = F.struct(*[F.col(c) for c in rest])
     picked = df.groupBy(*keys).agg(F.max_by(row, version_rank(order_by)).alias("_row"))
-    return picked.select("_row.*")
+    return picked.select(*[F.col(c) if c in keys else F.col(f"_row.{c}") for c in df.columns])
 
 
 def _side(df: DataFrame, columns: Sequence[str], tag: str) -> DataFrame:

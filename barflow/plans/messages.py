@@ -2,11 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from barflow.operators import messages as M
-from barflow.operators.keyed import DEFAULT_KEYS, latest_per_key, versions_beaten
+from barflow.operators.keyed import DEFAULT_KEYS, latest_per_key
 from barflow.operators.quality import SERVING_CORE, validate
 from barflow.schemas import SERVING_DATA_COLUMNS
 from barflow.session import new_work_dir, use_utc
@@ -62,13 +62,18 @@ def latest_per_key_versions(spark: SparkSession, data_dir: str) -> DataFrame:
 def stale_version_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Messages that lose to a strictly newer version of their key, stored or sent."""
     versions = normalized_versions(spark, data_dir).select("partition", "offset", "symbol", "record_id", "event_time")
-    stored = read(spark, data_dir, "serving_bars").select("symbol", "record_id", "event_time")
-    sent_best = versions.groupBy(*DEFAULT_KEYS).agg(F.max("event_time").alias("event_time"))
-    sent_keys = sent_best.select(*[F.col(k).alias(f"_k_{k}") for k in DEFAULT_KEYS])
-    same_key = [F.col(k).eqNullSafe(F.col(f"_k_{k}")) for k in DEFAULT_KEYS]
-    stored_for_sent = stored.join(sent_keys, same_key, "left_semi")
-    winners = sent_best.unionByName(stored_for_sent).groupBy(*DEFAULT_KEYS).agg(F.max("event_time").alias("event_time"))
-    return versions_beaten(versions, winners, DEFAULT_KEYS, "event_time")
+    stored = read(spark, data_dir, "serving_bars").groupBy(*DEFAULT_KEYS).agg(F.max("event_time").alias("_stored"))
+    per_key = Window.partitionBy(*DEFAULT_KEYS)
+    sent = versions.withColumn("_sent", F.max("event_time").over(per_key))
+    same_key = [sent[k].eqNullSafe(stored[k]) for k in DEFAULT_KEYS]
+    joined = sent.join(stored, same_key, "left")
+    winner = F.greatest(F.col("_sent"), F.col("_stored"))
+    mine = F.col("event_time")
+    stale = winner.isNotNull() & (mine.isNull() | (winner > mine))
+    return joined.where(stale).select(
+        *[sent[c] for c in ("partition", "offset", "symbol", "record_id", "event_time")],
+        winner.alias("winner_event_time"),
+    )
 
 
 def cross_partition_keys(spark: SparkSession, data_dir: str) -> DataFrame:
