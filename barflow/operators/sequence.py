@@ -34,6 +34,10 @@ from pyspark.sql import functions as F
 # Sample rows drawn per bucket when picking bounds.
 _SAMPLE_PER_BUCKET = 40
 
+# Upper bound on buckets: it bounds the sample brought to the driver (at most
+# 4096 * 40 keys) and the depth of the bucket search (12 comparisons a row).
+MAX_BUCKETS = 4096
+
 
 def _parse(order_by: Sequence[str]) -> list[tuple[str, bool]]:
     """``"col"`` is ascending with NULLs first; ``"-col"`` descending with NULLs last."""
@@ -83,7 +87,7 @@ def _bucket_of(order: Sequence[tuple[str, bool]], bounds: list[tuple], lo: int,
 def bucket_bounds(df: DataFrame, order: Sequence[tuple[str, bool]], buckets: int) -> list[tuple]:
     """Bucket bounds from a bounded sample of the keys, in key order.
 
-    At most ``buckets * 40`` sampled keys are brought to the driver, however
+    At most ``buckets * 60`` sampled keys are brought to the driver, however
     large the input.
     """
     cols = [c for c, _ in order]
@@ -119,7 +123,7 @@ def sequence(
     by = list(by)
     order = _parse(order_by)
     key = [(b, False) for b in by] + order
-    n = buckets or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    n = min(buckets or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")), MAX_BUCKETS)
     bounds = bucket_bounds(df, key, n)
     bucketed = df.withColumn("_bucket", _bucket_of(key, bounds, 0, len(bounds)))
 

@@ -210,3 +210,41 @@ SELECT field, count(*) AS n_messages FROM k
 WHERE field NOT IN ('record_id', 'time', 'open', 'high', 'low', 'close', 'volume', 'symbol', 'event_time')
 GROUP BY field
 """
+
+DECODE_MESSAGE_PAYLOAD_SQL = """
+WITH raw AS (
+  SELECT "partition", "offset",
+         CASE WHEN value IS NOT NULL AND json_valid(decode(value))
+                   AND json_type(decode(value)) = 'OBJECT'
+                   AND json_type(decode(value), '$.payload') = 'OBJECT'
+              THEN json_extract(decode(value), '$.payload') END AS p
+  FROM change_messages
+)
+SELECT "partition", "offset",
+  CASE WHEN json_type(p, '$.record_id') IN ('BIGINT', 'UBIGINT') THEN CAST(json_extract_string(p, '$.record_id') AS BIGINT) END AS record_id,
+  CASE WHEN json_type(p, '$.time') IN ('BIGINT', 'UBIGINT') THEN CAST(json_extract_string(p, '$.time') AS BIGINT) END AS time,
+  CASE WHEN json_type(p, '$.open') IN ('BIGINT', 'UBIGINT', 'DOUBLE') THEN CAST(json_extract_string(p, '$.open') AS DOUBLE) END AS open,
+  CASE WHEN json_type(p, '$.high') IN ('BIGINT', 'UBIGINT', 'DOUBLE') THEN CAST(json_extract_string(p, '$.high') AS DOUBLE) END AS high,
+  CASE WHEN json_type(p, '$.low') IN ('BIGINT', 'UBIGINT', 'DOUBLE') THEN CAST(json_extract_string(p, '$.low') AS DOUBLE) END AS low,
+  CASE WHEN json_type(p, '$.close') IN ('BIGINT', 'UBIGINT', 'DOUBLE') THEN CAST(json_extract_string(p, '$.close') AS DOUBLE) END AS close,
+  CASE WHEN json_type(p, '$.volume') <> 'NULL' THEN json_extract_string(p, '$.volume') END AS volume,
+  CASE WHEN json_type(p, '$.symbol') <> 'NULL' THEN json_extract_string(p, '$.symbol') END AS symbol,
+  CASE WHEN json_type(p, '$.event_time') IN ('BIGINT', 'UBIGINT') THEN CAST(json_extract_string(p, '$.event_time') AS BIGINT) END AS event_time
+FROM raw
+"""
+
+_SUITE_NOT_NULL = """
+SELECT 'serving_core' AS suite, 'expect_column_values_to_not_be_null' AS rule, '{c}' AS column_name,
+       count(*) FILTER (WHERE {c} IS NULL) = 0 AS success,
+       CASE WHEN count(*) > 0 THEN printf('%.6f', 100.0 * count(*) FILTER (WHERE {c} IS NULL) / count(*)) END AS observed,
+       count(*) FILTER (WHERE {c} IS NULL) AS unexpected_count
+FROM normalized"""
+
+RUN_SUITE_NORMALIZED_BATCH_SQL = _NORMALIZED_CTE + f"""
+SELECT 'serving_core' AS suite, 'expect_table_column_count_to_be_between' AS rule, NULL::VARCHAR AS column_name,
+       true AS success, '11' AS observed, NULL::BIGINT AS unexpected_count
+UNION ALL {_SUITE_NOT_NULL.format(c="record_id")}
+UNION ALL SELECT 'serving_core', 'expect_column_to_exist', 'volume', true, 'true', NULL
+UNION ALL {_SUITE_NOT_NULL.format(c="time")}
+UNION ALL SELECT 'serving_core', 'expect_column_values_to_be_of_type', 'time', true, 'TimestampType', NULL
+"""

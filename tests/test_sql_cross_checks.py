@@ -36,6 +36,8 @@ CASES = {
     "column_cardinality_exact": (serving.column_cardinality_exact, serving.COLUMN_CARDINALITY_EXACT_SQL),
     "validation_batch_rows": (serving.validation_batch_rows, serving.VALIDATION_BATCH_ROWS_SQL),
     "normalize_messages_batch": (messages.normalize_messages_batch, messages.NORMALIZE_MESSAGES_BATCH_SQL),
+    "decode_message_payload": (messages.decode_message_payload, messages.DECODE_MESSAGE_PAYLOAD_SQL),
+    "run_suite_normalized_batch": (messages.run_suite_normalized_batch, messages.RUN_SUITE_NORMALIZED_BATCH_SQL),
     "quarantine_bad_messages": (messages.quarantine_bad_messages, messages.QUARANTINE_BAD_MESSAGES_SQL),
     "unknown_payload_fields": (messages.unknown_payload_fields, messages.UNKNOWN_PAYLOAD_FIELDS_SQL),
     "latest_per_key_versions": (messages.latest_per_key_versions, messages.LATEST_PER_KEY_VERSIONS_SQL),
