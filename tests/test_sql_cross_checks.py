@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from barflow.plans import candles, history, messages, quality, serving, staging, table, ticks
+from barflow.plans import candles, feeds, history, messages, quality, serving, staging, table, ticks
 from barflow.schemas import SERVING_DATA_COLUMNS
 from compare import assert_same
 
@@ -63,6 +63,8 @@ CASES = {
     "catalog_register_serving": (table.catalog_register_serving, table.CATALOG_REGISTER_SERVING_SQL),
     "serving_extract_refresh": (table.serving_extract_refresh, table.SERVING_EXTRACT_REFRESH_SQL),
     "serving_change_feed": (table.serving_change_feed, table.SERVING_CHANGE_FEED_SQL),
+    "late_trade_arrivals": (feeds.late_trade_arrivals, feeds.LATE_TRADE_ARRIVALS_SQL),
+    "consumer_lag_report": (feeds.consumer_lag_report, feeds.CONSUMER_LAG_REPORT_SQL),
 }
 
 ORDERED = {"candle_chart_hot_symbol", "candle_chart_other_symbols"}
