@@ -99,18 +99,20 @@ def enforce(rows: DataFrame, max_symbol_length: int = MAX_SYMBOL_LENGTH) -> tupl
 INGEST_ORDER = ["time", "symbol", "file_name", "-line_no"]
 
 
-def assign_ids(rows: DataFrame, after: int | Column = 0, name: str = "record_id") -> DataFrame:
+def assign_ids(rows: DataFrame, after: int | Column = 0, name: str = "record_id", materialize: bool = False) -> DataFrame:
     """Ids ``after+1, after+2, ...`` without gaps, in ``INGEST_ORDER``."""
-    numbered = sequence(rows, INGEST_ORDER, name=name, start=1)
+    numbered = sequence(rows, INGEST_ORDER, name=name, start=1, materialize=materialize)
     if isinstance(after, int):
         return numbered.withColumn(name, F.col(name) + F.lit(after))
     return numbered.withColumn(name, F.col(name) + after)
 
 
-def staging_rows(accepted: DataFrame, ingest_time: dt.datetime | str | Column, after: int | Column = 0) -> DataFrame:
+def staging_rows(
+    accepted: DataFrame, ingest_time: dt.datetime | str | Column, after: int | Column = 0, materialize: bool = False
+) -> DataFrame:
     """Accepted typed rows as staging rows with fresh ids and the ingest time."""
     when = ingest_time if isinstance(ingest_time, Column) else F.lit(ingest_time).cast("timestamp")
-    with_ids = assign_ids(accepted, after)
+    with_ids = assign_ids(accepted, after, materialize=materialize)
     return with_ids.select(*[c for c in STAGING_COLUMNS if c != "event_time"], when.alias("event_time"))
 
 

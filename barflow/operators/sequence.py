@@ -113,13 +113,21 @@ def sequence(
     name: str = "seq",
     start: int = 0,
     buckets: int | None = None,
+    materialize: bool = False,
 ) -> DataFrame:
     """Number rows ``start, start+1, ...`` in ``order_by`` order within each ``by`` group.
 
     ``order_by`` holds column names, ascending with NULLs first, or
     ``"-name"`` for descending with NULLs last. NULL group values are a group
-    of their own.
+    of their own. The input is read several times (count, sample, ranking,
+    counts); when it is the result of expensive work, pass ``materialize`` to
+    compute it once into the session's checkpoint folder first.
     """
+    if materialize:
+        from barflow.session import shared_root
+
+        shared_root(df.sparkSession)
+        df = df.checkpoint(eager=True)
     by = list(by)
     order = _parse(order_by)
     key = [(b, False) for b in by] + order

@@ -110,7 +110,7 @@ def default_field_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 def time_ordered_series(spark: SparkSession, data_dir: str) -> DataFrame:
     """Candle groups numbered along the time axis (time, then symbol, NULLs first)."""
     groups = _bars(spark, data_dir).groupBy("symbol", "time").agg(F.count(F.lit(1)).alias("n_rows"))
-    numbered = sequence(groups, ["time", "symbol"], name="position")
+    numbered = sequence(groups, ["time", "symbol"], name="position", materialize=True)
     return numbered.select("position", "symbol", "time", "n_rows")
 
 

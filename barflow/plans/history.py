@@ -77,7 +77,7 @@ def assign_record_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ids for accepted history lines that continue after the greatest staged id."""
     accepted = accepted_history(spark, data_dir)
     after = read(spark, data_dir, "staging_snapshots").agg(F.max("record_id")).first()[0] or 0
-    return H.assign_ids(accepted, int(after)).select("file_name", "line_no", "record_id")
+    return H.assign_ids(accepted, int(after), materialize=True).select("file_name", "line_no", "record_id")
 
 
 def feed_replay_records(spark: SparkSession, data_dir: str) -> DataFrame:

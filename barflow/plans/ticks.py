@@ -40,7 +40,7 @@ def ticks_to_bar_messages(
     """
     use_utc(spark)
     bars = ohlcv(read(spark, data_dir, "trade_ticks"), "1 minute")
-    numbered = sequence(bars, ["time", "symbol"], name="record_id", start=1)
+    numbered = sequence(bars, ["time", "symbol"], name="record_id", start=1, materialize=True)
     stamped = numbered.withColumn("event_time", F.lit(ingest_time).cast("timestamp"))
     return stamped.select(
         "record_id", "symbol", "time",

@@ -46,6 +46,8 @@ def shared_root(spark: SparkSession) -> str:
     checkpoint folder.
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
+    if root and not spark.sparkContext.getCheckpointDir():
+        spark.sparkContext.setCheckpointDir(root)
     if not root:
         root = spark.sparkContext.getCheckpointDir()
     if root:

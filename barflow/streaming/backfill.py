@@ -32,14 +32,28 @@ def _write_batch_partition(df: DataFrame, path: str, batch_id: int) -> None:
     )
 
 
+def _id_log(staging_path: str) -> str:
+    return f"{staging_path.rstrip('/')}/_max_ids"
+
+
 def stored_max_id(spark: SparkSession, staging_path: str, before_batch: int) -> int:
-    """The greatest id appended by earlier batches (0 when there are none)."""
+    """The greatest id appended by earlier batches (0 when there are none).
+
+    Each batch records its greatest id in a one-line log entry, so this reads
+    a few tiny files rather than the staged rows.
+    """
     try:
-        rows = spark.read.parquet(staging_path)
+        entries = spark.read.text(_id_log(staging_path)).collect()
     except AnalysisException:
         return 0
-    value = rows.where(F.col("batch_id") < before_batch).agg(F.max("record_id")).first()[0]
-    return int(value or 0)
+    return max((int(r.value) for r in entries if r.batch < before_batch), default=0)
+
+
+def _record_max_id(spark: SparkSession, staging_path: str, batch_id: int, after: int) -> None:
+    written = spark.read.parquet(staging_path).where(F.col("batch_id") == batch_id)
+    top = written.agg(F.max("record_id")).first()[0]
+    entry = f"{_id_log(staging_path)}/batch={batch_id}"
+    spark.createDataFrame([(str(top or after),)], "value string").coalesce(1).write.mode("overwrite").text(entry)
 
 
 def ingest_lines(
@@ -54,6 +68,7 @@ def ingest_lines(
         after = stored_max_id(spark, staging_path, batch_id)
         accepted = judged.where(F.size("reasons") == 0).drop("reasons")
         _write_batch_partition(staging_rows(accepted, when, after), staging_path, batch_id)
+        _record_max_id(spark, staging_path, batch_id, after)
     finally:
         judged.unpersist()
 
