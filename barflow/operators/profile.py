@@ -45,12 +45,10 @@ def approx_cardinality(df: DataFrame, columns: Sequence[str] | None = None, rsd:
 
     pairs = F.array(*[F.struct(F.lit(c).alias("column_name"), hashed(c).alias("h")) for c in columns])
     long_form = df.select(F.inline(pairs))
-    sketches = long_form.groupBy("column_name").agg(F.approx_count_distinct("h", rsd).alias("approx_distinct"))
-    names = df.sparkSession.createDataFrame([(i, c) for i, c in enumerate(columns)], "_i int, column_name string")
-    every = F.broadcast(names).join(sketches, "column_name", "left")
-    return every.orderBy("_i").select(
-        "column_name", F.coalesce(F.col("approx_distinct"), F.lit(0)).cast("long").alias("approx_distinct")
-    )
+    # One empty entry per column keeps every column in the result, even for an empty input.
+    names = df.sparkSession.createDataFrame([(c, None) for c in columns], "column_name string, h long")
+    sketches = long_form.unionByName(names).groupBy("column_name")
+    return sketches.agg(F.approx_count_distinct("h", rsd).cast("long").alias("approx_distinct"))
 
 
 def exact_cardinality(df: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:

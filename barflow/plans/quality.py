@@ -47,38 +47,57 @@ def read_store(spark: SparkSession, store: str) -> DataFrame:
     return spark.read.schema(STORE_SCHEMA).parquet(store).select(*RUN_COLUMNS)
 
 
-def record_run(spark: SparkSession, results: DataFrame, store: str, run_time: dt.datetime) -> str:
-    """Append a run's results to the store under its run name; returns the name.
+def _run_day(run_time: dt.datetime) -> str:
+    return (run_time.astimezone(dt.timezone.utc) if run_time.tzinfo else run_time).strftime("%Y%m%d")
+
+
+def _replace_run(spark: SparkSession, rows: DataFrame, path: str, name: str, day: str) -> None:
+    """Store a run's rows in its day partition, replacing an earlier copy of the run.
 
-    Only the run's day partition is rewritten: its other runs are kept as
-    they are, and an earlier copy of this run is replaced.
+    Only that day's partition is rewritten; the day's other runs are kept
+    exactly as they are.
     """
-    run = Q.as_run(results, run_time)
-    name = Q.run_name(run_time)
-    day = run_time.astimezone(dt.timezone.utc).strftime("%Y%m%d") if run_time.tzinfo else run_time.strftime("%Y%m%d")
+    schema = T.StructType(rows.schema.fields + [T.StructField("run_day", T.StringType())])
     try:
-        same_day = spark.read.schema(STORE_SCHEMA).parquet(store)
-        kept = same_day.where((F.col("run_day") == day) & (F.col("run_name") != name)).select(*RUN_COLUMNS)
-        rows = kept.unionByName(run)
+        stored = spark.read.schema(schema).parquet(path)
+        kept = stored.where((F.col("run_day") == day) & (F.col("run_name") != name)).select(*rows.columns)
+        rows = kept.unionByName(rows)
     except AnalysisException:
-        rows = run
+        pass
     (
-        rows.select(*RUN_COLUMNS, F.lit(day).alias("run_day"))
+        rows.withColumn("run_day", F.lit(day))
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy("run_day")
-        .parquet(store)
+        .parquet(path)
     )
+
+
+def record_run(spark: SparkSession, results: DataFrame, store: str, run_time: dt.datetime) -> str:
+    """Append a run's results to the store under its run name; returns the name."""
+    name = Q.run_name(run_time)
+    _replace_run(spark, Q.as_run(results, run_time).select(*RUN_COLUMNS), store, name, _run_day(run_time))
     return name
 
 
+def summary_store(store: str) -> str:
+    """Where run summaries are kept, beside the result store."""
+    return f"{store.rstrip('/')}_summaries"
+
+
 def checkpoint_run(
     spark: SparkSession, df: DataFrame, suite: Q.Suite, store: str, run_time: dt.datetime
 ) -> tuple[DataFrame, DataFrame]:
-    """Validate, store and summarise one run: (its stored results, its summary)."""
+    """Validate, store and summarise one run: (its stored results, its stored summary).
+
+    The summary (rules evaluated, passed, failed and a verdict) is stored for
+    every run, passing or not.
+    """
     name = record_run(spark, Q.validate(df, suite), store, run_time)
     stored = read_store(spark, store).where(F.col("run_name") == name)
-    return stored, Q.summarize(stored)
+    _replace_run(spark, Q.summarize(stored), summary_store(store), name, _run_day(run_time))
+    summary = spark.read.parquet(summary_store(store)).where(F.col("run_name") == name).drop("run_day")
+    return stored, summary
 
 
 def quality_checkpoint_serving(spark: SparkSession, data_dir: str, run_time: dt.datetime = RUN_TIME) -> DataFrame:
