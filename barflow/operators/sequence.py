@@ -5,20 +5,19 @@ symbol to one task, and over an unpartitioned window sends the whole table to
 one task. A hot symbol holding a third of all rows would then be sorted by a
 single task. :func:`sequence` instead
 
-1. draws a bounded sample of the (group, order) keys and picks bucket
-   bounds from it, so that each bucket holds a similar share of the rows and
-   a hot group is split over many buckets;
-2. puts each row in its bucket with a binary search over those bounds,
-   written as a literal expression, so every recomputation of any part of
-   the plan (after a lost executor, or in a second branch) places every row
-   in the same bucket;
-3. numbers rows within each (bucket, group) with ``row_number`` -- one task
-   per bucket, buckets of bounded size;
-4. counts rows per (bucket, group) -- a table no larger than the number of
-   buckets plus the number of groups -- turns those counts into starting
-   offsets with a window over that small table, and joins them back, which
-   adaptive execution broadcasts when the table is small and shuffles
-   otherwise.
+1. range-partitions the rows on (group, order) -- Spark samples the keys for
+   the bounds, so a hot group is split over as many tasks as its size needs
+   -- and sorts within each partition;
+2. tags each row with its partition and its ordinal inside the partition
+   (``monotonically_increasing_id`` holds both) and writes the tagged rows
+   once to the shared work folder. Every later step reads that copy, so a
+   lost executor or a second branch of the plan can never place a row
+   differently;
+3. counts rows per (partition, group) -- a table no larger than the number
+   of partitions plus the number of groups -- and turns the counts into
+   starting offsets with a window over that small table;
+4. joins the offsets back, which adaptive execution broadcasts when the
+   table is small and shuffles otherwise.
 
 The order must be total (add a unique tie-break), or tied rows get distinct
 numbers in an unspecified order.
@@ -28,15 +27,12 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-# Sample rows drawn per bucket when picking bounds.
-_SAMPLE_PER_BUCKET = 40
-
-# Upper bound on buckets: it bounds the sample brought to the driver (at most
-# 4096 * 40 keys) and the depth of the bucket search (12 comparisons a row).
-MAX_BUCKETS = 4096
+# monotonically_increasing_id keeps the partition index above this many bits.
+_ORDINAL_BITS = 33
 
 
 def _parse(order_by: Sequence[str]) -> list[tuple[str, bool]]:
@@ -51,103 +47,60 @@ def sort_columns(order: Sequence[tuple[str, bool]]) -> list[Column]:
     return [F.col(c).desc_nulls_last() if desc else F.col(c).asc_nulls_first() for c, desc in order]
 
 
-def _before(c: Column, v, desc: bool) -> Column:
-    """True where ``c`` sorts strictly before the literal ``v``."""
-    if v is None:
-        return c.isNotNull() if desc else F.lit(False)
-    lit = F.lit(v)
-    if desc:
-        return c.isNotNull() & (c > lit)
-    return c.isNull() | (c < lit)
-
-
-def _same(c: Column, v) -> Column:
-    return c.isNull() if v is None else (c.isNotNull() & (c == F.lit(v)))
-
-
-def _at_or_before(order: Sequence[tuple[str, bool]], bound: tuple) -> Column:
-    """True where the row's key sorts at or before ``bound`` (lexicographically)."""
-    result = F.lit(True)
-    for (c, desc), v in reversed(list(zip(order, bound))):
-        col = F.col(c)
-        result = _before(col, v, desc) | (_same(col, v) & result)
-    return result
-
-
-def _bucket_of(order: Sequence[tuple[str, bool]], bounds: list[tuple], lo: int, hi: int) -> Column:
-    """Binary search: the index of the first bound at or after the key (len(bounds) if none)."""
-    if lo == hi:
-        return F.lit(lo)
-    mid = (lo + hi) // 2
-    return F.when(_at_or_before(order, bounds[mid]), _bucket_of(order, bounds, lo, mid)).otherwise(
-        _bucket_of(order, bounds, mid + 1, hi)
-    )
-
-
-def bucket_bounds(df: DataFrame, order: Sequence[tuple[str, bool]], buckets: int) -> list[tuple]:
-    """Bucket bounds from a bounded sample of the keys, in key order.
-
-    At most ``buckets * 60`` sampled keys are brought to the driver, however
-    large the input.
-    """
-    cols = [c for c, _ in order]
-    keys = df.select(*cols)
-    total = keys.count()
-    if total == 0 or buckets <= 1:
-        return []
-    wanted = buckets * _SAMPLE_PER_BUCKET
-    sample = keys if total <= wanted else keys.sample(False, min(1.0, 1.2 * wanted / total), seed=17)
-    picked = [tuple(r) for r in sample.orderBy(*sort_columns(order)).limit(int(wanted * 1.5)).collect()]
-    step = max(1, len(picked) // buckets)
-    bounds = []
-    for i in range(step, len(picked), step):
-        if not bounds or picked[i] != bounds[-1]:
-            bounds.append(picked[i])
-    return bounds
-
-
 def sequence(
     df: DataFrame,
     order_by: Sequence[str],
     by: Sequence[str] = (),
     name: str = "seq",
     start: int = 0,
-    buckets: int | None = None,
+    partitions: int | None = None,
+    work_dir: str | None = None,
     materialize: bool = False,
 ) -> DataFrame:
     """Number rows ``start, start+1, ...`` in ``order_by`` order within each ``by`` group.
 
     ``order_by`` holds column names, ascending with NULLs first, or
     ``"-name"`` for descending with NULLs last. NULL group values are a group
-    of their own. The input is read several times (count, sample, ranking,
-    counts); when it is the result of expensive work, pass ``materialize`` to
-    compute it once into the session's checkpoint folder first.
+    of their own. The tagged rows are written under ``work_dir`` (by default
+    a fresh folder under the session's checkpoint folder). The input is read
+    twice, once by the range sampler and once by the shuffle; when it is the
+    result of expensive work, ``materialize`` keeps it cached until the
+    tagged copy is written.
     """
-    if materialize:
-        from barflow.session import shared_root
+    from barflow.session import new_work_dir
 
-        shared_root(df.sparkSession)
-        df = df.checkpoint(eager=True)
+    spark = df.sparkSession
     by = list(by)
-    order = _parse(order_by)
-    key = [(b, False) for b in by] + order
-    n = min(buckets or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")), MAX_BUCKETS)
-    bounds = bucket_bounds(df, key, n)
-    bucketed = df.withColumn("_bucket", _bucket_of(key, bounds, 0, len(bounds)))
-
-    within = Window.partitionBy("_bucket", *by).orderBy(*sort_columns(order))
-    ranked = bucketed.withColumn("_rank", F.row_number().over(within))
-
-    counts = bucketed.groupBy("_bucket", *by).agg(F.count(F.lit(1)).alias("_n"))
-    w = Window.partitionBy(*by).orderBy("_bucket") if by else Window.orderBy("_bucket")
+    key = sort_columns([(b, False) for b in by] + _parse(order_by))
+    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    ranged = df.repartitionByRange(n, *key).sortWithinPartitions(*key)
+    mid = F.monotonically_increasing_id()
+    tagged = ranged.select(*df.columns, mid.alias("_mid")).select(
+        *df.columns,
+        F.shiftright(F.col("_mid"), _ORDINAL_BITS).alias("_part"),
+        F.col("_mid").bitwiseAND((1 << _ORDINAL_BITS) - 1).alias("_ord"),
+    )
+    folder = work_dir or new_work_dir(spark, "sequence")
+    if materialize:
+        df.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        tagged.write.parquet(folder)
+    finally:
+        if materialize:
+            df.unpersist()
+    stored = spark.read.parquet(folder)
+
+    counts = stored.groupBy("_part", *by).agg(F.count(F.lit(1)).alias("_n"), F.min("_ord").alias("_first"))
+    w = Window.partitionBy(*by).orderBy("_part") if by else Window.orderBy("_part")
     offsets = counts.select(
-        F.col("_bucket").alias("_o_bucket"),
+        F.col("_part").alias("_o_part"),
         *[F.col(b).alias(f"_o_{b}") for b in by],
+        "_first",
         F.coalesce(F.sum("_n").over(w.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)).alias("_before"),
     )
-    cond = [F.col("_bucket") == F.col("_o_bucket")] + [F.col(b).eqNullSafe(F.col(f"_o_{b}")) for b in by]
-    joined = ranked.join(offsets, cond, "inner")
-    seq = (F.col("_before") + F.col("_rank") - 1 + F.lit(start)).cast("long")
+    cond = [F.col("_part") == F.col("_o_part")] + [F.col(b).eqNullSafe(F.col(f"_o_{b}")) for b in by]
+    joined = stored.join(offsets, cond, "inner")
+    seq = (F.col("_before") + F.col("_ord") - F.col("_first") + F.lit(start)).cast("long")
     return joined.select(*df.columns, seq.alias(name))
 
 

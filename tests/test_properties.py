@@ -115,15 +115,15 @@ def _brute_force(rows, by_null_first=True):
 def test_sequence_matches_row_number(spark, rows):
     data = [(g, t, i) for i, (g, t) in enumerate(rows)]
     df = spark.createDataFrame(data, "grp string, t int, uid int")
-    got = {r.uid: r.seq for r in sequence(df, ["t", "uid"], by=["grp"], buckets=5).collect()}
+    got = {r.uid: r.seq for r in sequence(df, ["t", "uid"], by=["grp"], partitions=5).collect()}
     assert got == _brute_force(data)
 
 
-def test_sequence_splits_a_hot_group_over_buckets(spark):
+def test_sequence_splits_a_hot_group_over_partitions(spark):
     rng = random.Random(3)
     data = [("HOT" if rng.random() < 0.6 else f"S{rng.randint(0, 9)}", rng.randint(0, 10_000), i) for i in range(3000)]
     df = spark.createDataFrame(data, "grp string, t int, uid int")
-    got = sequence(df, ["t", "uid"], by=["grp"], buckets=8)
+    got = sequence(df, ["t", "uid"], by=["grp"], partitions=8)
     w = Window.partitionBy("grp").orderBy("t", "uid")
     want = df.withColumn("seq", F.row_number().over(w) - 1)
     assert _rows(got) == _rows(want)
@@ -131,7 +131,7 @@ def test_sequence_splits_a_hot_group_over_buckets(spark):
 
 def test_sequence_global_order_is_gap_free(spark):
     df = spark.range(0, 2000).select((F.col("id") * 7919 % 2000).alias("k"))
-    got = sorted(r.seq for r in sequence(df, ["k"], buckets=6, start=1).collect())
+    got = sorted(r.seq for r in sequence(df, ["k"], partitions=6, start=1).collect())
     assert got == list(range(1, 2001))
 
 
