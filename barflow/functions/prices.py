@@ -6,6 +6,8 @@ code generation.
 
 from __future__ import annotations
 
+from decimal import Decimal
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -55,6 +57,25 @@ def exact_mean(col: Column | str) -> Column:
     return F.try_divide(exact_sum(col).cast("double"), F.count(col)).cast("double")
 
 
+# Exact decimal keys that order rows by a timestamp, then a 64-bit id, NULLs
+# lowest: microseconds times 10**20 plus the id shifted to be non-negative
+# (below 2**64 < 10**20). A decimal aggregation buffer is mutable, so
+# min_by/max_by over such a key hash-aggregate instead of sorting rows.
+_ID_SHIFT = Decimal(2**63)
+_ID_SPAN = Decimal(10**20)
+_NULL_TIME = Decimal(-(10**37))
+
+
+def time_then_id(time: Column | str, ident: Column | str) -> Column:
+    """A decimal(38,0) ordering rows by ``time`` then ``ident``; NULLs sort lowest."""
+    t = F.col(time) if isinstance(time, str) else time
+    i = F.col(ident) if isinstance(ident, str) else ident
+    micros = F.unix_micros(t).cast("decimal(38,0)")
+    key = F.coalesce((micros * F.lit(_ID_SPAN)).cast("decimal(38,0)"), F.lit(_NULL_TIME).cast("decimal(38,0)"))
+    shifted = F.coalesce(i.cast("decimal(38,0)") + F.lit(_ID_SHIFT), F.lit(Decimal(0)))
+    return (key + shifted).cast("decimal(38,0)")
+
+
 def direction(spread: Column) -> Column:
     """Candle colour by the sign of the open-close spread; zero is flat."""
     return (

@@ -7,20 +7,10 @@ trade by its trade time, whenever it arrived, and keep bad prints.
 
 from __future__ import annotations
 
-from decimal import Decimal
-
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# The ordering key packs (trade_time, trade_id) into one exact decimal:
-# microseconds times 10**20, plus the id shifted to be non-negative (below
-# 2**64 < 10**20). Decimal buffers are mutable, so min_by and max_by over it
-# run as hash aggregates instead of sorting each task's rows.
-_ID_SHIFT = Decimal(2**63)
-_ID_SPAN = Decimal(10**20)
-# Below every real time's key (year 1 is about -6.2e36).
-_NULL_TIME = Decimal(-(10**37))
-
+from barflow.functions.prices import time_then_id
 
 def dedupe_trades(ticks: DataFrame) -> DataFrame:
     """One row per distinct trade: rows equal in every column are one trade.
@@ -31,14 +21,6 @@ def dedupe_trades(ticks: DataFrame) -> DataFrame:
     return ticks.distinct()
 
 
-def trade_order(time: str = "trade_time", trade_id: str = "trade_id") -> Column:
-    """A decimal that orders trades by time, then id; NULLs sort lowest."""
-    micros = F.unix_micros(F.col(time)).cast("decimal(38,0)")
-    ident = F.col(trade_id).cast("decimal(38,0)") + F.lit(_ID_SHIFT)
-    key = F.coalesce((micros * F.lit(_ID_SPAN)).cast("decimal(38,0)"), F.lit(_NULL_TIME).cast("decimal(38,0)"))
-    return (key + F.coalesce(ident, F.lit(Decimal(0)))).cast("decimal(38,0)")
-
-
 def ohlcv(ticks: DataFrame, interval: str = "1 minute") -> DataFrame:
     """OHLCV bars per symbol and interval of ``trade_time``.
 
@@ -56,7 +38,7 @@ def ohlcv(ticks: DataFrame, interval: str = "1 minute") -> DataFrame:
     cols = [c for c in ticks.columns]
     placed = ticks.select(*cols, start.alias("_start")).repartition("symbol", "_start")
     trades = placed.dropDuplicates(cols + ["_start"])
-    first = trade_order()
+    first = time_then_id("trade_time", "trade_id")
     bars = trades.groupBy("symbol", "_start").agg(
         F.min_by("price", first).alias("open"),
         F.max("price").alias("high"),

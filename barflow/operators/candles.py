@@ -17,7 +17,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from barflow.functions.prices import direction, exact_mean, exact_sum
+from barflow.functions.prices import direction, exact_mean, exact_sum, time_then_id
 from barflow.schemas import PRICE_COLUMNS
 
 
@@ -74,12 +74,32 @@ def true_candles(df: DataFrame) -> DataFrame:
     """Candles after keeping one bar per (symbol, time): the newest version.
 
     Rows without a time are dropped; the kept row has the greatest
-    event_time (NULL lowest), ties to the greater record_id.
+    event_time (NULL lowest), ties to the greater record_id. Each price of
+    the kept row is a ``max_by`` over one exact decimal key, so the choice is
+    a hash aggregate; the candle aggregate that follows groups by the same
+    keys and needs no second shuffle.
     """
-    one = latest_bar_per_group(df.where(F.col("time").isNotNull()), ("symbol", "time"))
+    newest = time_then_id("event_time", "record_id")
+    one = df.where(F.col("time").isNotNull()).groupBy("symbol", "time").agg(
+        *[F.max_by(p, newest).alias(p) for p in PRICE_COLUMNS]
+    )
     return candles(one, ("symbol", "time"))
 
 
+def latest_bar_per_symbol(df: DataFrame) -> DataFrame:
+    """Each symbol's bar with the greatest time; ties to the greater event_time, then record_id.
+
+    The latest time per symbol is a hash aggregate; only the rows at that
+    time (a handful per symbol) then compete on (event_time, record_id).
+    Rows without a time are ignored.
+    """
+    timed = df.where(F.col("time").isNotNull())
+    latest = timed.groupBy("symbol").agg(F.max("time").alias("_latest")).withColumnRenamed("symbol", "_symbol")
+    same = F.col("symbol").eqNullSafe(F.col("_symbol")) & (F.col("time") == F.col("_latest"))
+    rows = timed.join(latest, same).select(*df.columns)
+    return latest_bar_per_group(rows, ["symbol"], [F.col("event_time"), F.col("record_id")])
+
+
 def price_sums(df: DataFrame, by: Sequence[str] = ("time",)) -> DataFrame:
     """Row count and the exact sum of each price per group."""
     return df.groupBy(*by).agg(
@@ -142,7 +162,7 @@ def series_order(df: DataFrame, order_by: Sequence[str] = ("time",)) -> DataFram
 
 
 __all__ = [
-    "candles", "true_candles", "latest_bar_per_group", "price_sums", "price_averages",
+    "candles", "true_candles", "latest_bar_per_group", "latest_bar_per_symbol", "price_sums", "price_averages",
     "measures_long", "direction_counts", "default_summary", "series_order",
     "spread_high_low", "spread_open_close",
 ]

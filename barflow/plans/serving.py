@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from barflow.operators.candles import latest_bar_per_group
+from barflow.operators import candles as C
 from barflow.operators.filters import exclude, history_slice, include, members
 from barflow.operators.profile import approx_cardinality, exact_cardinality
 from barflow.operators.quality import validation_batch
@@ -74,8 +74,7 @@ def bar_at_position(spark: SparkSession, data_dir: str, symbol: str = CHART_SYMB
 
 def latest_bar_per_symbol(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each symbol's most recent bar: greatest time, then event_time, then record_id."""
-    bars = _serving(spark, data_dir).select(*SERVING_DATA_COLUMNS).where(F.col("time").isNotNull())
-    return latest_bar_per_group(bars, ["symbol"], [F.col("time"), F.col("event_time"), F.col("record_id")])
+    return C.latest_bar_per_symbol(_serving(spark, data_dir).select(*SERVING_DATA_COLUMNS))
 
 
 def duplicate_bar_report(spark: SparkSession, data_dir: str) -> DataFrame:
