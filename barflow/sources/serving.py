@@ -36,9 +36,19 @@ class TableSpec:
     policy: str = "newest"
 
 
+def balanced(df: DataFrame, partition_by: Sequence[str]) -> DataFrame:
+    """Rows arranged for a partitioned write: few files per folder, hot folders split.
+
+    The rebalance hint lets adaptive execution merge small partitions and
+    split a skewed one into files of the advisory size, so a hot symbol is
+    written by many tasks and a quiet one by one.
+    """
+    return df.hint("rebalance", *partition_by)
+
+
 def write_table(df: DataFrame, path: str, partition_by: Sequence[str] = ("symbol",), mode: str = "errorifexists") -> None:
     """Write rows as Parquet in one folder per partition value."""
-    df.write.mode(mode).partitionBy(*partition_by).parquet(path)
+    balanced(df, partition_by).write.mode(mode).partitionBy(*partition_by).parquet(path)
 
 
 def read_stored(spark: SparkSession, path: str) -> DataFrame:
@@ -127,7 +137,7 @@ def upsert_table(
         incoming = with_lineage(newest, commit_id, key="record_id", partition_by=spec.partition_by)
         merged = upsert(stored, incoming, spec.keys, spec.order_by, spec.policy, columns=SERVING_COLUMNS)
         (
-            merged.select(*SERVING_COLUMNS)
+            balanced(merged.select(*SERVING_COLUMNS), [spec.partition_by])
             .write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
             .partitionBy(spec.partition_by)
