@@ -37,3 +37,16 @@ def test_other_runs_of_the_day_are_kept(spark, tmp_path):
     checkpoint_run(spark, _bars(spark, False), SERVING_CORE, store, RUN + dt.timedelta(hours=1))
     names = sorted({r.run_name for r in read_store(spark, store).collect()})
     assert names == ["20240429-060000-checkpoint-run", "20240429-070000-checkpoint-run"]
+
+
+def test_extract_refresh_replaces_the_previous_copy(spark, data_root, tmp_path):
+    from barflow.schemas import SERVING_COLUMNS
+    from barflow.sources.serving import refresh_extract
+    from barflow.sources.tables import read
+
+    source = read(spark, f"{data_root}/sf0.01", "serving_bars").select(*SERVING_COLUMNS)
+    path = str(tmp_path / "extract")
+    first = refresh_extract(source, path)
+    second = refresh_extract(source, path)
+    assert first == second == {"rows": source.count()}
+    assert spark.read.parquet(path).count() == source.count()
