@@ -99,7 +99,7 @@ def run_suite_normalized_batch(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # Plain-SQL statement of the normaliser: payload fields of the right JSON
 # type, prices rounded to 4 decimals, volume truncated, times from epoch ms.
-_NORMALIZED_CTE = """
+NORMALIZED_MESSAGES_CTE = """
 WITH raw AS (
   SELECT "partition", "offset",
          CASE WHEN value IS NOT NULL AND json_valid(decode(value))
@@ -127,18 +127,18 @@ WITH raw AS (
 )
 """
 
-NORMALIZE_MESSAGES_BATCH_SQL = _NORMALIZED_CTE + """
+NORMALIZE_MESSAGES_BATCH_SQL = NORMALIZED_MESSAGES_CTE + """
 SELECT "partition", "offset", record_id, time, open, high, low, close, volume, symbol, event_time FROM normalized
 """
 
-LATEST_PER_KEY_VERSIONS_SQL = _NORMALIZED_CTE + """
+LATEST_PER_KEY_VERSIONS_SQL = NORMALIZED_MESSAGES_CTE + """
 SELECT close, event_time, high, low, open, record_id, time, volume, symbol, "partition", "offset"
 FROM normalized WHERE record_id IS NOT NULL
 QUALIFY row_number() OVER (PARTITION BY symbol, record_id
                            ORDER BY event_time DESC NULLS LAST, "partition" DESC, "offset" DESC) = 1
 """
 
-MESSAGE_CANDLES_HOT_SYMBOL_SQL = _NORMALIZED_CTE + """
+MESSAGE_CANDLES_HOT_SYMBOL_SQL = NORMALIZED_MESSAGES_CTE + """
 , newest AS (
   SELECT * FROM normalized WHERE record_id IS NOT NULL
   QUALIFY row_number() OVER (PARTITION BY symbol, record_id
@@ -159,7 +159,7 @@ SELECT time, count(*) AS n_rows,
 FROM newest WHERE symbol = 'ZGAZ' GROUP BY time
 """
 
-STALE_VERSION_REPORT_SQL = _NORMALIZED_CTE + """
+STALE_VERSION_REPORT_SQL = NORMALIZED_MESSAGES_CTE + """
 , versions AS (SELECT * FROM normalized WHERE record_id IS NOT NULL),
 best AS (
   SELECT symbol, record_id, max(event_time) AS winner_event_time FROM (
@@ -174,7 +174,7 @@ FROM versions v JOIN best b ON v.symbol IS NOT DISTINCT FROM b.symbol AND v.reco
 WHERE b.winner_event_time IS NOT NULL AND (v.event_time IS NULL OR b.winner_event_time > v.event_time)
 """
 
-CROSS_PARTITION_KEYS_SQL = _NORMALIZED_CTE + """
+CROSS_PARTITION_KEYS_SQL = NORMALIZED_MESSAGES_CTE + """
 , ids AS (
   SELECT DISTINCT record_id, symbol FROM (
     SELECT record_id, symbol FROM serving_bars
@@ -240,7 +240,7 @@ SELECT 'serving_core' AS suite, 'expect_column_values_to_not_be_null' AS rule, '
        count(*) FILTER (WHERE {c} IS NULL) AS unexpected_count
 FROM normalized"""
 
-RUN_SUITE_NORMALIZED_BATCH_SQL = _NORMALIZED_CTE + f"""
+RUN_SUITE_NORMALIZED_BATCH_SQL = NORMALIZED_MESSAGES_CTE + f"""
 SELECT 'serving_core' AS suite, 'expect_table_column_count_to_be_between' AS rule, NULL::VARCHAR AS column_name,
        true AS success, '11' AS observed, NULL::BIGINT AS unexpected_count
 UNION ALL {_SUITE_NOT_NULL.format(c="record_id")}
