@@ -248,3 +248,6 @@ UNION ALL SELECT 'serving_core', 'expect_column_to_exist', 'volume', true, 'true
 UNION ALL {_SUITE_NOT_NULL.format(c="time")}
 UNION ALL SELECT 'serving_core', 'expect_column_values_to_be_of_type', 'time', true, 'TimestampType', NULL
 """
+
+# A subscription from the earliest offset delivers every transport row once.
+TOPIC_ROWS_SQL = 'SELECT key, value, topic, "partition", "offset", timestamp, timestamp_type FROM change_messages'
