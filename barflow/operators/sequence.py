@@ -72,8 +72,10 @@ def sequence(
     spark = df.sparkSession
     by = list(by)
     key = sort_columns([(b, False) for b in by] + _parse(order_by))
-    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    ranged = df.repartitionByRange(n, *key).sortWithinPartitions(*key)
+    # Without a stated count adaptive execution may merge small ranges; the
+    # tags are taken once, in the write, so merged ranges stay consistent.
+    ranged = df.repartitionByRange(partitions, *key) if partitions else df.repartitionByRange(*key)
+    ranged = ranged.sortWithinPartitions(*key)
     mid = F.monotonically_increasing_id()
     tagged = ranged.select(*df.columns, mid.alias("_mid")).select(
         *df.columns,
