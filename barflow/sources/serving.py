@@ -1,13 +1,17 @@
 """The serving table on plain Parquet: partitioned writes, upserts, catalog.
 
 The table lives in one folder per symbol (``symbol=<value>``, NULL in the
-default folder) and is keyed by (symbol, record_id). An upsert reads only the
-symbol partitions its batch touches, merges the batch into them and rewrites
-just those partitions with dynamic partition overwrite; every other
-partition keeps its files. There is no MERGE INTO on plain Parquet, so the
-table supports one writer at a time, and a crash mid-commit can leave a
-partition half replaced; where a transactional table format is available,
-use its MERGE instead.
+default folder) and is keyed by (symbol, record_id). Inside each symbol
+folder, rows are spread over a fixed number of key buckets
+(``key_bucket=<n>``, a hash of record_id). A key never changes its symbol or
+its record id, so it never moves between folders, and an upsert reads and
+rewrites only the (symbol, bucket) folders its batch touches -- a small
+share even of a symbol that holds a third of the table. Every other folder
+keeps its files.
+
+There is no MERGE INTO on plain Parquet, so the table supports one writer at
+a time, and a crash mid-commit can leave a folder half replaced; where a
+transactional table format is available, use its MERGE instead.
 
 Rows written by an upsert store ``_file_name`` as NULL; :func:`read_table`
 fills it with the name of the file that holds the row.
@@ -18,13 +22,25 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from barflow.operators.filters import member_of
 from barflow.operators.keyed import DEFAULT_KEYS, latest_per_key, upsert, with_lineage
 from barflow.schemas import SERVING_COLUMNS, SERVING_DATA_COLUMNS, SERVING_SCHEMA
 
+KEY_BUCKET = "key_bucket"
+
+# Above this many touched (symbol, bucket) folders the read filter names
+# symbols only: a superset of folders, still correct, with a small predicate.
+MAX_FOLDER_FILTER = 2000
+
+# Bucket sizing when a table is created: about this many rows per bucket of
+# its largest symbol, between 1 and MAX_KEY_BUCKETS buckets per symbol.
+ROWS_PER_BUCKET = 1_000_000
+MAX_KEY_BUCKETS = 1024
+
 
 @dataclass(frozen=True)
 class TableSpec:
@@ -34,6 +50,37 @@ class TableSpec:
     partition_by: str = "symbol"
     order_by: str = "event_time"
     policy: str = "newest"
+    key_buckets: int = 16
+    bucket_key: str = "record_id"
+
+    def folders(self) -> list[str]:
+        return [self.partition_by] + ([KEY_BUCKET] if self.key_buckets else [])
+
+
+def stored_schema(spec: TableSpec = TableSpec()) -> T.StructType:
+    """The stored columns: the serving columns plus the key bucket, if any."""
+    extra = [T.StructField(KEY_BUCKET, T.IntegerType())] if spec.key_buckets else []
+    return T.StructType(SERVING_SCHEMA.fields + extra)
+
+
+def sized_spec(rows: DataFrame, spec: TableSpec = TableSpec()) -> TableSpec:
+    """``spec`` with a bucket count suited to ``rows``: one aggregate over the partition column.
+
+    A symbol with n rows gets about n / ROWS_PER_BUCKET buckets; the largest
+    symbol decides, so a hot symbol is split finely while small tables keep
+    one bucket per symbol.
+    """
+    largest = rows.groupBy(spec.partition_by).count().agg(F.max("count")).first()[0] or 0
+    buckets = min(MAX_KEY_BUCKETS, max(1, -(-largest // ROWS_PER_BUCKET)))
+    return TableSpec(spec.keys, spec.partition_by, spec.order_by, spec.policy, buckets, spec.bucket_key)
+
+
+def with_bucket(df: DataFrame, spec: TableSpec = TableSpec()) -> DataFrame:
+    """Add the key bucket of each row (a stable hash of its record id)."""
+    if not spec.key_buckets:
+        return df
+    bucket = F.pmod(F.xxhash64(F.col(spec.bucket_key)), F.lit(spec.key_buckets)).cast("int")
+    return df.withColumn(KEY_BUCKET, bucket)
 
 
 def balanced(df: DataFrame, partition_by: Sequence[str]) -> DataFrame:
@@ -46,23 +93,24 @@ def balanced(df: DataFrame, partition_by: Sequence[str]) -> DataFrame:
     return df.hint("rebalance", *partition_by)
 
 
-def write_table(df: DataFrame, path: str, partition_by: Sequence[str] = ("symbol",), mode: str = "errorifexists") -> None:
-    """Write rows as Parquet in one folder per partition value."""
-    balanced(df, partition_by).write.mode(mode).partitionBy(*partition_by).parquet(path)
+def write_table(df: DataFrame, path: str, spec: TableSpec = TableSpec(), mode: str = "errorifexists") -> None:
+    """Write serving rows in their folders (symbol, then key bucket)."""
+    rows = with_bucket(df, spec)
+    balanced(rows, spec.folders()).write.mode(mode).partitionBy(*spec.folders()).parquet(path)
 
 
-def read_stored(spark: SparkSession, path: str) -> DataFrame:
+def read_stored(spark: SparkSession, path: str, spec: TableSpec = TableSpec()) -> DataFrame:
     """The table's rows exactly as stored, with its explicit schema.
 
     The explicit schema keeps partition values as text: ``0700`` stays
     ``0700`` and the default folder reads back as NULL.
     """
-    return spark.read.schema(SERVING_SCHEMA).parquet(path)
+    return spark.read.schema(stored_schema(spec)).parquet(path)
 
 
-def read_table(spark: SparkSession, path: str) -> DataFrame:
-    """The table as users see it: lineage complete, ``_file_name`` filled in."""
-    stored = read_stored(spark, path)
+def read_table(spark: SparkSession, path: str, spec: TableSpec = TableSpec()) -> DataFrame:
+    """The table as users see it: the 14 serving columns, ``_file_name`` filled in."""
+    stored = read_stored(spark, path, spec)
     return stored.select(
         *[
             F.coalesce(F.col("_file_name"), F.col("_metadata.file_name")).alias("_file_name")
@@ -72,24 +120,25 @@ def read_table(spark: SparkSession, path: str) -> DataFrame:
     )
 
 
-# Partition values this process has already recorded in the catalog, per table.
+# Folders this process has already recorded in the catalog, per table.
 _RECORDED: dict[str, set] = {}
 
 
 def sync_catalog(
-    spark: SparkSession, name: str, path: str, partition_by: str = "symbol", written: Sequence | None = None
+    spark: SparkSession, name: str, path: str, spec: TableSpec = TableSpec(), written: Sequence | None = None
 ) -> None:
     """Register the table under ``name`` and record all its partitions.
 
     Both timestamp columns are typed as timestamps by the explicit schema.
-    The partition list is recovered from the folders unless every value in
-    ``written`` is a partition this process has already recorded; then only
-    the cached file listing is refreshed.
+    The partition list is recovered from the folders unless every folder in
+    ``written`` is one this process has already recorded; then only the
+    cached file listing is refreshed.
     """
-    cols = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in SERVING_SCHEMA.fields)
+    cols = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in stored_schema(spec).fields)
+    folders = ", ".join(f"`{c}`" for c in spec.folders())
     spark.sql(
         f"CREATE TABLE IF NOT EXISTS {name} ({cols}) USING parquet "
-        f"PARTITIONED BY (`{partition_by}`) LOCATION '{path}'"
+        f"PARTITIONED BY ({folders}) LOCATION '{path}'"
     )
     known = _RECORDED.get(name)
     if known is None or written is None or not set(written) <= known:
@@ -99,13 +148,29 @@ def sync_catalog(
     spark.catalog.refreshTable(name)
 
 
-def touched_values(batch: DataFrame, col: str) -> list[str | None]:
-    """The distinct partition values a batch writes to.
+def touched_folders(batch: DataFrame, spec: TableSpec = TableSpec()) -> list[tuple]:
+    """The distinct folders (symbol, and key bucket if any) a batch writes to.
 
-    The list is bounded by the number of partitions of the table, not by
-    the number of rows, so it is safe to bring to the driver.
+    The list is bounded by the number of folders of the table, not by the
+    number of rows, so it is safe to bring to the driver.
     """
-    return [r[0] for r in batch.select(col).distinct().collect()]
+    return [tuple(r) for r in batch.select(*spec.folders()).distinct().collect()]
+
+
+def folder_filter(touched: Sequence[tuple], spec: TableSpec = TableSpec()) -> Column:
+    """A partition filter that selects the touched folders (or their symbols, if there are many)."""
+    symbols = sorted({t[0] for t in touched}, key=lambda v: (v is None, v or ""))
+    if not spec.key_buckets or len(touched) > MAX_FOLDER_FILTER:
+        return member_of(spec.partition_by, symbols)
+    by_symbol: dict = {}
+    for symbol, bucket in touched:
+        by_symbol.setdefault(symbol, []).append(bucket)
+    cond = None
+    for symbol, buckets in by_symbol.items():
+        part = F.col(spec.partition_by).isNull() if symbol is None else (F.col(spec.partition_by) == F.lit(symbol))
+        one = part & F.col(KEY_BUCKET).isin(sorted(buckets))
+        cond = one if cond is None else cond | one
+    return cond
 
 
 def upsert_table(
@@ -115,32 +180,33 @@ def upsert_table(
     commit_id: str,
     spec: TableSpec = TableSpec(),
     version_order: Sequence[str] = ("event_time", "partition", "offset"),
-) -> list[str | None]:
+) -> list[tuple]:
     """Apply a batch of bar versions to the stored table under commit ``commit_id``.
 
     ``batch`` holds the nine data columns and, optionally, columns that order
     versions within the batch (by default the message partition and offset).
     The newest version per key within the batch competes with the stored
-    row by ``spec.policy``; a tie goes to the batch. Only the partitions the
-    batch touches are read and rewritten. Returns the partition values it
-    rewrote.
+    row by ``spec.policy``; a tie goes to the batch. Only the folders the
+    batch touches are read and rewritten. Returns those folders as tuples
+    (symbol, key bucket).
     """
     order = [c for c in version_order if c in batch.columns]
     newest = latest_per_key(batch.select(*SERVING_DATA_COLUMNS, *[c for c in order if c not in SERVING_DATA_COLUMNS]),
                             spec.keys, order)
-    newest = newest.select(*SERVING_DATA_COLUMNS).persist()
+    newest = with_bucket(newest.select(*SERVING_DATA_COLUMNS), spec).persist()
     try:
-        touched = touched_values(newest, spec.partition_by)
+        touched = touched_folders(newest, spec)
         if not touched:
             return []
-        stored = read_stored(spark, path).where(member_of(spec.partition_by, touched))
+        stored = read_stored(spark, path, spec).where(folder_filter(touched, spec))
         incoming = with_lineage(newest, commit_id, key="record_id", partition_by=spec.partition_by)
-        merged = upsert(stored, incoming, spec.keys, spec.order_by, spec.policy, columns=SERVING_COLUMNS)
+        columns = SERVING_COLUMNS + ([KEY_BUCKET] if spec.key_buckets else [])
+        merged = upsert(stored, incoming, spec.keys, spec.order_by, spec.policy, columns=columns)
         (
-            balanced(merged.select(*SERVING_COLUMNS), [spec.partition_by])
+            balanced(merged.select(*columns), spec.folders())
             .write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
-            .partitionBy(spec.partition_by)
+            .partitionBy(*spec.folders())
             .parquet(path)
         )
         return touched

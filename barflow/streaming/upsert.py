@@ -44,7 +44,7 @@ def apply_batch(
     spec: TableSpec = TableSpec(),
     catalog_name: str | None = None,
 ) -> list[str | None]:
-    """Quarantine, normalise and upsert one batch of transport rows; returns touched symbols."""
+    """Quarantine, normalise and upsert one batch of transport rows; returns the symbols it touched."""
     judged = quarantine_reason(batch.select("value", "partition", "offset")).persist()
     try:
         (
@@ -59,8 +59,8 @@ def apply_batch(
         commit_id = commit_for_batch(spark, f"{table_path}/_commits", batch_id, table_path)
         touched = upsert_table(spark, usable, table_path, commit_id, spec)
         if catalog_name:
-            sync_catalog(spark, catalog_name, table_path, spec.partition_by, written=touched)
-        return touched
+            sync_catalog(spark, catalog_name, table_path, spec, written=touched)
+        return sorted({folder[0] for folder in touched}, key=lambda v: (v is None, v or ""))
     finally:
         judged.unpersist()
 
@@ -97,11 +97,13 @@ def start_upsert(
     return writer.start()
 
 
-def refresh_candles(spark: SparkSession, table_path: str, candle_path: str, symbols: list[str | None]) -> None:
+def refresh_candles(
+    spark: SparkSession, table_path: str, candle_path: str, symbols: list[str | None], spec: TableSpec = TableSpec()
+) -> None:
     """Recompute the candles of ``symbols`` from the upserted table and replace just their partitions."""
     if not symbols:
         return
-    bars = read_table(spark, table_path).where(member_of("symbol", symbols))
+    bars = read_table(spark, table_path, spec).where(member_of("symbol", symbols))
     (
         candles(bars, ["symbol", "time"])
         .write.mode("overwrite")
@@ -131,7 +133,7 @@ def start_live_candles(
     spark = stream.sparkSession
 
     def after(batch_id: int, touched: list) -> None:
-        refresh_candles(spark, table_path, candle_path, touched)
+        refresh_candles(spark, table_path, candle_path, touched, spec)
 
     return start_upsert(
         stream, table_path, checkpoint, quarantine_path, query_name, spec, catalog_name,

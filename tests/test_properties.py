@@ -64,12 +64,15 @@ def test_untouched_partitions_keep_their_files(spark, data_root, tmp_path):
         return {r[0] for r in spark.read.parquet(path).select(F.input_file_name()).collect()}
 
     before = files()
-    one = message_batch(spark, f"{data_root}/sf0.01").where(F.col("symbol") == "ZGAZ")
-    upsert_table(spark, one, path, "20990101000000000")
+    zgaz = message_batch(spark, f"{data_root}/sf0.01").where(F.col("symbol") == "ZGAZ")
+    two_keys = zgaz.select("record_id").distinct().orderBy("record_id").limit(2)
+    touched = upsert_table(spark, zgaz.join(two_keys, "record_id", "left_semi"), path, "20990101000000000")
     after = files()
-    kept = {f for f in before if "symbol=ZGAZ" not in f}
+    rewritten = {f"symbol={s}/key_bucket={b}/" for s, b in touched}
+    kept = {f for f in before if not any(r in f for r in rewritten)}
     assert kept <= after
-    assert not any("symbol=ZGAZ" in f for f in before & after)
+    assert not any(any(r in f for r in rewritten) for f in before & after)
+    assert any("symbol=ZGAZ" in f for f in kept)
 
 
 def test_accepted_plus_rejected_is_input(spark, data_root):
@@ -139,3 +142,12 @@ def test_sequence_global_order_is_gap_free(spark):
 def test_sequence_handles_empty_input(spark, day):
     df = spark.createDataFrame([], "grp string, t timestamp")
     assert sequence(df, ["t"], by=["grp"]).count() == 0
+
+
+def test_bucket_count_follows_the_largest_symbol(spark):
+    from barflow.sources.serving import sized_spec
+
+    small = spark.createDataFrame([("A", 1), ("B", 2)], "symbol string, record_id long")
+    assert sized_spec(small).key_buckets == 1
+    hot = spark.range(0, 2_500_000).select(F.lit("HOT").alias("symbol"), F.col("id").alias("record_id"))
+    assert sized_spec(hot).key_buckets == 3
