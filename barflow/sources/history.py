@@ -33,7 +33,7 @@ def lines_of_files(files: DataFrame) -> DataFrame:
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
     """Every line of the CSV files under ``path`` with file name and line number."""
-    files = spark.read.option("wholetext", "true").text(path).select(
+    files = spark.read.text(path, wholetext=True).select(
         F.col("_metadata.file_name").alias("file_name"), "value"
     )
     return lines_of_files(files)
