@@ -37,9 +37,12 @@ KEY_BUCKET = "key_bucket"
 MAX_FOLDER_FILTER = 2000
 
 # Bucket sizing when a table is created: about this many rows per bucket of
-# its largest symbol, between 1 and MAX_KEY_BUCKETS buckets per symbol.
+# its largest symbol, between 1 and MAX_KEY_BUCKETS buckets per symbol, and
+# no more than MAX_FOLDERS folders over all symbols (every symbol gets the
+# same count, so that a key's folder never depends on anything but its id).
 ROWS_PER_BUCKET = 1_000_000
 MAX_KEY_BUCKETS = 1024
+MAX_FOLDERS = 100_000
 
 
 @dataclass(frozen=True)
@@ -66,12 +69,14 @@ def stored_schema(spec: TableSpec = TableSpec()) -> T.StructType:
 def sized_spec(rows: DataFrame, spec: TableSpec = TableSpec()) -> TableSpec:
     """``spec`` with a bucket count suited to ``rows``: one aggregate over the partition column.
 
-    A symbol with n rows gets about n / ROWS_PER_BUCKET buckets; the largest
-    symbol decides, so a hot symbol is split finely while small tables keep
-    one bucket per symbol.
+    The largest symbol decides: about its row count / ROWS_PER_BUCKET
+    buckets, so a hot symbol is split finely while small tables keep one
+    bucket per symbol; the total number of folders stays bounded. Touched
+    folders are collected per batch, so this bound also bounds that list.
     """
-    largest = rows.groupBy(spec.partition_by).count().agg(F.max("count")).first()[0] or 0
-    buckets = min(MAX_KEY_BUCKETS, max(1, -(-largest // ROWS_PER_BUCKET)))
+    stats = rows.groupBy(spec.partition_by).count().agg(F.max("count"), F.count(F.lit(1))).first()
+    largest, symbols = stats[0] or 0, stats[1] or 1
+    buckets = min(MAX_KEY_BUCKETS, max(1, MAX_FOLDERS // symbols), max(1, -(-largest // ROWS_PER_BUCKET)))
     return TableSpec(spec.keys, spec.partition_by, spec.order_by, spec.policy, buckets, spec.bucket_key)
 
 
