@@ -102,7 +102,7 @@ def infer_schema(spark, texts: DataFrame, sample_dir: str, column: str = "value"
     """
     one_line = F.regexp_replace(message_text(column), "[\\r\\n]+", " ")
     objects = texts.select(one_line.alias("value")).where(F.ltrim("value").startswith("{"))
-    objects.write.mode("errorifexists").text(sample_dir)
+    objects.write.mode("errorifexists").option("compression", "gzip").text(sample_dir)
     return spark.read.option("mode", "DROPMALFORMED").json(sample_dir).schema
 
 
