@@ -137,6 +137,8 @@ def schema_paths(schema: T.StructType, prefix: str = "") -> list[tuple[str, str]
             path = path + "[]"
             if isinstance(t, T.StructType):
                 out += schema_paths(t, path + ".")
+            elif isinstance(t, T.ArrayType):
+                out.append((path, "array"))
     return out
 
 
