@@ -26,6 +26,10 @@ INCREMENTAL_AFTER = "20240405000000000"
 # The suite-authoring batch cap; checkpoint runs validate every row.
 AUTHORING_BATCH_ROWS = 1000
 
+# The regular session in UTC, as minutes after midnight: 13:30 to 20:00.
+SESSION_OPEN_MINUTE = 13 * 60 + 30
+SESSION_CLOSE_MINUTE = 20 * 60
+
 
 def _serving(spark: SparkSession, data_dir: str) -> DataFrame:
     use_utc(spark)
@@ -114,6 +118,31 @@ def partition_file_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def bar_gap_report(
+    spark: SparkSession, data_dir: str, open_minute: int = SESSION_OPEN_MINUTE, close_minute: int = SESSION_CLOSE_MINUTE
+) -> DataFrame:
+    """Per symbol and UTC day, how many regular-session minutes have a bar and how many lack one.
+
+    Bars inside the session [open, close) are counted by distinct minute, so
+    a bar stored twice covers its minute once; days without any session bar
+    give no row. A plain aggregate: the expected minutes are a count, not a
+    generated calendar joined to the bars.
+    """
+    bars = _serving(spark, data_dir).select("symbol", "time").where(F.col("time").isNotNull())
+    minute = F.hour("time") * 60 + F.minute("time")
+    in_session = bars.where((minute >= open_minute) & (minute < close_minute))
+    expected = close_minute - open_minute
+    per_day = in_session.groupBy("symbol", F.to_date("time").alias("day")).agg(
+        F.count_distinct(F.date_trunc("minute", "time")).alias("n_minutes"),
+        F.min("time").alias("first_bar"),
+        F.max("time").alias("last_bar"),
+    )
+    return per_day.select(
+        "symbol", "day", "n_minutes", (F.lit(expected) - F.col("n_minutes")).cast("long").alias("n_missing"),
+        "first_bar", "last_bar",
+    )
+
+
 def column_cardinality_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     """An approximate distinct count per column, the extract's statistics."""
     return approx_cardinality(_serving(spark, data_dir))
@@ -192,3 +221,16 @@ VALIDATION_BATCH_ROWS_SQL = f"""
 SELECT {_SERVING_COLS} FROM serving_bars
 ORDER BY time ASC NULLS LAST, symbol ASC NULLS LAST, record_id ASC LIMIT 1000
 """
+
+BAR_GAP_REPORT_SQL = """
+WITH b AS (
+  SELECT symbol, time, CAST(time AT TIME ZONE 'UTC' AS DATE) AS day,
+         hour(time AT TIME ZONE 'UTC') * 60 + minute(time AT TIME ZONE 'UTC') AS m
+  FROM serving_bars WHERE time IS NOT NULL
+)
+SELECT symbol, day, count(DISTINCT date_trunc('minute', time)) AS n_minutes,
+       390 - count(DISTINCT date_trunc('minute', time)) AS n_missing,
+       min(time) AS first_bar, max(time) AS last_bar
+FROM b WHERE m >= 810 AND m < 1200
+GROUP BY symbol, day
+"""
