@@ -48,3 +48,25 @@ def ohlcv(ticks: DataFrame, interval: str = "1 minute") -> DataFrame:
         F.count(F.lit(1)).alias("n_trades"),
     )
     return bars.withColumnRenamed("_start", "time")
+
+
+def vwap(ticks: DataFrame, interval: str = "1 minute") -> DataFrame:
+    """Volume-weighted average price per symbol and interval of ``trade_time``.
+
+    Over distinct trades with a size: sum(price * size) / sum(size), with the
+    products summed as exact decimals. Same single shuffle on (symbol,
+    interval start) as :func:`ohlcv`.
+    """
+    start = F.date_trunc("minute", "trade_time") if interval == "1 minute" else F.window("trade_time", interval).start
+    cols = list(ticks.columns)
+    placed = ticks.select(*cols, start.alias("_start")).repartition("symbol", "_start")
+    trades = placed.dropDuplicates(cols + ["_start"]).where(F.col("size").isNotNull() & F.col("price").isNotNull())
+    notional = F.sum(F.col("price").cast("decimal(20,4)") * F.col("size").cast("decimal(20,0)"))
+    bars = trades.groupBy("symbol", "_start").agg(
+        notional.alias("_notional"), F.sum("size").cast("long").alias("volume"), F.count(F.lit(1)).alias("n_trades")
+    )
+    return bars.select(
+        "symbol", F.col("_start").alias("time"),
+        F.try_divide(F.col("_notional").cast("double"), F.col("volume")).alias("vwap"),
+        "volume", "n_trades",
+    )

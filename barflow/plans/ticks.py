@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from barflow.functions.messages import message_key, message_value
-from barflow.operators.bars import dedupe_trades, ohlcv
+from barflow.operators.bars import dedupe_trades, ohlcv, vwap
 from barflow.operators.sequence import sequence
 from barflow.session import use_utc
 from barflow.sources.tables import read
@@ -30,6 +30,12 @@ def ohlcv_bars_from_ticks(spark: SparkSession, data_dir: str) -> DataFrame:
     return bars.select("symbol", "time", "open", "high", "low", "close", "volume", "n_trades")
 
 
+def vwap_bars(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One-minute volume-weighted average price per symbol, from distinct trades with a size."""
+    use_utc(spark)
+    return vwap(read(spark, data_dir, "trade_ticks"), "1 minute")
+
+
 def ticks_to_bar_messages(
     spark: SparkSession, data_dir: str, ingest_time: dt.datetime = BAR_INGEST_TIME
 ) -> DataFrame:
@@ -63,3 +69,12 @@ SELECT symbol, date_trunc('minute', trade_time) AS time,
   count(*) AS n_trades
 FROM t GROUP BY symbol, date_trunc('minute', trade_time)
 """
+
+VWAP_BARS_SQL = """
+WITH t AS (SELECT DISTINCT * FROM trade_ticks)
+SELECT symbol, date_trunc('minute', trade_time) AS time,
+  CAST(sum(CAST(price AS DECIMAL(20,4)) * CAST(size AS DECIMAL(20,0))) AS DOUBLE) / sum(size) AS vwap,
+  CAST(sum(size) AS BIGINT) AS volume, count(*) AS n_trades
+FROM t WHERE size IS NOT NULL AND price IS NOT NULL
+GROUP BY symbol, date_trunc('minute', trade_time)
+"""

@@ -66,6 +66,7 @@ CASES = {
     "late_trade_arrivals": (feeds.late_trade_arrivals, feeds.LATE_TRADE_ARRIVALS_SQL),
     "consumer_lag_report": (feeds.consumer_lag_report, feeds.CONSUMER_LAG_REPORT_SQL),
     "bar_gap_report": (serving.bar_gap_report, serving.BAR_GAP_REPORT_SQL),
+    "vwap_bars": (ticks.vwap_bars, ticks.VWAP_BARS_SQL),
 }
 
 ORDERED = {"candle_chart_hot_symbol", "candle_chart_other_symbols"}
