@@ -3,6 +3,8 @@ and no whole table passes through a single-task window."""
 
 from __future__ import annotations
 
+import contextlib
+import io
 import uuid
 
 import pytest
@@ -15,9 +17,11 @@ from barflow.sources.tables import read
 
 
 def plan_of(df) -> str:
-    """The physical plan; once adaptive execution has run, only its final form."""
-    text = df._jdf.queryExecution().executedPlan().toString()
-    return text.split("== Initial Plan ==")[0]
+    """The physical plan as ``explain`` prints it; after a run, only the final adaptive plan."""
+    out = io.StringIO()
+    with contextlib.redirect_stdout(out):
+        df.explain()
+    return out.getvalue().split("== Initial Plan ==")[0]
 
 
 def test_symbol_filter_prunes_partitions(spark, data_root, tmp_path):
