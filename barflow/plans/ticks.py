@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from barflow.functions.messages import message_key, message_value
+from barflow.functions.prices import time_then_id
 from barflow.operators.bars import dedupe_trades, ohlcv, vwap
 from barflow.operators.sequence import sequence
 from barflow.session import use_utc
@@ -36,6 +37,42 @@ def vwap_bars(spark: SparkSession, data_dir: str) -> DataFrame:
     return vwap(read(spark, data_dir, "trade_ticks"), "1 minute")
 
 
+def bars_vs_serving_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Bars built from trades against the serving table's bars, per symbol and minute.
+
+    The serving side keeps the newest bar per (symbol, time) (greatest
+    event_time, then record_id). Both sides are aggregates keyed by
+    (symbol, time), so the full outer join needs no further shuffle. One row
+    per minute where only one side has a bar or where any value differs;
+    differences are serving minus trades, prices exact to 4 decimals.
+    """
+    use_utc(spark)
+    traded = ohlcv(read(spark, data_dir, "trade_ticks"), "1 minute").select(
+        "symbol", "time", *[F.col(c).alias(f"t_{c}") for c in ("open", "high", "low", "close", "volume")]
+    )
+    served = read(spark, data_dir, "serving_bars").where(F.col("time").isNotNull())
+    newest = time_then_id("event_time", "record_id")
+    served = served.groupBy("symbol", "time").agg(
+        *[F.max_by(c, newest).alias(f"s_{c}") for c in ("open", "high", "low", "close", "volume")]
+    )
+    joined = traded.join(served, ["symbol", "time"], "full_outer")
+    has_t, has_s = F.col("t_open").isNotNull() | F.col("t_volume").isNotNull(), F.col("s_open").isNotNull() | F.col("s_volume").isNotNull()
+
+    def diff(c: str):
+        return (F.col(f"s_{c}").cast("decimal(20,4)") - F.col(f"t_{c}").cast("decimal(20,4)")).cast("double")
+
+    out = joined.select(
+        "symbol", "time",
+        F.when(has_t & has_s, "both").when(has_t, "trades_only").otherwise("serving_only").alias("status"),
+        *[diff(c).alias(f"d_{c}") for c in ("open", "high", "low", "close")],
+        (F.col("s_volume") - F.col("t_volume")).alias("d_volume"),
+    )
+    differs = F.lit(False)
+    for c in ("d_open", "d_high", "d_low", "d_close", "d_volume"):
+        differs = differs | F.coalesce(F.col(c) != 0, F.lit(False))
+    return out.where((F.col("status") != "both") | differs)
+
+
 def ticks_to_bar_messages(
     spark: SparkSession, data_dir: str, ingest_time: dt.datetime = BAR_INGEST_TIME
 ) -> DataFrame:
@@ -78,3 +115,32 @@ SELECT symbol, date_trunc('minute', trade_time) AS time,
 FROM t WHERE size IS NOT NULL AND price IS NOT NULL
 GROUP BY symbol, date_trunc('minute', trade_time)
 """
+
+BARS_VS_SERVING_RECONCILIATION_SQL = """
+WITH t AS (SELECT DISTINCT * FROM trade_ticks),
+tb AS (
+  SELECT symbol, date_trunc('minute', trade_time) AS time,
+    arg_min(price, (trade_time, trade_id)) AS t_open, max(price) AS t_high, min(price) AS t_low,
+    arg_max(price, (trade_time, trade_id)) AS t_close, CAST(sum(size) AS BIGINT) AS t_volume
+  FROM t GROUP BY 1, 2
+),
+sb AS (
+  SELECT symbol, time, open AS s_open, high AS s_high, low AS s_low, close AS s_close, volume AS s_volume
+  FROM serving_bars WHERE time IS NOT NULL
+  QUALIFY row_number() OVER (PARTITION BY symbol, time ORDER BY event_time DESC NULLS LAST, record_id DESC) = 1
+),
+j AS (
+  SELECT coalesce(tb.symbol, sb.symbol) AS symbol, coalesce(tb.time, sb.time) AS time,
+    CASE WHEN (t_open IS NOT NULL OR t_volume IS NOT NULL) AND (s_open IS NOT NULL OR s_volume IS NOT NULL) THEN 'both'
+         WHEN t_open IS NOT NULL OR t_volume IS NOT NULL THEN 'trades_only' ELSE 'serving_only' END AS status,
+    CAST(CAST(s_open AS DECIMAL(20,4)) - CAST(t_open AS DECIMAL(20,4)) AS DOUBLE) AS d_open,
+    CAST(CAST(s_high AS DECIMAL(20,4)) - CAST(t_high AS DECIMAL(20,4)) AS DOUBLE) AS d_high,
+    CAST(CAST(s_low AS DECIMAL(20,4)) - CAST(t_low AS DECIMAL(20,4)) AS DOUBLE) AS d_low,
+    CAST(CAST(s_close AS DECIMAL(20,4)) - CAST(t_close AS DECIMAL(20,4)) AS DOUBLE) AS d_close,
+    s_volume - t_volume AS d_volume
+  FROM tb FULL OUTER JOIN sb ON tb.symbol = sb.symbol AND tb.time = sb.time
+)
+SELECT * FROM j
+WHERE status <> 'both' OR coalesce(d_open <> 0, false) OR coalesce(d_high <> 0, false) OR coalesce(d_low <> 0, false)
+   OR coalesce(d_close <> 0, false) OR coalesce(d_volume <> 0, false)
+"""

@@ -67,6 +67,7 @@ CASES = {
     "consumer_lag_report": (feeds.consumer_lag_report, feeds.CONSUMER_LAG_REPORT_SQL),
     "bar_gap_report": (serving.bar_gap_report, serving.BAR_GAP_REPORT_SQL),
     "vwap_bars": (ticks.vwap_bars, ticks.VWAP_BARS_SQL),
+    "bars_vs_serving_reconciliation": (ticks.bars_vs_serving_reconciliation, ticks.BARS_VS_SERVING_RECONCILIATION_SQL),
 }
 
 ORDERED = {"candle_chart_hot_symbol", "candle_chart_other_symbols"}
