@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from barflow.functions.prices import round_price
+from barflow.functions.prices import round_price, time_then_id
 from barflow.operators import candles as C
 from barflow.operators.filters import exclude, include
 from barflow.operators.keyed import latest_per_key
@@ -100,6 +100,32 @@ def message_candles_hot_symbol(spark: SparkSession, data_dir: str, symbol: str =
     return C.candles(include(newest, "symbol", [symbol]), ["time"])
 
 
+def symbol_day_returns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per symbol and UTC day: the first open, the last close and the day's return.
+
+    The first open is that of the earliest bar with an open, the last close
+    that of the latest bar with a close; first_time and last_time are the
+    day's earliest and latest bars. Bars are first reduced to the newest per
+    (symbol, time) (greatest
+    event_time, then record_id), so a bar stored twice counts once. All
+    steps are hash aggregates combined map-side, so a hot symbol's day is
+    never gathered into one task.
+    """
+    use_utc(spark)
+    bars = read(spark, data_dir, "serving_bars").where(F.col("time").isNotNull())
+    newest = time_then_id("event_time", "record_id")
+    one = bars.groupBy("symbol", "time").agg(F.max_by("open", newest).alias("open"), F.max_by("close", newest).alias("close"))
+    days = one.groupBy("symbol", F.to_date("time").alias("day")).agg(
+        F.count(F.lit(1)).alias("n_bars"),
+        F.min("time").alias("first_time"),
+        F.min_by("open", F.when(F.col("open").isNotNull(), F.col("time"))).alias("first_open"),
+        F.max("time").alias("last_time"),
+        F.max_by("close", F.when(F.col("close").isNotNull(), F.col("time"))).alias("last_close"),
+    )
+    day_return = F.try_divide(F.col("last_close"), F.col("first_open")) - F.lit(1.0)
+    return days.withColumn("day_return", day_return)
+
+
 def default_field_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each field's default aggregate per year of bar time."""
     use_utc(spark)
@@ -232,3 +258,15 @@ SELECT row_number() OVER (ORDER BY time ASC NULLS FIRST, symbol ASC NULLS FIRST)
        symbol, time, n_rows
 FROM (SELECT symbol, time, count(*) AS n_rows FROM serving_bars GROUP BY symbol, time)
 """
+
+SYMBOL_DAY_RETURNS_SQL = """
+WITH one AS (
+  SELECT symbol, time, open, close FROM serving_bars WHERE time IS NOT NULL
+  QUALIFY row_number() OVER (PARTITION BY symbol, time ORDER BY event_time DESC NULLS LAST, record_id DESC) = 1
+)
+SELECT symbol, CAST(time AT TIME ZONE 'UTC' AS DATE) AS day, count(*) AS n_bars,
+       min(time) AS first_time, arg_min(open, time) AS first_open,
+       max(time) AS last_time, arg_max(close, time) AS last_close,
+       arg_max(close, time) / arg_min(open, time) - 1.0 AS day_return
+FROM one GROUP BY 1, 2
+"""

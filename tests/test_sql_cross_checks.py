@@ -68,6 +68,7 @@ CASES = {
     "bar_gap_report": (serving.bar_gap_report, serving.BAR_GAP_REPORT_SQL),
     "vwap_bars": (ticks.vwap_bars, ticks.VWAP_BARS_SQL),
     "bars_vs_serving_reconciliation": (ticks.bars_vs_serving_reconciliation, ticks.BARS_VS_SERVING_RECONCILIATION_SQL),
+    "symbol_day_returns": (candles.symbol_day_returns, candles.SYMBOL_DAY_RETURNS_SQL),
 }
 
 ORDERED = {"candle_chart_hot_symbol", "candle_chart_other_symbols"}
