@@ -76,6 +76,28 @@ def stale_version_report(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def bar_revision_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per bar key in the change stream: messages, distinct versions, value changes, ingest-time span.
+
+    A version is a distinct normalised row (redelivered copies are one); the
+    value sets count distinct (open, high, low, close, volume). Keys are
+    (symbol, record_id), a NULL symbol being a value. Distinct counts run as
+    two-phase aggregates, so no key's messages are ever collected into a list.
+    """
+    rows = normalized_versions(spark, data_dir)
+    version = F.struct("time", "open", "high", "low", "close", "volume", "event_time")
+    values = F.struct("open", "high", "low", "close", "volume")
+    per_key = rows.groupBy(*DEFAULT_KEYS).agg(
+        F.count(F.lit(1)).alias("n_messages"),
+        F.count_distinct(version).alias("n_versions"),
+        F.count_distinct(values).alias("n_value_sets"),
+        F.min("event_time").alias("first_event_time"),
+        F.max("event_time").alias("last_event_time"),
+    )
+    span = F.unix_seconds(F.col("last_event_time")) - F.unix_seconds(F.col("first_event_time"))
+    return per_key.withColumn("span_seconds", span)
+
+
 def cross_partition_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """Record ids that appear under more than one symbol across the table and the messages."""
     stored = read(spark, data_dir, "serving_bars").select("record_id", "symbol")
@@ -251,3 +273,13 @@ UNION ALL SELECT 'serving_core', 'expect_column_values_to_be_of_type', 'time', t
 
 # A subscription from the earliest offset delivers every transport row once.
 TOPIC_ROWS_SQL = 'SELECT key, value, topic, "partition", "offset", timestamp, timestamp_type FROM change_messages'
+
+BAR_REVISION_HISTORY_SQL = NORMALIZED_MESSAGES_CTE + """
+SELECT symbol, record_id, count(*) AS n_messages,
+       count(DISTINCT (time, open, high, low, close, volume, event_time)) AS n_versions,
+       count(DISTINCT (open, high, low, close, volume)) AS n_value_sets,
+       min(event_time) AS first_event_time, max(event_time) AS last_event_time,
+       epoch(max(event_time)) - epoch(min(event_time)) AS span_seconds
+FROM normalized WHERE record_id IS NOT NULL
+GROUP BY symbol, record_id
+"""

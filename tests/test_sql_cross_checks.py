@@ -69,6 +69,7 @@ CASES = {
     "vwap_bars": (ticks.vwap_bars, ticks.VWAP_BARS_SQL),
     "bars_vs_serving_reconciliation": (ticks.bars_vs_serving_reconciliation, ticks.BARS_VS_SERVING_RECONCILIATION_SQL),
     "symbol_day_returns": (candles.symbol_day_returns, candles.SYMBOL_DAY_RETURNS_SQL),
+    "bar_revision_history": (messages.bar_revision_history, messages.BAR_REVISION_HISTORY_SQL),
 }
 
 ORDERED = {"candle_chart_hot_symbol", "candle_chart_other_symbols"}
