@@ -150,3 +150,11 @@ def read_candles(spark: SparkSession, candle_path: str) -> DataFrame:
         "avg_low double, spread_high_low double, wick_end double, direction string, symbol string"
     )
     return spark.read.schema(schema).parquet(candle_path).select("symbol", "time", *CANDLE_MEASURES)
+
+
+def quarantine_summary(spark: SparkSession, quarantine_path: str) -> DataFrame:
+    """Messages the upsert stream diverted, counted per micro-batch and reason."""
+    stored = spark.read.schema(
+        "partition int, offset bigint, reason string, value binary, batch_id bigint"
+    ).parquet(quarantine_path)
+    return stored.groupBy("batch_id", "reason").agg(F.count(F.lit(1)).alias("n_messages"))
