@@ -151,3 +151,18 @@ def test_bucket_count_follows_the_largest_symbol(spark):
     assert sized_spec(small).key_buckets == 1
     hot = spark.range(0, 2_500_000).select(F.lit("HOT").alias("symbol"), F.col("id").alias("record_id"))
     assert sized_spec(hot).key_buckets == 3
+
+
+def test_write_amplification_matches_the_change_feed(spark, data_root):
+    from barflow.plans import table
+
+    folder = f"{data_root}/sf0.01"
+    amp = {r.symbol: r for r in table.upsert_write_amplification(spark, folder).collect()}
+    feed = {}
+    for r in table.serving_change_feed(spark, folder).groupBy("symbol", "op").count().collect():
+        feed.setdefault(r.symbol, {})[r.op] = r["count"]
+    for symbol, ops in feed.items():
+        assert amp[symbol].rows_inserted == ops.get("insert", 0)
+        assert amp[symbol].rows_updated == ops.get("update", 0)
+    for r in amp.values():
+        assert r.rows_rewritten >= r.rows_inserted + r.rows_updated and r.folders_rewritten >= 1
