@@ -158,3 +158,23 @@ def quarantine_summary(spark: SparkSession, quarantine_path: str) -> DataFrame:
         "partition int, offset bigint, reason string, value binary, batch_id bigint"
     ).parquet(quarantine_path)
     return stored.groupBy("batch_id", "reason").agg(F.count(F.lit(1)).alias("n_messages"))
+
+
+def commit_report(spark: SparkSession, table_path: str, spec: TableSpec = TableSpec()) -> DataFrame:
+    """Per micro-batch commit in the table's commit log: the rows that still carry it and their partitions.
+
+    Rows later rewritten by another commit count under that commit only, as
+    the table holds one row per key.
+    """
+    log = spark.read.text(f"{table_path}/_commits").select(
+        F.col("batch").cast("long").alias("batch_id"), F.col("value").alias("commit_id")
+    )
+    rows = read_table(spark, table_path, spec).groupBy("_commit_id").agg(
+        F.count(F.lit(1)).alias("n_rows"), F.count_distinct("_partition_path").alias("n_partitions")
+    )
+    joined = log.join(rows, log["commit_id"] == rows["_commit_id"], "left")
+    return joined.select(
+        "batch_id", "commit_id",
+        F.coalesce("n_rows", F.lit(0)).alias("n_rows"),
+        F.coalesce("n_partitions", F.lit(0)).alias("n_partitions"),
+    )
