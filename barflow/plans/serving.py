@@ -143,6 +143,34 @@ def bar_gap_report(
     )
 
 
+def session_minute_gaps(
+    spark: SparkSession, data_dir: str, open_minute: int = SESSION_OPEN_MINUTE, close_minute: int = SESSION_CLOSE_MINUTE
+) -> DataFrame:
+    """The regular-session minutes without a bar, one row each, for every symbol and day that has bars.
+
+    Each (symbol, day) with a session bar expands to its session's minutes
+    -- a fixed number per group, generated in place -- and the minutes that
+    have a bar are removed with an anti join on (symbol, minute).
+    """
+    bars = _serving(spark, data_dir).select("symbol", "time").where(F.col("time").isNotNull())
+    minute_of_day = F.hour("time") * 60 + F.minute("time")
+    present = (
+        bars.where((minute_of_day >= open_minute) & (minute_of_day < close_minute))
+        .select("symbol", F.date_trunc("minute", "time").alias("minute"))
+        .distinct()
+    )
+    days = present.select("symbol", F.date_trunc("day", "minute").alias("_day")).distinct()
+    first = F.col("_day") + F.make_dt_interval(F.lit(0), F.lit(0), F.lit(open_minute), F.lit(0))
+    last = F.col("_day") + F.make_dt_interval(F.lit(0), F.lit(0), F.lit(close_minute - 1), F.lit(0))
+    calendar = days.select(
+        "symbol", F.explode(F.sequence(first, last, F.expr("INTERVAL 1 MINUTE"))).alias("minute")
+    )
+    have = present.select(F.col("symbol").alias("_s"), F.col("minute").alias("_m"))
+    same = F.col("symbol").eqNullSafe(F.col("_s")) & (F.col("minute") == F.col("_m"))
+    missing = calendar.join(have, same, "left_anti")
+    return missing.select("symbol", F.to_date("minute").alias("day"), "minute")
+
+
 def column_cardinality_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     """An approximate distinct count per column, the extract's statistics."""
     return approx_cardinality(_serving(spark, data_dir))
@@ -234,3 +262,19 @@ SELECT symbol, day, count(DISTINCT date_trunc('minute', time)) AS n_minutes,
 FROM b WHERE m >= 810 AND m < 1200
 GROUP BY symbol, day
 """
+
+SESSION_MINUTE_GAPS_SQL = """
+WITH present AS (
+  SELECT DISTINCT symbol, date_trunc('minute', time) AS minute FROM serving_bars
+  WHERE time IS NOT NULL
+    AND hour(time AT TIME ZONE 'UTC') * 60 + minute(time AT TIME ZONE 'UTC') >= 810
+    AND hour(time AT TIME ZONE 'UTC') * 60 + minute(time AT TIME ZONE 'UTC') < 1200
+), days AS (
+  SELECT DISTINCT symbol, date_trunc('day', minute) AS d FROM present
+), calendar AS (
+  SELECT symbol, unnest(range(d + INTERVAL 810 MINUTE, d + INTERVAL 1200 MINUTE, INTERVAL 1 MINUTE)) AS minute FROM days
+)
+SELECT c.symbol, CAST(c.minute AT TIME ZONE 'UTC' AS DATE) AS day, c.minute
+FROM calendar c
+WHERE NOT EXISTS (SELECT 1 FROM present p WHERE p.symbol IS NOT DISTINCT FROM c.symbol AND p.minute = c.minute)
+"""

@@ -70,6 +70,7 @@ CASES = {
     "bars_vs_serving_reconciliation": (ticks.bars_vs_serving_reconciliation, ticks.BARS_VS_SERVING_RECONCILIATION_SQL),
     "symbol_day_returns": (candles.symbol_day_returns, candles.SYMBOL_DAY_RETURNS_SQL),
     "bar_revision_history": (messages.bar_revision_history, messages.BAR_REVISION_HISTORY_SQL),
+    "session_minute_gaps": (serving.session_minute_gaps, serving.SESSION_MINUTE_GAPS_SQL),
 }
 
 ORDERED = {"candle_chart_hot_symbol", "candle_chart_other_symbols"}
