@@ -7,7 +7,7 @@ busy symbol's day is never gathered whole into one task.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from barflow.functions.messages import decode_message
@@ -62,6 +62,22 @@ def late_trade_arrivals(spark: SparkSession, data_dir: str, late_after: int = LA
     )
 
 
+def symbol_volume_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per symbol and minute of the trading day (UTC), its share of the symbol's traded volume.
+
+    Distinct trades with a size are summed per (symbol, minute of day) --
+    at most 1440 rows per symbol -- and only then divided by the symbol's
+    total with a window over those few rows, so even a hot symbol's window
+    is small.
+    """
+    use_utc(spark)
+    trades = dedupe_trades(read(spark, data_dir, "trade_ticks")).where(F.col("size").isNotNull())
+    minute_of_day = (F.hour("trade_time") * 60 + F.minute("trade_time")).alias("minute_of_day")
+    per_minute = trades.groupBy("symbol", minute_of_day).agg(F.sum("size").cast("long").alias("volume"))
+    total = F.sum("volume").over(Window.partitionBy("symbol"))
+    return per_minute.withColumn("volume_share", F.try_divide(F.col("volume").cast("double"), total))
+
+
 def consumer_lag_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per topic partition: messages, offsets, and how far broker time runs behind ingest time."""
     use_utc(spark)
@@ -101,3 +117,15 @@ SELECT topic, "partition", count(*) AS n_messages, min("offset") AS first_offset
        max(epoch_ms(timestamp) - e) / 1000 AS max_lag_seconds
 FROM m GROUP BY topic, "partition"
 """
+
+SYMBOL_VOLUME_PROFILE_SQL = """
+WITH t AS (SELECT DISTINCT * FROM trade_ticks),
+m AS (
+  SELECT symbol, hour(trade_time AT TIME ZONE 'UTC') * 60 + minute(trade_time AT TIME ZONE 'UTC') AS minute_of_day,
+         CAST(sum(size) AS BIGINT) AS volume
+  FROM t WHERE size IS NOT NULL GROUP BY 1, 2
+)
+SELECT symbol, CAST(minute_of_day AS INTEGER) AS minute_of_day, volume,
+       CAST(volume AS DOUBLE) / sum(volume) OVER (PARTITION BY symbol) AS volume_share
+FROM m
+"""
