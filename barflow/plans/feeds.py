@@ -78,6 +78,29 @@ def symbol_volume_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     return per_minute.withColumn("volume_share", F.try_divide(F.col("volume").cast("double"), total))
 
 
+def trade_condition_mix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per symbol, UTC day and sale condition: distinct trades, their volume and its share of the day's volume.
+
+    A trade with several conditions counts under each; a trade with none
+    counts under a NULL condition. The day's volume sums each distinct trade
+    once, so shares of multi-condition trades overlap.
+    """
+    use_utc(spark)
+    trades = dedupe_trades(read(spark, data_dir, "trade_ticks")).withColumn("day", F.to_date("trade_time"))
+    by_condition = trades.select("symbol", "day", "size", F.explode_outer("conditions").alias("condition")).groupBy(
+        "symbol", "day", "condition"
+    ).agg(F.count(F.lit(1)).alias("n_trades"), F.sum("size").cast("long").alias("volume"))
+    days = trades.groupBy(F.col("symbol").alias("_s"), F.col("day").alias("_d")).agg(
+        F.sum("size").cast("long").alias("_day_volume")
+    )
+    same = F.col("symbol").eqNullSafe(F.col("_s")) & (F.col("day") == F.col("_d"))
+    joined = by_condition.join(days, same, "left")
+    return joined.select(
+        "symbol", "day", "condition", "n_trades", "volume",
+        F.try_divide(F.col("volume").cast("double"), F.col("_day_volume")).alias("volume_share"),
+    )
+
+
 def consumer_lag_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per topic partition: messages, offsets, and how far broker time runs behind ingest time."""
     use_utc(spark)
@@ -129,3 +152,16 @@ SELECT symbol, CAST(minute_of_day AS INTEGER) AS minute_of_day, volume,
        CAST(volume AS DOUBLE) / sum(volume) OVER (PARTITION BY symbol) AS volume_share
 FROM m
 """
+
+TRADE_CONDITION_MIX_SQL = """
+WITH t AS (SELECT DISTINCT * FROM trade_ticks),
+d AS (SELECT symbol, CAST(trade_time AT TIME ZONE 'UTC' AS DATE) AS day, size, conditions FROM t),
+x AS (
+  SELECT symbol, day, size, unnest(CASE WHEN len(conditions) = 0 OR conditions IS NULL THEN [NULL] ELSE conditions END) AS condition
+  FROM d
+),
+c AS (SELECT symbol, day, condition, count(*) AS n_trades, CAST(sum(size) AS BIGINT) AS volume FROM x GROUP BY 1, 2, 3),
+tot AS (SELECT symbol, day, CAST(sum(size) AS BIGINT) AS day_volume FROM d GROUP BY 1, 2)
+SELECT c.symbol, c.day, c.condition, c.n_trades, c.volume, CAST(c.volume AS DOUBLE) / tot.day_volume AS volume_share
+FROM c LEFT JOIN tot ON c.symbol IS NOT DISTINCT FROM tot.symbol AND c.day = tot.day
+"""

@@ -72,6 +72,7 @@ CASES = {
     "bar_revision_history": (messages.bar_revision_history, messages.BAR_REVISION_HISTORY_SQL),
     "session_minute_gaps": (serving.session_minute_gaps, serving.SESSION_MINUTE_GAPS_SQL),
     "symbol_volume_profile": (feeds.symbol_volume_profile, feeds.SYMBOL_VOLUME_PROFILE_SQL),
+    "trade_condition_mix": (feeds.trade_condition_mix, feeds.TRADE_CONDITION_MIX_SQL),
 }
 
 ORDERED = {"candle_chart_hot_symbol", "candle_chart_other_symbols"}
