@@ -101,6 +101,23 @@ def trade_condition_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def symbol_tick_size_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distinct trades priced off their tick: more than 2 decimals, or more than 4 below 5.
+
+    The price is compared as an exact 6-decimal value with itself rounded
+    to its tick's decimals. A narrow filter, no shuffle beyond the
+    deduplication.
+    """
+    use_utc(spark)
+    trades = dedupe_trades(read(spark, data_dir, "trade_ticks")).where(F.col("price").isNotNull())
+    exact = F.col("price").cast("decimal(24,6)")
+    decimals = F.when(F.col("price") < 5, F.lit(4)).otherwise(F.lit(2))
+    on_tick = F.when(F.col("price") < 5, F.round(exact, 4)).otherwise(F.round(exact, 2))
+    return trades.where(exact != on_tick).select(
+        "trade_id", "symbol", "trade_time", "price", decimals.alias("tick_decimals")
+    )
+
+
 def consumer_lag_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per topic partition: messages, offsets, and how far broker time runs behind ingest time."""
     use_utc(spark)
@@ -165,3 +182,11 @@ tot AS (SELECT symbol, day, CAST(sum(size) AS BIGINT) AS day_volume FROM d GROUP
 SELECT c.symbol, c.day, c.condition, c.n_trades, c.volume, CAST(c.volume AS DOUBLE) / tot.day_volume AS volume_share
 FROM c LEFT JOIN tot ON c.symbol IS NOT DISTINCT FROM tot.symbol AND c.day = tot.day
 """
+
+SYMBOL_TICK_SIZE_CHECK_SQL = """
+WITH t AS (SELECT DISTINCT * FROM trade_ticks WHERE price IS NOT NULL)
+SELECT trade_id, symbol, trade_time, price, CASE WHEN price < 5 THEN 4 ELSE 2 END AS tick_decimals
+FROM t
+WHERE CAST(price AS DECIMAL(24,6)) <> CASE WHEN price < 5 THEN round(CAST(price AS DECIMAL(24,6)), 4)
+                                           ELSE round(CAST(price AS DECIMAL(24,6)), 2) END
+"""

@@ -73,6 +73,7 @@ CASES = {
     "session_minute_gaps": (serving.session_minute_gaps, serving.SESSION_MINUTE_GAPS_SQL),
     "symbol_volume_profile": (feeds.symbol_volume_profile, feeds.SYMBOL_VOLUME_PROFILE_SQL),
     "trade_condition_mix": (feeds.trade_condition_mix, feeds.TRADE_CONDITION_MIX_SQL),
+    "symbol_tick_size_check": (feeds.symbol_tick_size_check, feeds.SYMBOL_TICK_SIZE_CHECK_SQL),
 }
 
 ORDERED = {"candle_chart_hot_symbol", "candle_chart_other_symbols"}
