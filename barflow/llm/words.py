@@ -14,7 +14,7 @@ import numpy as np
 import pyarrow as pa
 
 #: Bytes of text hashed at a time; a single longer text is hashed on its own.
-SLICE_BYTES = 1 << 21
+SLICE_BYTES = 1 << 17
 
 SPACES = bytes([0x20, *range(0x09, 0x0E)])
 _FIRST, _SECOND, _BASE = (np.uint64(x) for x in (0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0xD6E8FEB86659FD93))
@@ -31,9 +31,9 @@ def mix(x: np.ndarray) -> np.ndarray:
 _BYTE_VALUE = mix((np.arange(256, dtype=np.uint64) + np.uint64(1)) * _FIRST)
 
 
-def _hashes(data: np.ndarray, bounds: np.ndarray, is_word: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def _hashes(data: np.ndarray, bounds: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Hashes of all words in ``data`` and, for each text, the number of words before it."""
-    inside = is_word[data]
+    inside = values[data] != 0
     starts = inside.copy()
     starts[1:] &= ~inside[:-1]
     edges = bounds[bounds < len(data)]
@@ -42,31 +42,28 @@ def _hashes(data: np.ndarray, bounds: np.ndarray, is_word: np.ndarray) -> tuple[
     before = np.searchsorted(first, bounds)
     if not len(first):
         return np.empty(0, np.uint64), before
-    index = np.arange(len(data), dtype=np.int32)
-    place = index - np.maximum.accumulate(np.where(starts, index, 0))
-    place[~inside] = 0
-    powers = np.cumprod(np.full(int(place.max()) + 1, _BASE))
-    values = _BYTE_VALUE[data] * powers[place]
-    values[~inside] = 0
-    return mix(np.add.reduceat(values, first)), before
-
-
-def word_hashes(texts: pa.Array, lower: bool = False, separators: bytes = SPACES) -> Iterator[np.ndarray]:
-    """The word hashes of each text, in order; a null text has none. ``lower`` folds A-Z only."""
-    is_word = np.ones(256, bool)
-    is_word[list(separators)] = False
+    lengths = np.diff(first, append=len(data))
+    place = np.arange(first[0], len(data)) - np.repeat(first, lengths)
+    powers = np.cumprod(np.full(int(lengths.max()), _BASE))
+    return mix(np.add.reduceat(values[data[first[0] :]] * powers[place], first - first[0])), before
+
+
+def hashed_slices(texts: pa.Array, lower: bool = False, separators: bytes = SPACES) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """The texts' word hashes, some texts at a time, and where each text begins and ends among them.
+
+    A null text has no words. ``lower`` folds A-Z only.
+    """
+    values = _BYTE_VALUE.copy()
+    values[list(separators)] = 0
     if lower:
-        is_word = is_word[_LOWER]
+        values = values[_LOWER]
     texts = texts.fill_null("").cast(pa.large_string())
     offsets = np.frombuffer(texts.buffers()[1], np.int64)[texts.offset : texts.offset + len(texts) + 1]
     data = np.frombuffer(texts.buffers()[2] or b"", np.uint8)
     at = 0
     while at < len(texts):
         end = max(at + 1, int(np.searchsorted(offsets, offsets[at] + SLICE_BYTES, "right")) - 1)
-        part = data[offsets[at] : offsets[end]]
-        found, before = _hashes(_LOWER[part] if lower else part, offsets[at : end + 1] - offsets[at], is_word)
-        for a, b in zip(before[:-1], before[1:]):
-            yield found[a:b]
+        yield _hashes(data[offsets[at] : offsets[end]], offsets[at : end + 1] - offsets[at], values)
         at = end
 
 
@@ -82,6 +79,20 @@ def window_hashes(words: np.ndarray, length: int) -> np.ndarray:
     return words
 
 
+def distinct(values: np.ndarray) -> np.ndarray:
+    """The sorted distinct values."""
+    values = np.sort(values)
+    return values[np.append(True, values[1:] != values[:-1])] if len(values) else values
+
+
+def ngram_sets(texts: pa.Array, length: int) -> Iterator[np.ndarray]:
+    """Each text's sorted distinct runs of ``length`` words, A-Z folded; a shorter text is one run."""
+    for words, bounds in hashed_slices(texts, lower=True):
+        grams = window_hashes(words, length)
+        for a, b in zip(bounds[:-1], bounds[1:]):
+            yield distinct(grams[a : b - length + 1] if b - a >= length else window_hashes(words[a:b], b - a))
+
+
 def long_lists(rows: Iterable[np.ndarray]) -> pa.Array:
     """An Arrow column of lists of 64-bit integers."""
     rows = list(rows)
