@@ -17,6 +17,7 @@ import pyarrow as pa
 SLICE_BYTES = 1 << 17
 
 SPACES = bytes([0x20, *range(0x09, 0x0E)])
+NOT_LETTERS = bytes(c for c in range(128) if not chr(c).isalpha())
 _FIRST, _SECOND, _BASE = (np.uint64(x) for x in (0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0xD6E8FEB86659FD93))
 _LOWER = np.arange(256, dtype=np.uint8)
 _LOWER[65:91] += 32
@@ -31,7 +32,7 @@ def mix(x: np.ndarray) -> np.ndarray:
 _BYTE_VALUE = mix((np.arange(256, dtype=np.uint64) + np.uint64(1)) * _FIRST)
 
 
-def _hashes(data: np.ndarray, bounds: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def _hashes(data: np.ndarray, bounds: np.ndarray, values: np.ndarray, stem: int | None) -> tuple[np.ndarray, np.ndarray]:
     """Hashes of all words in ``data`` and, for each text, the number of words before it."""
     inside = values[data] != 0
     starts = inside.copy()
@@ -45,13 +46,15 @@ def _hashes(data: np.ndarray, bounds: np.ndarray, values: np.ndarray) -> tuple[n
     lengths = np.diff(first, append=len(data))
     place = np.arange(first[0], len(data)) - np.repeat(first, lengths)
     powers = np.cumprod(np.full(int(lengths.max()), _BASE))
+    powers[stem or len(powers) :] = 0
     return mix(np.add.reduceat(values[data[first[0] :]] * powers[place], first - first[0])), before
 
 
-def hashed_slices(texts: pa.Array, lower: bool = False, separators: bytes = SPACES) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+def hashed_slices(texts: pa.Array, lower: bool = False, separators: bytes = SPACES, stem: int | None = None) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """The texts' word hashes, some texts at a time, and where each text begins and ends among them.
 
-    A null text has no words. ``lower`` folds A-Z only.
+    A null text has no words. ``lower`` folds A-Z only. With ``stem``, words that
+    agree in so many first bytes are equal.
     """
     values = _BYTE_VALUE.copy()
     values[list(separators)] = 0
@@ -63,7 +66,7 @@ def hashed_slices(texts: pa.Array, lower: bool = False, separators: bytes = SPAC
     at = 0
     while at < len(texts):
         end = max(at + 1, int(np.searchsorted(offsets, offsets[at] + SLICE_BYTES, "right")) - 1)
-        yield _hashes(data[offsets[at] : offsets[end]], offsets[at : end + 1] - offsets[at], values)
+        yield _hashes(data[offsets[at] : offsets[end]], offsets[at : end + 1] - offsets[at], values, stem)
         at = end
 
 
