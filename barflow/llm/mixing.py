@@ -40,10 +40,10 @@ def token_count(text: Column) -> Column:
 def tempered_shares(cells: DataFrame, dimension: str, power: float) -> DataFrame:
     """(value, share): each value's tokens to the given power, so that small ones gain; the shares add up to 1."""
     sizes = cells.groupBy(F.col(dimension).alias("value")).agg(F.pow(F.sum("tokens"), F.lit(power)).alias("size"))
-    return sizes.crossJoin(F.broadcast(sizes.agg(F.sum("size").alias("all")))).select("value", (F.col("size") / F.col("all")).alias("share"))
+    return sizes.select("value", (F.col("size") / sizes.agg(F.sum("size")).first()[0]).alias("share"))
 
 
-def rake(cells: DataFrame, targets: dict[str, DataFrame], tolerance: float = 1e-4, rounds: int = 50) -> DataFrame:
+def rake(cells: DataFrame, targets: dict[str, DataFrame], tolerance: float = 1e-3, rounds: int = 50) -> DataFrame:
     """``cells`` with the column weight, whose sums follow the targets' shares in every dimension.
 
     Each target is (value, share). A value without a target gets no weight; null
@@ -82,9 +82,9 @@ def mix(docs: DataFrame, power: float = 0.7, targets: dict[str, DataFrame] | Non
     cells = rows.groupBy(*DIMENSIONS).agg(F.sum("tokens").alias("tokens")).filter("tokens > 0").checkpoint()
     weights = rake(cells, targets or {name: tempered_shares(cells, name, power) for name in DIMENSIONS})
     factors = weights.select(*(F.col(name).alias(f"cell_{name}") for name in DIMENSIONS), (F.col("weight") / F.col("tokens")).alias("factor"))
-    factors = factors.crossJoin(F.broadcast(factors.agg(F.max("factor").alias("largest"))))
+    largest = factors.agg(F.max("factor")).first()[0]
     same = [rows[name].eqNullSafe(factors[f"cell_{name}"]) for name in DIMENSIONS]
-    chance = F.coalesce(F.when(F.col("tokens") > 0, F.col("factor") / F.col("largest")), F.lit(0.0))
+    chance = F.coalesce(F.when(F.col("tokens") > 0, F.col("factor") / F.lit(largest)), F.lit(0.0))
     drawn = (F.shiftrightunsigned("draw", 11) / F.lit(float(2**53))) < F.col("probability")
     rows = rows.join(factors, same, "left").withColumn("probability", chance)
     return rows.select("doc_id", *DIMENSIONS, "tokens", F.coalesce(F.col("factor") * F.col("tokens"), F.lit(0.0)).alias("weight"), "probability", drawn.alias("sampled"))

@@ -13,6 +13,7 @@ parts, and most short windows need not be counted at all.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Callable, Iterator
 from itertools import compress
 
@@ -23,6 +24,8 @@ from pyspark.sql import functions as F
 
 from barflow.llm.words import hashed_slices, window_hashes
 
+_WORD = re.compile(rb"\S+\s*")
+
 
 def _doc_key() -> Column:
     """The document's place in the order; rows without a doc_id come last, as one document."""
@@ -86,42 +89,52 @@ def _lists(column: pa.ListArray) -> Iterator[np.ndarray]:
     return iter(np.split(values, ends[:-1]))
 
 
-def _remove(window: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+def _covered(hashes: np.ndarray, known: np.ndarray, after: np.ndarray, window: int, words: int) -> np.ndarray:
+    """Which words lie in a window that is known and starts after the place given for it."""
+    order = np.argsort(known)
+    known, after = known[order], after[order]
+    at = np.minimum(np.searchsorted(known, hashes), len(known) - 1)
+    again = ((known[at] == hashes) & (np.arange(len(hashes)) > after[at])).astype(np.int64)
+    edges = np.zeros(words + 1, np.int64)
+    edges[: len(again)] += again
+    edges[window : window + len(again)] -= again
+    return np.cumsum(edges[:-1]) > 0
+
+
+def _remove(window: int, keep: list[str]) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            removed, texts = [], []
+            sizes, texts = [], []
             hashed = (words[a:b] for words, bounds in hashed_slices(batch["text"]) for a, b in zip(bounds[:-1], bounds[1:]))
-            for text, words, known, after in zip(batch["text"], hashed, _lists(batch["known"]), _lists(batch["after"])):
-                own = (text.as_py() or "").encode().split()
-                gone = np.zeros(len(own), bool)
+            for text, words, known, after in zip(batch["text"], hashed, _lists(batch["_known"]), _lists(batch["_after"])):
+                text, gone = text.as_py(), 0
                 if len(known):
-                    hashes = window_hashes(words, window)
-                    order = np.argsort(known := known.view(np.uint64))
-                    known, after = known[order], after[order]
-                    at = np.minimum(np.searchsorted(known, hashes), len(known) - 1)
-                    again = (known[at] == hashes) & (np.arange(len(hashes)) > after[at])
-                    edges = np.zeros(len(own) + 1, np.int64)
-                    edges[: len(again)] += again
-                    edges[window : window + len(again)] -= again
-                    gone = np.cumsum(edges[:-1]) > 0
-                removed.append((len(own), int(gone.sum())))
-                texts.append(b" ".join(compress(own, ~gone) if gone.any() else own).decode())
-            n_words, n_removed = zip(*removed) if removed else ((), ())
-            yield pa.record_batch([batch["doc_id"], pa.array(n_words, pa.int64()), pa.array(n_removed, pa.int64()), pa.array(texts, pa.string())], ["doc_id", "n_words", "n_removed", "kept"])
+                    covered = _covered(window_hashes(words, window), known.view(np.uint64), after, window, len(words))
+                    gone = int(covered.sum())
+                if gone:
+                    text = b"".join(compress(_WORD.findall(text.encode()), ~covered)).decode()
+                sizes.append((len(words), gone))
+                texts.append(text)
+            n_words, n_removed = (pa.array([s[i] for s in sizes], pa.int64()) for i in (0, 1))
+            yield pa.record_batch([*(batch[k] for k in keep), n_words, n_removed, pa.array(texts, pa.string())], [*keep, "n_words", "n_removed", "text"])
 
     return run
 
 
 def remove_repeats(docs: DataFrame, window: int = 20, shortest: int = 5) -> DataFrame:
-    """(doc_id, n_words, n_removed, kept) for every row: the words left, joined by single spaces.
-
-    Words end at ASCII white space and are compared unchanged. Documents with
-    fewer words than ``window`` lose nothing; null and empty texts have no
-    words. Rows that share a doc_id count as one document at the same places:
-    none is earlier than the other. Rows without a doc_id come after all others.
-    Columns other than doc_id and text are not read.
+    """Every row of ``docs`` with what is left of its text, and the columns n_words and n_removed.
+
+    Words end at ASCII white space and are compared unchanged; those that stay
+    keep the white space after them, and an unchanged text stays as it is.
+    Documents with fewer words than ``window`` lose nothing; null and empty
+    texts have no words. Rows that share a doc_id count as one document at the
+    same places: none is earlier than the other. Rows without a doc_id come
+    after all others. Columns of ``docs`` named n_words or n_removed are
+    replaced; further ones are kept.
     """
-    docs = docs.select(F.col("doc_id").cast("long"), "text", _doc_key().alias("doc"))
+    columns = [c for c in docs.columns if c not in ("text", "n_words", "n_removed")]
+    kinds = dict(docs.dtypes)
+    docs = docs.select(*(F.col(c).alias(f"_{c}") for c in columns), "text", _doc_key().alias("doc"))
     texts, before = docs, 0
     for length in _levels(window, shortest):
         rows = texts.mapInArrow(_level(before, length, window), "doc long, part long, first long, n long")
@@ -134,11 +147,19 @@ def remove_repeats(docs: DataFrame, window: int = 20, shortest: int = 5) -> Data
     marks = rows.select("doc", "part").join(totals, "part").select("doc", F.struct("part", after.alias("after")).alias("m"))
     known = marks.groupBy("doc").agg(F.collect_set("m").alias("m"))
     none = F.array().cast("array<long>")
-    marked = docs.join(known, "doc", "left").select("doc_id", "text", F.coalesce("m.part", none).alias("known"), F.coalesce("m.after", none).alias("after"))
-    return marked.mapInArrow(_remove(window), "doc_id long, n_words long, n_removed long, kept string")
+    marked = docs.join(known, "doc", "left").select(*(F.col(f"_{c}").alias(c) for c in columns), "text", F.coalesce("m.part", none).alias("_known"), F.coalesce("m.after", none).alias("_after"))
+    schema = ", ".join([*(f"`{c}` {kinds[c]}" for c in columns), "n_words long, n_removed long, text string"])
+    return marked.mapInArrow(_remove(window, columns), schema)
 
 
 def repeated_passages_removed(spark: SparkSession, data_dir: str) -> DataFrame:
     """What is left of each document without the 20-word passages that stand earlier in the corpus."""
-    kept = remove_repeats(spark.read.parquet(f"{data_dir}/documents.parquet"))
-    return kept.select("doc_id", "n_words", "n_removed", F.sha2("kept", 256).alias("kept_sha256"))
+    kept = remove_repeats(spark.read.parquet(f"{data_dir}/documents.parquet").select("doc_id", "text"))
+    words = F.btrim(F.regexp_replace(F.coalesce("text", F.lit("")), r"[ \t-\r]+", " "))
+    return kept.select("doc_id", "n_words", "n_removed", F.sha2(words, 256).alias("kept_sha256"))
+
+
+def documents_without_repeats(docs: DataFrame) -> DataFrame:
+    """The documents without repeated passages; n_chars is counted anew, and a text of which nothing is left goes."""
+    kept = remove_repeats(docs).filter("n_removed = 0 or n_removed < n_words")
+    return kept.withColumn("n_chars", F.length("text").cast("long")).select(docs.columns)
