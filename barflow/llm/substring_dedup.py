@@ -8,7 +8,9 @@ Repeated windows are found level by level, each level twice as long as the one
 before. A repeated window contains repeated shorter ones, so only windows whose
 parts are repeated are looked at again. Of all the short windows inside a full
 one, the one with the smallest hash stands for it: equal windows choose equal
-parts, and most short windows need not be counted at all.
+parts, and most short windows need not be counted at all. Whole copies of an
+earlier text are the longest repeats; they are known from their hash and take
+no part in the search.
 """
 
 from __future__ import annotations
@@ -32,6 +34,13 @@ def _doc_key() -> Column:
     return F.coalesce(F.col("doc_id").cast("long"), F.lit(2**63 - 1))
 
 
+def _later_copies(docs: DataFrame) -> DataFrame:
+    """The documents whose whole text is that of an earlier one."""
+    texts = docs.select("doc", F.xxhash64("text").alias("a"), F.xxhash64(F.lit(1), "text").alias("b"))
+    first = texts.groupBy("a", "b").agg(F.min("doc").alias("first"), F.max("doc").alias("last")).filter("first < last")
+    return texts.join(first, ["a", "b"]).filter("doc > first").select("doc", F.lit(True).alias("copy")).distinct()
+
+
 def _levels(window: int, shortest: int) -> list[int]:
     """Window lengths, each at most twice the one before: 5, 10, 20 for 20 and 5."""
     lengths = [window]
@@ -91,7 +100,7 @@ def _lists(column: pa.ListArray) -> Iterator[np.ndarray]:
 
 def _covered(hashes: np.ndarray, known: np.ndarray, after: np.ndarray, window: int, words: int) -> np.ndarray:
     """Which words lie in a window that is known and starts after the place given for it."""
-    order = np.argsort(known)
+    order = np.lexsort((after, known))
     known, after = known[order], after[order]
     at = np.minimum(np.searchsorted(known, hashes), len(known) - 1)
     again = ((known[at] == hashes) & (np.arange(len(hashes)) > after[at])).astype(np.int64)
@@ -106,9 +115,12 @@ def _remove(window: int, keep: list[str]) -> Callable[[Iterator[pa.RecordBatch]]
         for batch in batches:
             sizes, texts = [], []
             hashed = (words[a:b] for words, bounds in hashed_slices(batch["text"]) for a, b in zip(bounds[:-1], bounds[1:]))
-            for text, words, known, after in zip(batch["text"], hashed, _lists(batch["_known"]), _lists(batch["_after"])):
+            for text, copy, words, known, after in zip(batch["text"], batch["_copy"], hashed, _lists(batch["_known"]), _lists(batch["_after"])):
                 text, gone = text.as_py(), 0
-                if len(known):
+                if copy.as_py() and len(words) >= window:
+                    covered = np.ones(len(words), bool)
+                    gone = len(words)
+                elif len(known):
                     covered = _covered(window_hashes(words, window), known.view(np.uint64), after, window, len(words))
                     gone = int(covered.sum())
                 if gone:
@@ -135,19 +147,21 @@ def remove_repeats(docs: DataFrame, window: int = 20, shortest: int = 5) -> Data
     columns = [c for c in docs.columns if c not in ("text", "n_words", "n_removed")]
     kinds = dict(docs.dtypes)
     docs = docs.select(*(F.col(c).alias(f"_{c}") for c in columns), "text", _doc_key().alias("doc"))
-    texts, before = docs, 0
+    docs = docs.join(_later_copies(docs), "doc", "left")
+    firsts = docs.filter("copy is null").drop("copy")
+    texts, before = firsts, 0
     for length in _levels(window, shortest):
         rows = texts.mapInArrow(_level(before, length, window), "doc long, part long, first long, n long")
-        totals = rows.groupBy("part").agg(F.sum("n").alias("all"), F.min(F.struct("doc", "first")).alias("owner")).filter("all > 1")
+        totals = rows.groupBy("part").agg(F.sum("n").alias("all"), F.min("doc").alias("owner")).filter("all > 1")
         if length < window:
             marks = rows.select("doc", "part").join(totals.select("part"), "part")
             known = marks.groupBy("doc").agg(F.collect_set("part").alias("known"))
-            texts, before = docs.join(known, "doc"), length
-    after = F.when(F.col("doc") == F.col("owner.doc"), F.col("owner.first")).otherwise(-1)
-    marks = rows.select("doc", "part").join(totals, "part").select("doc", F.struct("part", after.alias("after")).alias("m"))
-    known = marks.groupBy("doc").agg(F.collect_set("m").alias("m"))
+            texts, before = firsts.join(known, "doc"), length
+    after = F.when(F.col("doc") == F.col("owner"), F.col("first")).otherwise(-1)
+    marks = rows.select("doc", "part", "first").join(totals, "part").select("doc", F.struct("part", after.alias("after")).alias("m"))
+    known = marks.groupBy("doc").agg(F.collect_list("m").alias("m"))
     none = F.array().cast("array<long>")
-    marked = docs.join(known, "doc", "left").select(*(F.col(f"_{c}").alias(c) for c in columns), "text", F.coalesce("m.part", none).alias("_known"), F.coalesce("m.after", none).alias("_after"))
+    marked = docs.join(known, "doc", "left").select(*(F.col(f"_{c}").alias(c) for c in columns), "text", F.coalesce("copy", F.lit(False)).alias("_copy"), F.coalesce("m.part", none).alias("_known"), F.coalesce("m.after", none).alias("_after"))
     schema = ", ".join([*(f"`{c}` {kinds[c]}" for c in columns), "n_words long, n_removed long, text string"])
     return marked.mapInArrow(_remove(window, columns), schema)
 
