@@ -138,7 +138,8 @@ def learn_languages(docs: DataFrame, texts_per_language: int = 1000) -> Language
     usable = docs.filter(~held_out() & F.col("lang").isNotNull() & F.col("doc_id").isNotNull() & F.col("text").rlike(r"\p{L}"))
     counts = usable.groupBy("lang").agg(F.count("*").alias("texts"))
     draw = F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) / 1_000_000
-    sample = usable.select("lang", "text", draw.alias("draw")).join(counts, "lang").withColumn("draw", F.expr(f"draw * texts / {texts_per_language}")).filter("draw < 1")
+    to_count = F.pmod(F.xxhash64(F.lit(1), "doc_id"), F.lit(5)) > 0
+    sample = usable.select("lang", "text", draw.alias("draw"), to_count.alias("to_count")).join(counts, "lang").filter(f"draw * texts < {texts_per_language}")
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -149,13 +150,13 @@ def learn_languages(docs: DataFrame, texts_per_language: int = 1000) -> Language
                     kinds, n = np.unique(grams[own], return_counts=True)
                     yield pa.record_batch([pa.array([language] * len(kinds), pa.string()), kinds.view(np.int64), n], ["lang", "gram", "n"])
 
-    grams = sample.filter("draw < 0.8").select("lang", "text").mapInArrow(count, "lang string, gram long, n long").groupBy("lang", "gram").agg(F.sum("n").alias("n")).toArrow()
+    grams = sample.filter("to_count").select("lang", "text").mapInArrow(count, "lang string, gram long, n long").groupBy("lang", "gram").agg(F.sum("n").alias("n")).toArrow()
     names = np.array(grams["lang"].to_pylist(), object)
     languages = sorted(set(names))
     keys, n = grams["gram"].to_numpy().view(np.uint64), grams["n"].to_numpy()
     models = [KneserNey(keys[names == name], n[names == name]) for name in languages]
     known = np.unique(keys)
-    surprises = np.array([m.surprise(known) for m in models]).reshape(len(models), -1)
+    surprises = np.array([m.surprise(known) for m in models]).reshape(len(models), len(known))
     model = LanguageModel(languages, models, known, surprises, np.full(len(models), np.inf), np.zeros(len(models)))
 
     def judge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -164,7 +165,7 @@ def learn_languages(docs: DataFrame, texts_per_language: int = 1000) -> Language
             rows = pa.array([*map(list, entropy.T)], pa.list_(pa.float64()))
             yield pa.record_batch([batch["lang"], rows, size], ["lang", "entropy", "size"])
 
-    judged = sample.filter("draw >= 0.8").select("lang", "text").mapInArrow(judge, "lang string, entropy array<double>, size long").toArrow()
+    judged = sample.filter("not to_count").select("lang", "text").mapInArrow(judge, "lang string, entropy array<double>, size long").toArrow()
     if not len(judged):
         return model
     names, size = np.array(judged["lang"].to_pylist(), object), judged["size"].to_numpy()
