@@ -15,7 +15,7 @@ from pyspark.sql import types as T
 from barflow.functions.prices import from_epoch_ms, round_price, to_epoch_ms, whole_volume
 from barflow.schemas import MESSAGE_SCHEMA, PAYLOAD_FIELDS, PRICE_COLUMNS
 
-_JSON_OPTIONS = {"mode": "PERMISSIVE"}
+JSON_OPTIONS = {"mode": "PERMISSIVE", "allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 
 def message_text(value: Column | str = "value") -> Column:
@@ -26,7 +26,7 @@ def message_text(value: Column | str = "value") -> Column:
 
 def decode_message(value: Column | str = "value", schema: T.StructType = MESSAGE_SCHEMA) -> Column:
     """Parse message bytes against ``schema``; the result is one struct."""
-    return F.from_json(message_text(value), schema, _JSON_OPTIONS)
+    return F.from_json(message_text(value), schema, JSON_OPTIONS)
 
 
 def payload_fields(decoded: Column, path: str = "payload", fields: list[str] | None = None) -> list[Column]:

@@ -15,6 +15,9 @@ from pyspark.sql import functions as F
 # sums and spreads exact. Twenty digits leave room for any plausible price.
 EXACT_PRICE = "decimal(20,4)"
 
+# A timestamp counts microseconds in 64 bits.
+_MOST_MS = (2**63 - 1) // 1000
+
 
 def round_price(col: Column | str, scale: int = 4) -> Column:
     """Round half away from zero to ``scale`` decimals."""
@@ -32,8 +35,9 @@ def whole_volume(col: Column | str) -> Column:
 
 
 def from_epoch_ms(col: Column | str) -> Column:
-    """Epoch milliseconds to a timestamp, exactly."""
-    return F.timestamp_millis(F.col(col) if isinstance(col, str) else col)
+    """Epoch milliseconds to a timestamp, exactly; NULL beyond what a timestamp can hold."""
+    c = F.col(col) if isinstance(col, str) else col
+    return F.timestamp_millis(F.when(c.between(-_MOST_MS, _MOST_MS), c))
 
 
 def to_epoch_ms(col: Column | str) -> Column:

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from barflow.functions.messages import decode_message, message_text, normalized_fields, payload_fields
+from barflow.functions.messages import JSON_OPTIONS, decode_message, message_text, normalized_fields, payload_fields
 from barflow.schemas import MESSAGE_SCHEMA, PAYLOAD_FIELDS
 
 POSITION = ["partition", "offset"]
@@ -57,7 +57,7 @@ def quarantine_reason(messages: DataFrame) -> DataFrame:
     are told apart from a record id that is missing or not an integer.
     """
     text = message_text("value")
-    probe = F.from_json(text, _PROBE_SCHEMA, {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": "_corrupt"})
+    probe = F.from_json(text, _PROBE_SCHEMA, {**JSON_OPTIONS, "columnNameOfCorruptRecord": "_corrupt"})
     payload_text = F.col("_p.payload")
     record_id = F.from_json(payload_text, "record_id long").getField("record_id")
     is_object = F.trim(text).startswith("{") & F.col("_p._corrupt").isNull() & F.col("_p").isNotNull()

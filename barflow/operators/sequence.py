@@ -106,14 +106,11 @@ def sequence(
     return joined.select(*df.columns, seq.alias(name))
 
 
-def position_at(df: DataFrame, order_by: Sequence[str], n: int, small_n: int = 10_000) -> DataFrame:
+def position_at(df: DataFrame, order_by: Sequence[str], n: int) -> DataFrame:
     """The row at 0-based position ``n`` in ``order_by`` order, or no row.
 
-    Small positions use a bounded top-k (each task keeps n+1 rows); large
-    ones fall back to :func:`sequence`, which has no per-task bound.
+    Rows are numbered by :func:`sequence`, so no task holds more than its range.
     """
     if n < 0:
         return df.limit(0)
-    if n < small_n:
-        return df.orderBy(*sort_columns(_parse(order_by))).offset(n).limit(1)
     return sequence(df, order_by, name="_pos").where(F.col("_pos") == n).drop("_pos")

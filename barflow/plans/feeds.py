@@ -81,13 +81,13 @@ def symbol_volume_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 def trade_condition_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per symbol, UTC day and sale condition: distinct trades, their volume and its share of the day's volume.
 
-    A trade with several conditions counts under each; a trade with none
+    A trade with several conditions counts once under each; a trade with none
     counts under a NULL condition. The day's volume sums each distinct trade
     once, so shares of multi-condition trades overlap.
     """
     use_utc(spark)
     trades = dedupe_trades(read(spark, data_dir, "trade_ticks")).withColumn("day", F.to_date("trade_time"))
-    by_condition = trades.select("symbol", "day", "size", F.explode_outer("conditions").alias("condition")).groupBy(
+    by_condition = trades.select("symbol", "day", "size", F.explode_outer(F.array_distinct("conditions")).alias("condition")).groupBy(
         "symbol", "day", "condition"
     ).agg(F.count(F.lit(1)).alias("n_trades"), F.sum("size").cast("long").alias("volume"))
     days = trades.groupBy(F.col("symbol").alias("_s"), F.col("day").alias("_d")).agg(
@@ -174,7 +174,7 @@ TRADE_CONDITION_MIX_SQL = """
 WITH t AS (SELECT DISTINCT * FROM trade_ticks),
 d AS (SELECT symbol, CAST(trade_time AT TIME ZONE 'UTC' AS DATE) AS day, size, conditions FROM t),
 x AS (
-  SELECT symbol, day, size, unnest(CASE WHEN len(conditions) = 0 OR conditions IS NULL THEN [NULL] ELSE conditions END) AS condition
+  SELECT symbol, day, size, unnest(CASE WHEN len(conditions) = 0 OR conditions IS NULL THEN [NULL] ELSE list_distinct(conditions) END) AS condition
   FROM d
 ),
 c AS (SELECT symbol, day, condition, count(*) AS n_trades, CAST(sum(size) AS BIGINT) AS volume FROM x GROUP BY 1, 2, 3),

@@ -43,34 +43,33 @@ def bars_vs_serving_reconciliation(spark: SparkSession, data_dir: str) -> DataFr
     The serving side keeps the newest bar per (symbol, time) (greatest
     event_time, then record_id). Both sides are aggregates keyed by
     (symbol, time), so the full outer join needs no further shuffle. One row
-    per minute where only one side has a bar or where any value differs;
+    per minute where only one side has a bar or where any value differs, NULL on one side included;
     differences are serving minus trades, prices exact to 4 decimals.
     """
     use_utc(spark)
     traded = ohlcv(read(spark, data_dir, "trade_ticks"), "1 minute").select(
-        "symbol", "time", *[F.col(c).alias(f"t_{c}") for c in ("open", "high", "low", "close", "volume")]
+        "symbol", "time", *[F.col(c).alias(f"t_{c}") for c in ("open", "high", "low", "close", "volume")], F.lit(True).alias("traded")
     )
     served = read(spark, data_dir, "serving_bars").where(F.col("time").isNotNull())
     newest = time_then_id("event_time", "record_id")
     served = served.groupBy("symbol", "time").agg(
         *[F.max_by(c, newest).alias(f"s_{c}") for c in ("open", "high", "low", "close", "volume")]
-    )
+    ).withColumn("served", F.lit(True))
     joined = traded.join(served, ["symbol", "time"], "full_outer")
-    has_t, has_s = F.col("t_open").isNotNull() | F.col("t_volume").isNotNull(), F.col("s_open").isNotNull() | F.col("s_volume").isNotNull()
+    has_t, has_s = F.col("traded").isNotNull(), F.col("served").isNotNull()
+    same = F.col("s_volume").eqNullSafe(F.col("t_volume"))
+    for c in ("open", "high", "low", "close"):
+        same = same & F.col(f"s_{c}").cast("decimal(20,4)").eqNullSafe(F.col(f"t_{c}").cast("decimal(20,4)"))
 
     def diff(c: str):
         return (F.col(f"s_{c}").cast("decimal(20,4)") - F.col(f"t_{c}").cast("decimal(20,4)")).cast("double")
 
-    out = joined.select(
+    return joined.where(~(has_t & has_s & same)).select(
         "symbol", "time",
         F.when(has_t & has_s, "both").when(has_t, "trades_only").otherwise("serving_only").alias("status"),
         *[diff(c).alias(f"d_{c}") for c in ("open", "high", "low", "close")],
         (F.col("s_volume") - F.col("t_volume")).alias("d_volume"),
     )
-    differs = F.lit(False)
-    for c in ("d_open", "d_high", "d_low", "d_close", "d_volume"):
-        differs = differs | F.coalesce(F.col(c) != 0, F.lit(False))
-    return out.where((F.col("status") != "both") | differs)
 
 
 def ticks_to_bar_messages(
@@ -131,16 +130,17 @@ sb AS (
 ),
 j AS (
   SELECT coalesce(tb.symbol, sb.symbol) AS symbol, coalesce(tb.time, sb.time) AS time,
-    CASE WHEN (t_open IS NOT NULL OR t_volume IS NOT NULL) AND (s_open IS NOT NULL OR s_volume IS NOT NULL) THEN 'both'
-         WHEN t_open IS NOT NULL OR t_volume IS NOT NULL THEN 'trades_only' ELSE 'serving_only' END AS status,
+    CASE WHEN tb.time IS NOT NULL AND sb.time IS NOT NULL THEN 'both'
+         WHEN tb.time IS NOT NULL THEN 'trades_only' ELSE 'serving_only' END AS status,
     CAST(CAST(s_open AS DECIMAL(20,4)) - CAST(t_open AS DECIMAL(20,4)) AS DOUBLE) AS d_open,
     CAST(CAST(s_high AS DECIMAL(20,4)) - CAST(t_high AS DECIMAL(20,4)) AS DOUBLE) AS d_high,
     CAST(CAST(s_low AS DECIMAL(20,4)) - CAST(t_low AS DECIMAL(20,4)) AS DOUBLE) AS d_low,
     CAST(CAST(s_close AS DECIMAL(20,4)) - CAST(t_close AS DECIMAL(20,4)) AS DOUBLE) AS d_close,
-    s_volume - t_volume AS d_volume
+    s_volume - t_volume AS d_volume,
+    (CAST(s_open AS DECIMAL(20,4)), CAST(s_high AS DECIMAL(20,4)), CAST(s_low AS DECIMAL(20,4)), CAST(s_close AS DECIMAL(20,4)), s_volume)
+      IS DISTINCT FROM
+    (CAST(t_open AS DECIMAL(20,4)), CAST(t_high AS DECIMAL(20,4)), CAST(t_low AS DECIMAL(20,4)), CAST(t_close AS DECIMAL(20,4)), t_volume) AS differs
   FROM tb FULL OUTER JOIN sb ON tb.symbol = sb.symbol AND tb.time = sb.time
 )
-SELECT * FROM j
-WHERE status <> 'both' OR coalesce(d_open <> 0, false) OR coalesce(d_high <> 0, false) OR coalesce(d_low <> 0, false)
-   OR coalesce(d_close <> 0, false) OR coalesce(d_volume <> 0, false)
+SELECT * EXCLUDE (differs) FROM j WHERE status <> 'both' OR differs
 """

@@ -191,11 +191,13 @@ def upsert_table(
     ``batch`` holds the nine data columns and, optionally, columns that order
     versions within the batch (by default the message partition and offset).
     The newest version per key within the batch competes with the stored
-    row by ``spec.policy``; a tie goes to the batch. Only the folders the
+    row by ``spec.policy``; a tie goes to the batch. An empty symbol shares the
+    NULL symbol's folder and is stored as NULL. Only the folders the
     batch touches are read and rewritten. Returns those folders as tuples
     (symbol, key bucket).
     """
     order = [c for c in version_order if c in batch.columns]
+    batch = batch.withColumn(spec.partition_by, F.nullif(F.col(spec.partition_by), F.lit("")))
     newest = latest_per_key(batch.select(*SERVING_DATA_COLUMNS, *[c for c in order if c not in SERVING_DATA_COLUMNS]),
                             spec.keys, order)
     newest = with_bucket(newest.select(*SERVING_DATA_COLUMNS), spec).persist()

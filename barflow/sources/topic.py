@@ -40,7 +40,12 @@ def read_topic(
     )
     if max_offsets_per_trigger:
         reader = reader.option("maxOffsetsPerTrigger", max_offsets_per_trigger)
-    return reader.load().select(*TRANSPORT_COLUMNS)
+    return transport_rows(reader.load())
+
+
+def transport_rows(records: DataFrame) -> DataFrame:
+    """The transport columns of the broker source's records, which name the timestamp type in camel case."""
+    return records.withColumnRenamed("timestampType", "timestamp_type").select(*TRANSPORT_COLUMNS)
 
 
 def _start_offsets(spark: SparkSession, folder: str, checkpoint: str) -> DataFrame:

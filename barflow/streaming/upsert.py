@@ -56,6 +56,7 @@ def apply_batch(
             .parquet(quarantine_path)
         )
         usable = normalize(judged.where(F.col("reason").isNull()).select("value", "partition", "offset"))
+        usable = usable.where(F.col("record_id").isNotNull())
         commit_id = commit_for_batch(spark, f"{table_path}/_commits", batch_id, table_path)
         touched = upsert_table(spark, usable, table_path, commit_id, spec)
         if catalog_name:

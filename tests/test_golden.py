@@ -54,7 +54,7 @@ def test_position_lookup_never_wraps(spark, n, expected):
 
 def test_position_lookup_large_n_uses_numbering(spark):
     bars = spark.range(0, 50).select(F.col("id").alias("record_id"), F.col("id").cast("timestamp").alias("time"))
-    got = position_at(bars, ["time", "record_id"], 37, small_n=10).collect()
+    got = position_at(bars, ["time", "record_id"], 37).collect()
     assert [r.record_id for r in got] == [37]
 
 
