@@ -1,7 +1,7 @@
 """Toxicity scores from the most similar labelled examples.
 
 Texts are vectors of word stems, weighted by TF-IDF, and compared by cosine.
-Only stems that tell the labels apart are kept, so most clean texts have none.
+Only stems that speak for toxicity are kept, so most clean texts have none.
 The examples lie in an inverted index with the largest weight of each stem in
 each block of examples. A block whose bound does not beat the neighbours found
 so far cannot hold a better one and is skipped, so the neighbours are exact.
@@ -56,12 +56,12 @@ class ExampleIndex:
         stem = np.concatenate([np.empty(0, np.int64), *(vectors[i][0] for i in order)])
         weight = np.concatenate([np.empty(0), *(vectors[i][1] for i in order)])
         owner = np.repeat(np.arange(len(order)), [len(vectors[i][0]) for i in order])
-        by_stem = np.lexsort((owner, stem))
-        self.owner, self.weight, stem = owner[by_stem], weight[by_stem], stem[by_stem]
+        listed = np.lexsort((owner, stem, owner // BLOCK))
+        self.stem, self.owner, self.weight = stem[listed], owner[listed], weight[listed]
         blocks = -(-len(order) // BLOCK)
         self.peaks = np.zeros((len(stems), blocks))
-        np.maximum.at(self.peaks, (stem, self.owner // BLOCK), self.weight)
-        self.starts = np.searchsorted(stem * (blocks + 1) + self.owner // BLOCK, np.arange(len(stems) * (blocks + 1) + 1))
+        np.maximum.at(self.peaks, (stem, owner // BLOCK), weight)
+        self.starts = np.searchsorted(self.owner // BLOCK, np.arange(blocks + 1))
         self.rates = np.full(RANGES, np.nan)
         self._calibrate()
         self.nearest = lru_cache(100_000)(self._nearest)
@@ -85,14 +85,13 @@ class ExampleIndex:
         """Positions and cosines of the nearest examples that share a stem; ties go to the first in the index."""
         bounds = np.array(weights) @ self.peaks[list(stems)]
         best, scores = np.empty(0, np.int64), np.empty(0)
+        asked = np.zeros(len(self.stems))
+        asked[list(stems)] = weights
         for block in np.argsort(-bounds, kind="stable"):
             if bounds[block] <= 0 or len(best) == wanted and bounds[block] < scores[-1] - 1e-12:
                 break
-            found = np.zeros(BLOCK)
-            for stem, weight in zip(stems, weights):
-                at = stem * (self.peaks.shape[1] + 1) + block
-                part = slice(self.starts[at], self.starts[at + 1])
-                found[self.owner[part] - block * BLOCK] += weight * self.weight[part]
+            part = slice(self.starts[block], self.starts[block + 1])
+            found = np.bincount(self.owner[part] - block * BLOCK, asked[self.stem[part]] * self.weight[part])
             some = np.flatnonzero(found)
             best, scores = np.append(best, some + block * BLOCK), np.append(scores, found[some])
             order = np.lexsort((best, -scores.round(12)))[:wanted]
@@ -115,12 +114,10 @@ class ExampleIndex:
         self.rates = np.maximum.accumulate((toxic + middle) / (n + 1))
 
     def _vectors(self) -> Iterator[tuple[tuple[int, ...], tuple[float, ...]]]:
-        blocks = self.peaks.shape[1]
-        stem = np.repeat(np.arange(len(self.stems)), np.diff(self.starts[:: blocks + 1]))
         order = np.argsort(self.owner, kind="stable")
         cuts = np.flatnonzero(np.diff(self.owner[order])) + 1
         for part in np.split(order, cuts) if len(order) else ():
-            yield tuple(stem[part].tolist()), tuple(self.weight[part].tolist())
+            yield tuple(self.stem[part].tolist()), tuple(self.weight[part].tolist())
 
     def score(self, found: np.ndarray, counts: np.ndarray) -> tuple[float, list[dict]]:
         stems, weights = self.vector(found, counts)
@@ -135,8 +132,8 @@ class ExampleIndex:
 def learn_examples(docs: DataFrame, labels: DataFrame, examples: int = 10_000, stems: int = 2_000) -> ExampleIndex:
     """An index of at most about ``examples`` labelled texts, chosen by a hash of doc_id, over at most ``stems`` stems.
 
-    Stems are ranked by the likelihood ratio of their presence in toxic and
-    clean examples. Their document frequencies are counted over all of ``docs``.
+    Stems are those more frequent in toxic examples, ranked by the likelihood
+    ratio of their presence in toxic and clean ones. Their document frequencies are counted over all of ``docs``.
     Labels that are null or held out are not used; a document labelled several
     times is toxic if one label says so.
     """
@@ -155,7 +152,7 @@ def learn_examples(docs: DataFrame, labels: DataFrame, examples: int = 10_000, s
     rows = texts.mapInArrow(spread, "doc_id long, toxic int, stem long, n long")
     sizes = {toxic: n for toxic, n in chosen.groupBy("toxic").count().collect()}
     bad, good = sizes.get(1, 0), sizes.get(0, 0)
-    by_stem = rows.groupBy("stem").agg(F.sum("toxic").alias("a"), F.sum(1 - F.col("toxic")).alias("b")).filter("a + b > 2")
+    by_stem = rows.groupBy("stem").agg(F.sum("toxic").alias("a"), F.sum(1 - F.col("toxic")).alias("b")).filter(f"a + b > 2 and a * {good}L > b * {bad}L")
     cells = [("a", "a + b", bad), ("b", "a + b", good), (f"({bad} - a)", f"({bad + good} - a - b)", bad), (f"({good} - b)", f"({bad + good} - a - b)", good)]
     ratio = " + ".join(f"if({n} > 0, {n} * ln({n} * {bad + good}D / (({row}) * {column})), 0)" for n, row, column in cells)
     telling = by_stem.withColumn("ratio", 2 * F.expr(ratio)).filter(F.col("ratio") > LEAST_RATIO)
