@@ -3,7 +3,9 @@
 A message value is UTF-8 JSON with the bar under ``payload``; times are epoch
 milliseconds. Decoding uses ``from_json`` against an explicit schema, which
 turns malformed text, a NULL value or a NULL payload into NULL fields and a
-mistyped field into NULL, without failing the batch.
+mistyped field into NULL, without failing the batch. The text is parsed as the
+only element of a JSON array: that way anything after the closing brace makes
+the message malformed instead of being ignored.
 """
 
 from __future__ import annotations
@@ -24,9 +26,22 @@ def message_text(value: Column | str = "value") -> Column:
     return c.cast("string")
 
 
+def decoded_objects(value: Column | str = "value", schema: T.StructType = MESSAGE_SCHEMA) -> Column:
+    """Parse message bytes against ``schema``: an array of one struct, empty unless they are one UTF-8 JSON object."""
+    c = F.col(value) if isinstance(value, str) else value
+    text = F.when(F.is_valid_utf8(message_text(c)), message_text(c))
+    parsed = F.from_json(F.concat(F.lit("["), text, F.lit("]")), T.ArrayType(schema), JSON_OPTIONS)
+    return F.flatten(F.filter(F.array(parsed), lambda objects: F.size(objects) == 1))
+
+
 def decode_message(value: Column | str = "value", schema: T.StructType = MESSAGE_SCHEMA) -> Column:
-    """Parse message bytes against ``schema``; the result is one struct."""
-    return F.from_json(message_text(value), schema, JSON_OPTIONS)
+    """Parse message bytes against ``schema``; the result is one struct, or NULL."""
+    return F.get(decoded_objects(value, schema), F.lit(0))
+
+
+def text_only(value: Column) -> Column:
+    """A JSON value as text where it was sent as text; NULL for any other type."""
+    return F.when(F.schema_of_variant(value) == "STRING", F.try_variant_get(value, "$", "string"))
 
 
 def payload_fields(decoded: Column, path: str = "payload", fields: list[str] | None = None) -> list[Column]:
@@ -34,7 +49,7 @@ def payload_fields(decoded: Column, path: str = "payload", fields: list[str] | N
     node = decoded
     for part in path.split("."):
         node = node.getField(part)
-    return [node.getField(name).alias(name) for name in (fields or PAYLOAD_FIELDS)]
+    return [(text_only(node.getField(name)) if name == "symbol" else node.getField(name)).alias(name) for name in (fields or PAYLOAD_FIELDS)]
 
 
 def normalized_fields(decoded: Column, path: str = "payload") -> list[Column]:
@@ -50,7 +65,7 @@ def normalized_fields(decoded: Column, path: str = "payload") -> list[Column]:
     out += [round_price(node.getField(p)).alias(p) for p in PRICE_COLUMNS]
     out += [
         whole_volume(node.getField("volume")).alias("volume"),
-        node.getField("symbol").alias("symbol"),
+        text_only(node.getField("symbol")).alias("symbol"),
         from_epoch_ms(node.getField("event_time")).alias("event_time"),
     ]
     return out

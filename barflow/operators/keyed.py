@@ -142,20 +142,3 @@ def with_lineage(df: DataFrame, commit_id: str, key: str = "record_id", partitio
         F.lit(None).cast("string").alias("_file_name"),
         *[c for c in df.columns if not c.startswith("_")],
     )
-
-
-def versions_beaten(
-    candidates: DataFrame, winners: DataFrame, keys: Sequence[str] = DEFAULT_KEYS, order_by: str = "event_time"
-) -> DataFrame:
-    """Candidate versions whose key's winner has a strictly greater ``order_by``.
-
-    A NULL ``order_by`` counts as the lowest value.
-    """
-    w = winners.select(*[F.col(k).alias(f"w_{k}") for k in keys], F.col(order_by).alias(f"winner_{order_by}"))
-    cond = None
-    for k in keys:
-        c = F.col(k).eqNullSafe(F.col(f"w_{k}"))
-        cond = c if cond is None else cond & c
-    mine, best = F.col(order_by), F.col(f"winner_{order_by}")
-    stale = best.isNotNull() & (mine.isNull() | (best > mine))
-    return candidates.join(w, cond, "inner").where(stale).select(*candidates.columns, f"winner_{order_by}")

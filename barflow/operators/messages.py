@@ -7,16 +7,25 @@ parsed once per operator with ``from_json`` against an explicit schema.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from barflow.functions.messages import JSON_OPTIONS, decode_message, message_text, normalized_fields, payload_fields
+from barflow.functions.messages import decoded_objects, message_text, normalized_fields, payload_fields
 from barflow.schemas import MESSAGE_SCHEMA, PAYLOAD_FIELDS
 
 POSITION = ["partition", "offset"]
 
 
+def decoded(messages: DataFrame, schema: T.StructType = MESSAGE_SCHEMA) -> DataFrame:
+    """The messages with their decoded value as ``_m``.
+
+    The value comes out of a generator, which filters on its fields cannot
+    pass: each message is parsed once, however the fields are used.
+    """
+    return messages.select("*", F.explode_outer(decoded_objects("value", schema)).alias("_m"))
+
+
 def normalize(messages: DataFrame, schema: T.StructType = MESSAGE_SCHEMA, path: str = "payload") -> DataFrame:
     """Typed bar rows, one per message, with partition and offset carried.
 
@@ -25,51 +34,52 @@ def normalize(messages: DataFrame, schema: T.StructType = MESSAGE_SCHEMA, path:
     fields become NULL; a tombstone, malformed JSON or a NULL payload gives a
     row of NULLs.
     """
-    decoded = decode_message("value", schema)
     keep = [c for c in POSITION if c in messages.columns]
-    return messages.select(*keep, decoded.alias("_m")).select(*keep, *normalized_fields(F.col("_m"), path))
+    return decoded(messages, schema).select(*keep, *normalized_fields(F.col("_m"), path))
 
 
 def decode_payload(messages: DataFrame, path: str = "payload") -> DataFrame:
     """The payload's fields as sent, for inspection: no rounding or conversion.
 
-    Times and ids stay epoch-millisecond integers and volume stays text.
+    Times and ids stay epoch-millisecond integers and volume stays text. The
+    digits of a volume sent as a number are taken from the message text, as the
+    parser writes numbers anew (12345678.0 as 1.2345678E7).
     """
     keep = [c for c in POSITION if c in messages.columns]
-    decoded = decode_message("value", MESSAGE_SCHEMA)
-    return messages.select(*keep, decoded.alias("_m")).select(*keep, *payload_fields(F.col("_m"), path))
+    digits = F.regexp_extract(message_text("value"), rf'(?s)"{path.split(".")[-1]}"\s*:\s*\{{.*?"volume"\s*:\s*(-?[0-9][0-9.eE+-]*)', 1)
+    volume = F.when(F.col("volume").isNotNull(), F.coalesce(F.nullif("_digits", F.lit("")), "volume"))
+    fields = decoded(messages).select(*keep, digits.alias("_digits"), *payload_fields(F.col("_m"), path))
+    return fields.withColumn("volume", volume).drop("_digits")
 
 
 # Reasons a message cannot be applied, in the order they are tested.
 QUARANTINE_REASONS = ["tombstone", "malformed", "no_payload", "no_record_id"]
 
-_PROBE_SCHEMA = T.StructType([
-    T.StructField("payload", T.StringType()),
-    T.StructField("_corrupt", T.StringType()),
-])
-
 
-def quarantine_reason(messages: DataFrame) -> DataFrame:
-    """Each message with the first reason it cannot be applied, or NULL.
+def _reason() -> Column:
+    """The first reason a decoded message cannot be applied, or NULL.
 
-    ``malformed`` covers text that is not a UTF-8 JSON object. The payload is
-    read as raw JSON text first, so its absence, a JSON null and a non-object
-    are told apart from a record id that is missing or not an integer.
+    ``malformed`` covers bytes that are not one UTF-8 JSON object. A payload
+    that is absent or a JSON null is ``no_payload``; any other payload without
+    an integer record id is ``no_record_id``.
     """
-    text = message_text("value")
-    probe = F.from_json(text, _PROBE_SCHEMA, {**JSON_OPTIONS, "columnNameOfCorruptRecord": "_corrupt"})
-    payload_text = F.col("_p.payload")
-    record_id = F.from_json(payload_text, "record_id long").getField("record_id")
-    is_object = F.trim(text).startswith("{") & F.col("_p._corrupt").isNull() & F.col("_p").isNotNull()
-    payload_is_object = F.trim(payload_text).startswith("{")
-    reason = (
+    return (
         F.when(F.col("value").isNull(), F.lit("tombstone"))
-        .when(~is_object, F.lit("malformed"))
-        .when(payload_text.isNull() | ~payload_is_object, F.lit("no_payload"))
-        .when(record_id.isNull(), F.lit("no_record_id"))
+        .when(F.col("_m").isNull(), F.lit("malformed"))
+        .when(F.col("_m.payload.record_id").isNotNull(), F.lit(None))
+        .when(F.get_json_object(message_text("value"), "$.payload").isNull(), F.lit("no_payload"))
+        .otherwise(F.lit("no_record_id"))
     )
-    cols = [c for c in messages.columns]
-    return messages.select(*cols, probe.alias("_p")).select(*cols, reason.alias("reason"))
+
+
+def quarantine_reason(messages: DataFrame) -> DataFrame:
+    """Each message with the first reason it cannot be applied, or NULL."""
+    return decoded(messages).select(*messages.columns, _reason().alias("reason"))
+
+
+def judged_bars(messages: DataFrame) -> DataFrame:
+    """Each message's value, position, quarantine reason and bar columns, all from one parse."""
+    return decoded(messages).select("value", *POSITION, _reason().alias("reason"), *normalized_fields(F.col("_m")))
 
 
 def quarantine(messages: DataFrame) -> DataFrame:

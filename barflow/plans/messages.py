@@ -215,12 +215,11 @@ j AS (SELECT "partition", "offset", value, coalesce(is_obj, false) AS is_obj, CA
 SELECT "partition", "offset",
   CASE WHEN value IS NULL THEN 'tombstone'
        WHEN NOT is_obj THEN 'malformed'
-       WHEN coalesce(json_type(v, '$.payload'), 'NULL') <> 'OBJECT' THEN 'no_payload'
+       WHEN coalesce(json_type(v, '$.payload'), 'NULL') = 'NULL' THEN 'no_payload'
        WHEN coalesce(json_type(v, '$.payload.record_id'), 'NULL') NOT IN ('BIGINT', 'UBIGINT') THEN 'no_record_id'
   END AS reason, value
 FROM j
 WHERE value IS NULL OR NOT is_obj
-   OR coalesce(json_type(v, '$.payload'), 'NULL') <> 'OBJECT'
    OR coalesce(json_type(v, '$.payload.record_id'), 'NULL') NOT IN ('BIGINT', 'UBIGINT')
 """
 

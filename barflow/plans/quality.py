@@ -19,7 +19,7 @@ from pyspark.sql import types as T
 from barflow.operators import quality as Q
 from barflow.schemas import SERVING_COLUMNS, VALIDATION_RUN_SCHEMA
 from barflow.session import new_work_dir, use_utc
-from barflow.sources.tables import read
+from barflow.sources.tables import path_missing, read
 
 # When the checkpoint run starts.
 RUN_TIME = dt.datetime(2024, 4, 29, 6, 0, 0, tzinfo=dt.timezone.utc)
@@ -62,8 +62,9 @@ def _replace_run(spark: SparkSession, rows: DataFrame, path: str, name: str, day
         stored = spark.read.schema(schema).parquet(path)
         kept = stored.where((F.col("run_day") == day) & (F.col("run_name") != name)).select(*rows.columns)
         rows = kept.unionByName(rows)
-    except AnalysisException:
-        pass
+    except AnalysisException as error:
+        if not path_missing(error):
+            raise
     (
         rows.withColumn("run_day", F.lit(day))
         .write.mode("overwrite")

@@ -72,7 +72,8 @@ TRANSPORT_SCHEMA = T.StructType([
 ])
 
 # The row under "payload" as sent: epoch-millisecond times, volume as a
-# number or as numeric text (so read as text), symbol as text.
+# number or as numeric text (so read as text), symbol with its JSON type, as
+# only text counts.
 PAYLOAD_SCHEMA = T.StructType([
     T.StructField("record_id", T.LongType()),
     T.StructField("time", T.LongType()),
@@ -81,7 +82,7 @@ PAYLOAD_SCHEMA = T.StructType([
     T.StructField("low", T.DoubleType()),
     T.StructField("close", T.DoubleType()),
     T.StructField("volume", T.StringType()),
-    T.StructField("symbol", T.StringType()),
+    T.StructField("symbol", T.VariantType()),
     T.StructField("event_time", T.LongType()),
 ])
 

@@ -66,3 +66,12 @@ def new_work_dir(spark: SparkSession, purpose: str) -> str:
 def unique_name(prefix: str) -> str:
     """A catalog-safe table name that no earlier run has used."""
     return f"{prefix}_{uuid.uuid4().hex[:12]}"
+
+
+def running_stream(spark: SparkSession) -> str:
+    """The id of the stream whose micro-batch is being handled.
+
+    Spark keeps it in the checkpoint: it outlives restarts, and a new
+    checkpoint, which counts its batches from 0 again, has another one.
+    """
+    return spark.sparkContext.getLocalProperty("sql.streaming.queryId")

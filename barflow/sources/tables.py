@@ -7,6 +7,7 @@ pruning and filter pushdown reach the scan.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -34,3 +35,8 @@ def earliest_snapshot(snapshots: DataFrame, at: str = "snapshot_at") -> DataFram
     """The rows of the first read."""
     oldest = snapshots.agg(F.min(at).alias("_at"))
     return snapshots.join(F.broadcast(oldest), F.col(at) == F.col("_at"), "left_semi")
+
+
+def path_missing(error: AnalysisException) -> bool:
+    """Whether a read failed because nothing has been stored at its path."""
+    return error.getCondition() == "PATH_NOT_FOUND"

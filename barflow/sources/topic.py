@@ -13,6 +13,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from barflow.schemas import TRANSPORT_SCHEMA
+from barflow.sources.tables import path_missing
 
 TRANSPORT_COLUMNS = TRANSPORT_SCHEMA.fieldNames()
 
@@ -58,14 +59,17 @@ def _start_offsets(spark: SparkSession, folder: str, checkpoint: str) -> DataFra
     marker = f"{checkpoint.rstrip('/')}/_start_offsets"
     try:
         return spark.read.parquet(marker)
-    except AnalysisException:
-        pass
+    except AnalysisException as error:
+        if not path_missing(error):
+            raise
     from pyspark.sql import functions as F
 
     try:
         landed = spark.read.schema(TRANSPORT_SCHEMA).parquet(folder)
         start = landed.groupBy("topic", "partition").agg(F.max("offset").alias("_start"))
-    except AnalysisException:
+    except AnalysisException as error:
+        if not path_missing(error):
+            raise
         start = spark.createDataFrame([], "topic string, partition int, _start bigint")
     start.write.mode("errorifexists").parquet(marker)
     return spark.read.parquet(marker)

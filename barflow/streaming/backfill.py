@@ -5,8 +5,9 @@ and records delivered files in the checkpoint, so a restart reads only
 files not yet ingested. Each micro-batch parses and checks its lines,
 quarantines rejected lines with their reasons, and appends accepted rows
 with ids after the greatest id stored so far and the batch's ingest time.
-Both outputs are partitioned by batch id and written with dynamic
-partition overwrite, so a retried batch replaces its own rows.
+Both outputs are partitioned by stream and batch id and written with dynamic
+partition overwrite: a retried batch replaces its own rows, and a backfill
+with a new checkpoint adds to what earlier ones stored.
 """
 
 from __future__ import annotations
@@ -14,61 +15,56 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from barflow.operators.history import constraint_reasons, staging_rows, typed_rows
 from barflow.schemas import STAGING_COLUMNS
+from barflow.session import running_stream
+from barflow.sources.tables import path_missing
 
 
-def _write_batch_partition(df: DataFrame, path: str, batch_id: int) -> None:
+def _write_batch_partition(df: DataFrame, path: str, stream_id: str, batch_id: int) -> None:
     (
-        df.withColumn("batch_id", F.lit(batch_id))
+        df.withColumns({"stream_id": F.lit(stream_id), "batch_id": F.lit(batch_id)})
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("batch_id")
+        .partitionBy("stream_id", "batch_id")
         .parquet(path)
     )
 
 
-def _id_log(staging_path: str) -> str:
-    return f"{staging_path.rstrip('/')}/_max_ids"
-
-
-def stored_max_id(spark: SparkSession, staging_path: str, before_batch: int) -> int:
-    """The greatest id appended by earlier batches (0 when there are none).
-
-    Each batch records its greatest id in a one-line log entry, so this reads
-    a few tiny files rather than the staged rows.
-    """
+def greatest_id(spark: SparkSession, staging_path: str, batches: Column) -> int:
+    """The greatest id stored by ``batches``, a condition on stream_id and batch_id; 0 when there is none."""
     try:
-        entries = spark.read.text(_id_log(staging_path)).collect()
-    except AnalysisException:
+        stored = spark.read.schema("record_id long, stream_id string, batch_id long").parquet(staging_path)
+    except AnalysisException as error:
+        if not path_missing(error):
+            raise
         return 0
-    return max((int(r.value) for r in entries if r.batch < before_batch), default=0)
-
-
-def _record_max_id(spark: SparkSession, staging_path: str, batch_id: int, after: int) -> None:
-    written = spark.read.parquet(staging_path).where(F.col("batch_id") == batch_id)
-    top = written.agg(F.max("record_id")).first()[0]
-    entry = f"{_id_log(staging_path)}/batch={batch_id}"
-    spark.createDataFrame([(str(top or after),)], "value string").coalesce(1).write.mode("overwrite").text(entry)
+    return stored.where(batches).agg(F.max("record_id")).first()[0] or 0
 
 
 def ingest_lines(
-    spark: SparkSession, lines: DataFrame, batch_id: int, staging_path: str, quarantine_path: str,
-    ingest_time: dt.datetime | None = None,
-) -> None:
-    """Parse, check, quarantine and append one batch of history lines."""
+    spark: SparkSession, lines: DataFrame, stream_id: str, batch_id: int, staging_path: str, quarantine_path: str,
+    after: int | None = None, ingest_time: dt.datetime | None = None,
+) -> int:
+    """Parse, check, quarantine and append one batch of history lines; returns the greatest id given so far.
+
+    Ids continue after ``after``, the greatest id so far, where the caller
+    knows it; else the ids stored by all other batches are asked.
+    """
+    this_batch = (F.col("stream_id") == stream_id) & (F.col("batch_id") == batch_id)
     judged = typed_rows(lines).withColumn("reasons", constraint_reasons()).persist()
     try:
-        _write_batch_partition(judged.where(F.size("reasons") > 0), quarantine_path, batch_id)
+        _write_batch_partition(judged.where(F.size("reasons") > 0), quarantine_path, stream_id, batch_id)
         when = (ingest_time or dt.datetime.now(dt.timezone.utc)).replace(microsecond=0)
-        after = stored_max_id(spark, staging_path, batch_id)
+        if after is None:
+            after = greatest_id(spark, staging_path, ~this_batch)
         accepted = judged.where(F.size("reasons") == 0).drop("reasons")
-        _write_batch_partition(staging_rows(accepted, when, after), staging_path, batch_id)
-        _record_max_id(spark, staging_path, batch_id, after)
+        _write_batch_partition(staging_rows(accepted, when, after), staging_path, stream_id, batch_id)
+        return max(after, greatest_id(spark, staging_path, this_batch))
     finally:
         judged.unpersist()
 
@@ -83,9 +79,11 @@ def start_backfill(
 ) -> StreamingQuery:
     """Start the backfill over a stream of history lines (see :func:`barflow.sources.history.stream_lines`)."""
     spark = lines.sparkSession
+    greatest = None
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        ingest_lines(spark, batch, batch_id, staging_path, quarantine_path)
+        nonlocal greatest
+        greatest = ingest_lines(spark, batch, running_stream(spark), batch_id, staging_path, quarantine_path, greatest)
 
     writer = lines.writeStream.queryName(query_name).option("checkpointLocation", checkpoint).foreachBatch(write_batch)
     return writer.trigger(**(trigger or {"availableNow": True})).start()

@@ -4,8 +4,8 @@ Each micro-batch is handled by one ``foreachBatch`` call that
 
 1. judges every message and appends those that cannot be applied
    (tombstones, malformed JSON, no payload, no integer record id) to a
-   quarantine, partitioned by batch id so that a retried batch replaces its
-   own rows instead of adding copies;
+   quarantine, partitioned by stream and batch id so that a retried batch
+   replaces its own rows instead of adding copies;
 2. normalises the rest and upserts them into the symbol-partitioned table
    (:func:`barflow.sources.serving.upsert_table`), rewriting only the
    partitions the batch touches, under a commit id recorded per batch id;
@@ -27,7 +27,9 @@ from pyspark.sql.streaming import StreamingQuery
 
 from barflow.operators.candles import candles
 from barflow.operators.filters import member_of
-from barflow.operators.messages import normalize, quarantine_reason
+from barflow.operators.messages import judged_bars
+from barflow.schemas import SERVING_DATA_COLUMNS
+from barflow.session import running_stream
 from barflow.sources.commits import commit_for_batch
 from barflow.sources.serving import TableSpec, read_table, sync_catalog, upsert_table
 
@@ -38,26 +40,26 @@ CANDLE_REFRESH = "30 seconds"
 def apply_batch(
     spark: SparkSession,
     batch: DataFrame,
+    stream_id: str,
     batch_id: int,
+    commit_id: str,
     table_path: str,
     quarantine_path: str,
     spec: TableSpec = TableSpec(),
     catalog_name: str | None = None,
 ) -> list[str | None]:
     """Quarantine, normalise and upsert one batch of transport rows; returns the symbols it touched."""
-    judged = quarantine_reason(batch.select("value", "partition", "offset")).persist()
+    judged = judged_bars(batch).persist()
     try:
         (
             judged.where(F.col("reason").isNotNull())
-            .select("partition", "offset", "reason", "value", F.lit(batch_id).alias("batch_id"))
+            .select("partition", "offset", "reason", "value", F.lit(stream_id).alias("stream_id"), F.lit(batch_id).alias("batch_id"))
             .write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("batch_id")
+            .partitionBy("stream_id", "batch_id")
             .parquet(quarantine_path)
         )
-        usable = normalize(judged.where(F.col("reason").isNull()).select("value", "partition", "offset"))
-        usable = usable.where(F.col("record_id").isNotNull())
-        commit_id = commit_for_batch(spark, f"{table_path}/_commits", batch_id, table_path)
+        usable = judged.where(F.col("reason").isNull()).select(*SERVING_DATA_COLUMNS, "partition", "offset")
         touched = upsert_table(spark, usable, table_path, commit_id, spec)
         if catalog_name:
             sync_catalog(spark, catalog_name, table_path, spec, written=touched)
@@ -83,9 +85,13 @@ def start_upsert(
     a batch is applied and before its offsets are committed.
     """
     spark = stream.sparkSession
+    commit_id = None
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        touched = apply_batch(spark, batch, batch_id, table_path, quarantine_path, spec, catalog_name)
+        nonlocal commit_id
+        stream_id = running_stream(spark)
+        commit_id = commit_for_batch(spark, f"{table_path}/_commits", stream_id, batch_id, table_path, latest=commit_id)
+        touched = apply_batch(spark, batch, stream_id, batch_id, commit_id, table_path, quarantine_path, spec, catalog_name)
         if after_batch is not None:
             after_batch(batch_id, touched)
 
@@ -154,11 +160,11 @@ def read_candles(spark: SparkSession, candle_path: str) -> DataFrame:
 
 
 def quarantine_summary(spark: SparkSession, quarantine_path: str) -> DataFrame:
-    """Messages the upsert stream diverted, counted per micro-batch and reason."""
+    """Messages that upsert streams diverted, counted per stream, micro-batch and reason."""
     stored = spark.read.schema(
-        "partition int, offset bigint, reason string, value binary, batch_id bigint"
+        "partition int, offset bigint, reason string, value binary, stream_id string, batch_id bigint"
     ).parquet(quarantine_path)
-    return stored.groupBy("batch_id", "reason").agg(F.count(F.lit(1)).alias("n_messages"))
+    return stored.groupBy("stream_id", "batch_id", "reason").agg(F.count(F.lit(1)).alias("n_messages"))
 
 
 def commit_report(spark: SparkSession, table_path: str, spec: TableSpec = TableSpec()) -> DataFrame:

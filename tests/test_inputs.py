@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 
 from barflow.functions.messages import decode_message
 from barflow.functions.prices import from_epoch_ms
+from barflow.operators.messages import decode_payload, judged_bars, normalize
 from barflow.schemas import SERVING_DATA_SCHEMA, SERVING_SCHEMA
 from barflow.sources.serving import read_table, upsert_table, write_table
 from barflow.sources.topic import TRANSPORT_COLUMNS, transport_rows
@@ -41,3 +42,35 @@ def test_single_quotes_and_bare_nan_are_not_json(spark):
     ids = spark.createDataFrame([(t,) for t in texts], "t string").select(decode_message(F.col("t").cast("binary"))["payload"]["record_id"].alias("id"), F.monotonically_increasing_id().alias("n"))
     found = [r.id for r in ids.orderBy("n").collect()]
     assert found[0] is None and found[2] == 4
+
+
+# Message bytes made up for the test: what each decodes to, and why it is set aside.
+ODD_MESSAGES = [
+    (b'{"payload": {"record_id": 1, "symbol": "A", "volume": 12345678.0}}', (1, "A", "12345678.0"), None),
+    (b'{"payload": {"record_id": 1}} tail', (None, None, None), "malformed"),
+    (b'{"payload": {"record_id": 1}}, {"payload": {"record_id": 2}}', (None, None, None), "malformed"),
+    (b'{"payload": {"record_id": 1, "symbol": "\xff"}}', (None, None, None), "malformed"),
+    (b'\n{"payload": {"record_id": 2, "symbol": 123, "volume": "1.5E3"}}', (2, None, "1.5E3"), None),
+    (b'{"payload": 5}', (None, None, None), "no_record_id"),
+    (b'{"payload": "{\\"record_id\\": 3}"}', (None, None, None), "no_record_id"),
+    (b'{"payload": null}', (None, None, None), "no_payload"),
+    (b'{}', (None, None, None), "no_payload"),
+    (b'[{"payload": {"record_id": 1}}]', (None, None, None), "malformed"),
+    (b'', (None, None, None), "malformed"),
+    (None, (None, None, None), "tombstone"),
+]
+
+
+def test_odd_messages_decode_strictly(spark):
+    messages = spark.createDataFrame([(value, 0, n) for n, (value, _, _) in enumerate(ODD_MESSAGES)], "value binary, partition int, offset long")
+    fields = [(r.record_id, r.symbol, r.volume) for r in decode_payload(messages).orderBy("offset").collect()]
+    assert fields == [fields for _, fields, _ in ODD_MESSAGES]
+    judged = judged_bars(messages).orderBy("offset").collect()
+    assert [r.reason for r in judged] == [reason for _, _, reason in ODD_MESSAGES]
+    assert all((r.record_id is None) == (r.reason is not None) for r in judged)
+
+
+def test_filtered_messages_are_parsed_once(spark):
+    messages = spark.createDataFrame([(b"{}", 0, 0)], "value binary, partition int, offset long")
+    plan = normalize(messages).where("record_id > 0 AND symbol = 'A'")._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("from_json") == 1
