@@ -2,12 +2,13 @@
 
 The table lives in one folder per symbol (``symbol=<value>``, NULL in the
 default folder) and is keyed by (symbol, record_id). Inside each symbol
-folder, rows are spread over a fixed number of key buckets
-(``key_bucket=<n>``, a hash of record_id). A key never changes its symbol or
-its record id, so it never moves between folders, and an upsert reads and
-rewrites only the (symbol, bucket) folders its batch touches -- a small
-share even of a symbol that holds a third of the table. Every other folder
-keeps its files.
+folder, rows are kept by ranges of record_id of a fixed width
+(``id_range=<n>``). A key never changes its symbol or its record id, so it
+never moves between folders, and an upsert reads and rewrites only the
+(symbol, range) folders its batch touches -- a small share even of a symbol
+that holds a third of the table. Ids grow with time, so new bars touch only
+the newest ranges, and a growing table gains folders instead of larger ones.
+Every other folder keeps its files.
 
 There is no MERGE INTO on plain Parquet, so the table supports one writer at
 a time, and a crash mid-commit can leave a folder half replaced; where a
@@ -22,7 +23,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -30,19 +31,7 @@ from barflow.operators.filters import member_of
 from barflow.operators.keyed import DEFAULT_KEYS, latest_per_key, upsert, with_lineage
 from barflow.schemas import SERVING_COLUMNS, SERVING_DATA_COLUMNS, SERVING_SCHEMA
 
-KEY_BUCKET = "key_bucket"
-
-# Above this many touched (symbol, bucket) folders the read filter names
-# symbols only: a superset of folders, still correct, with a small predicate.
-MAX_FOLDER_FILTER = 2000
-
-# Bucket sizing when a table is created: about this many rows per bucket of
-# its largest symbol, between 1 and MAX_KEY_BUCKETS buckets per symbol, and
-# no more than MAX_FOLDERS folders over all symbols (every symbol gets the
-# same count, so that a key's folder never depends on anything but its id).
-ROWS_PER_BUCKET = 1_000_000
-MAX_KEY_BUCKETS = 1024
-MAX_FOLDERS = 100_000
+ID_RANGE = "id_range"
 
 
 @dataclass(frozen=True)
@@ -53,39 +42,21 @@ class TableSpec:
     partition_by: str = "symbol"
     order_by: str = "event_time"
     policy: str = "newest"
-    key_buckets: int = 16
-    bucket_key: str = "record_id"
+    ids_per_range: int = 10_000_000
+    range_key: str = "record_id"
 
     def folders(self) -> list[str]:
-        return [self.partition_by] + ([KEY_BUCKET] if self.key_buckets else [])
+        return [self.partition_by, ID_RANGE]
 
 
 def stored_schema(spec: TableSpec = TableSpec()) -> T.StructType:
-    """The stored columns: the serving columns plus the key bucket, if any."""
-    extra = [T.StructField(KEY_BUCKET, T.IntegerType())] if spec.key_buckets else []
-    return T.StructType(SERVING_SCHEMA.fields + extra)
-
-
-def sized_spec(rows: DataFrame, spec: TableSpec = TableSpec()) -> TableSpec:
-    """``spec`` with a bucket count suited to ``rows``: one aggregate over the partition column.
-
-    The largest symbol decides: about its row count / ROWS_PER_BUCKET
-    buckets, so a hot symbol is split finely while small tables keep one
-    bucket per symbol; the total number of folders stays bounded. Touched
-    folders are collected per batch, so this bound also bounds that list.
-    """
-    stats = rows.groupBy(spec.partition_by).count().agg(F.max("count"), F.count(F.lit(1))).first()
-    largest, symbols = stats[0] or 0, stats[1] or 1
-    buckets = min(MAX_KEY_BUCKETS, max(1, MAX_FOLDERS // symbols), max(1, -(-largest // ROWS_PER_BUCKET)))
-    return TableSpec(spec.keys, spec.partition_by, spec.order_by, spec.policy, buckets, spec.bucket_key)
+    """The stored columns: the serving columns plus the id range."""
+    return T.StructType([*SERVING_SCHEMA.fields, T.StructField(ID_RANGE, T.LongType())])
 
 
-def with_bucket(df: DataFrame, spec: TableSpec = TableSpec()) -> DataFrame:
-    """Add the key bucket of each row (a stable hash of its record id)."""
-    if not spec.key_buckets:
-        return df
-    bucket = F.pmod(F.xxhash64(F.col(spec.bucket_key)), F.lit(spec.key_buckets)).cast("int")
-    return df.withColumn(KEY_BUCKET, bucket)
+def with_range(df: DataFrame, spec: TableSpec = TableSpec()) -> DataFrame:
+    """Add the range that each row's record id falls in; rows without an id share range 0."""
+    return df.withColumn(ID_RANGE, F.coalesce(F.floor(F.col(spec.range_key) / spec.ids_per_range), F.lit(0)).cast("long"))
 
 
 def balanced(df: DataFrame, partition_by: Sequence[str]) -> DataFrame:
@@ -99,8 +70,8 @@ def balanced(df: DataFrame, partition_by: Sequence[str]) -> DataFrame:
 
 
 def write_table(df: DataFrame, path: str, spec: TableSpec = TableSpec(), mode: str = "errorifexists") -> None:
-    """Write serving rows in their folders (symbol, then key bucket)."""
-    rows = with_bucket(df, spec)
+    """Write serving rows in their folders (symbol, then id range)."""
+    rows = with_range(df, spec)
     balanced(rows, spec.folders()).write.mode(mode).partitionBy(*spec.folders()).parquet(path)
 
 
@@ -154,7 +125,7 @@ def sync_catalog(
 
 
 def touched_folders(batch: DataFrame, spec: TableSpec = TableSpec()) -> list[tuple]:
-    """The distinct folders (symbol, and key bucket if any) a batch writes to.
+    """The distinct folders (symbol, id range) a batch writes to.
 
     The list is bounded by the number of folders of the table, not by the
     number of rows, so it is safe to bring to the driver.
@@ -162,20 +133,16 @@ def touched_folders(batch: DataFrame, spec: TableSpec = TableSpec()) -> list[tup
     return [tuple(r) for r in batch.select(*spec.folders()).distinct().collect()]
 
 
-def folder_filter(touched: Sequence[tuple], spec: TableSpec = TableSpec()) -> Column:
-    """A partition filter that selects the touched folders (or their symbols, if there are many)."""
-    symbols = sorted({t[0] for t in touched}, key=lambda v: (v is None, v or ""))
-    if not spec.key_buckets or len(touched) > MAX_FOLDER_FILTER:
-        return member_of(spec.partition_by, symbols)
-    by_symbol: dict = {}
-    for symbol, bucket in touched:
-        by_symbol.setdefault(symbol, []).append(bucket)
-    cond = None
-    for symbol, buckets in by_symbol.items():
-        part = F.col(spec.partition_by).isNull() if symbol is None else (F.col(spec.partition_by) == F.lit(symbol))
-        one = part & F.col(KEY_BUCKET).isin(sorted(buckets))
-        cond = one if cond is None else cond | one
-    return cond
+def in_folders(rows: DataFrame, touched: Sequence[tuple], spec: TableSpec = TableSpec()) -> DataFrame:
+    """The stored rows in the ``touched`` folders.
+
+    Two short lists, of symbols and of ranges, prune the scan; a semi-join on
+    the pairs then leaves out folders that share only one of the two.
+    """
+    ranges = sorted({id_range for _, id_range in touched})
+    near = rows.where(member_of(spec.partition_by, list({symbol for symbol, _ in touched})) & F.col(ID_RANGE).isin(ranges))
+    pairs = rows.sparkSession.createDataFrame(list(touched), "touched_symbol string, touched_range long")
+    return near.join(pairs, near[spec.partition_by].eqNullSafe(pairs["touched_symbol"]) & (near[ID_RANGE] == pairs["touched_range"]), "left_semi")
 
 
 def upsert_table(
@@ -194,20 +161,20 @@ def upsert_table(
     row by ``spec.policy``; a tie goes to the batch. An empty symbol shares the
     NULL symbol's folder and is stored as NULL. Only the folders the
     batch touches are read and rewritten. Returns those folders as tuples
-    (symbol, key bucket).
+    (symbol, id range).
     """
     order = [c for c in version_order if c in batch.columns]
     batch = batch.withColumn(spec.partition_by, F.nullif(F.col(spec.partition_by), F.lit("")))
     newest = latest_per_key(batch.select(*SERVING_DATA_COLUMNS, *[c for c in order if c not in SERVING_DATA_COLUMNS]),
                             spec.keys, order)
-    newest = with_bucket(newest.select(*SERVING_DATA_COLUMNS), spec).persist()
+    newest = with_range(newest.select(*SERVING_DATA_COLUMNS), spec).persist()
     try:
         touched = touched_folders(newest, spec)
         if not touched:
             return []
-        stored = read_stored(spark, path, spec).where(folder_filter(touched, spec))
+        stored = in_folders(read_stored(spark, path, spec), touched, spec)
         incoming = with_lineage(newest, commit_id, key="record_id", partition_by=spec.partition_by)
-        columns = SERVING_COLUMNS + ([KEY_BUCKET] if spec.key_buckets else [])
+        columns = [*SERVING_COLUMNS, ID_RANGE]
         merged = upsert(stored, incoming, spec.keys, spec.order_by, spec.policy, columns=columns)
         (
             balanced(merged.select(*columns), spec.folders())

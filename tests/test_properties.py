@@ -18,13 +18,13 @@ from barflow.operators.keyed import capture_changes, upsert
 from barflow.operators.sequence import sequence
 from barflow.plans.table import message_batch
 from barflow.schemas import SERVING_COLUMNS, SERVING_DATA_COLUMNS, STAGING_COLUMNS
-from barflow.sources.serving import read_stored, upsert_table, write_table
+from barflow.sources.serving import TableSpec, read_stored, upsert_table, write_table
 from barflow.sources.tables import read
 
 
-def _stored_table(spark, data_root, tmp_path):
+def _stored_table(spark, data_root, tmp_path, spec=TableSpec()):
     path = str(tmp_path / f"serving-{uuid.uuid4().hex[:8]}")
-    write_table(read(spark, f"{data_root}/sf0.01", "serving_bars").select(*SERVING_COLUMNS), path)
+    write_table(read(spark, f"{data_root}/sf0.01", "serving_bars").select(*SERVING_COLUMNS), path, spec)
     return path
 
 
@@ -59,16 +59,17 @@ def test_batch_boundaries_do_not_matter(spark, data_root, tmp_path):
 
 
 def test_untouched_partitions_keep_their_files(spark, data_root, tmp_path):
-    path = _stored_table(spark, data_root, tmp_path)
+    spec = TableSpec(ids_per_range=100)
+    path = _stored_table(spark, data_root, tmp_path, spec)
     def files():
         return {r[0] for r in spark.read.parquet(path).select(F.input_file_name()).collect()}
 
     before = files()
     zgaz = message_batch(spark, f"{data_root}/sf0.01").where(F.col("symbol") == "ZGAZ")
     two_keys = zgaz.select("record_id").distinct().orderBy("record_id").limit(2)
-    touched = upsert_table(spark, zgaz.join(two_keys, "record_id", "left_semi"), path, "20990101000000000")
+    touched = upsert_table(spark, zgaz.join(two_keys, "record_id", "left_semi"), path, "20990101000000000", spec)
     after = files()
-    rewritten = {f"symbol={s}/key_bucket={b}/" for s, b in touched}
+    rewritten = {f"symbol={s}/id_range={b}/" for s, b in touched}
     kept = {f for f in before if not any(r in f for r in rewritten)}
     assert kept <= after
     assert not any(any(r in f for r in rewritten) for f in before & after)
@@ -144,13 +145,19 @@ def test_sequence_handles_empty_input(spark, day):
     assert sequence(df, ["t"], by=["grp"]).count() == 0
 
 
-def test_bucket_count_follows_the_largest_symbol(spark):
-    from barflow.sources.serving import sized_spec
+def test_folders_follow_id_ranges_and_only_touched_pairs_are_read(spark, tmp_path):
+    from barflow.schemas import SERVING_SCHEMA
+    from barflow.sources.serving import ID_RANGE, TableSpec, in_folders, read_stored, write_table
 
-    small = spark.createDataFrame([("A", 1), ("B", 2)], "symbol string, record_id long")
-    assert sized_spec(small).key_buckets == 1
-    hot = spark.range(0, 2_500_000).select(F.lit("HOT").alias("symbol"), F.col("id").alias("record_id"))
-    assert sized_spec(hot).key_buckets == 3
+    spec = TableSpec(ids_per_range=10)
+    ids = spark.range(40).selectExpr("id AS record_id", "IF(id % 2 = 0, 'A', NULL) AS symbol")
+    rows = ids.select(*(F.col(f.name) if f.name in ids.columns else F.lit(None).cast(f.dataType).alias(f.name) for f in SERVING_SCHEMA.fields))
+    write_table(rows, f"{tmp_path}/t", spec)
+    stored = read_stored(spark, f"{tmp_path}/t", spec)
+    assert stored.select("symbol", ID_RANGE).distinct().count() == 8
+    found = in_folders(stored, [("A", 0), (None, 3)], spec)
+    assert sorted(r.record_id for r in found.collect()) == [0, 2, 4, 6, 8, 31, 33, 35, 37, 39]
+    assert in_folders(stored, [], spec).count() == 0
 
 
 def test_write_amplification_matches_the_change_feed(spark, data_root):
