@@ -7,7 +7,11 @@ parsed once per operator with ``from_json`` against an explicit schema.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+import json
+from collections.abc import Iterator
+
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -102,56 +106,55 @@ def unknown_payload_fields(messages: DataFrame, known: list[str] | None = None,
     return unknown.groupBy("field").agg(F.count(F.lit(1)).alias("n_messages"))
 
 
-def infer_schema(spark, texts: DataFrame, sample_dir: str, column: str = "value") -> T.StructType:
-    """The JSON schema Spark infers from a column of message texts.
+def schema_from_sample(spark: SparkSession, path: str) -> T.StructType:
+    """The schema of the JSON messages in a stored sample, one per line, to decode a topic with."""
+    return spark.read.option("mode", "DROPMALFORMED").json(path).schema
+
+
+def _field_types(value: object, path: str) -> Iterator[tuple[str, str | None]]:
+    """Every field path in a decoded JSON value with its type there; None for a null."""
+    if isinstance(value, dict):
+        for name, member in value.items():
+            yield from _field_types(member, f"{path}.{name}" if path else name)
+    elif isinstance(value, list):
+        yield path, "array"
+        for element in value:
+            if isinstance(element, dict | list):
+                yield from _field_types(element, f"{path}[]")
+    else:
+        kinds = {bool: "boolean", int: "long", float: "double", str: "string"}
+        yield path, kinds.get(type(value))
+
 
-    The texts that are JSON objects are written as a sample file set under
-    ``sample_dir`` and read back with schema inference, skipping malformed
-    records. Both steps are distributed; only the merged schema reaches the
-    driver.
+def _strict(constant: str) -> None:
+    raise ValueError(f"{constant} is not JSON")
+
+
+def message_fields(messages: DataFrame, column: str = "value") -> DataFrame:
+    """(path, type): every field path that occurs in a message, with the widest type seen there.
+
+    Objects are listed by their members, joined by dots, and members of an
+    array's elements follow ``[]``. Whole and fractional numbers make
+    ``double``; any other mixture, and a path that is always null, is
+    ``string``. Names that differ in case are different paths, and a field that
+    is an object in one message and text in another keeps the rows of both.
+    Messages that are not one JSON object are skipped.
     """
-    one_line = F.regexp_replace(message_text(column), "[\\r\\n]+", " ")
-    objects = texts.select(one_line.alias("value")).where(F.ltrim("value").startswith("{"))
-    objects.write.mode("errorifexists").option("compression", "gzip").text(sample_dir)
-    return spark.read.option("mode", "DROPMALFORMED").json(sample_dir).schema
-
-
-def _type_name(t: T.DataType) -> str:
-    if isinstance(t, T.LongType | T.IntegerType | T.ShortType | T.ByteType):
-        return "long"
-    if isinstance(t, T.DecimalType):
-        return "long" if t.scale == 0 else "double"
-    if isinstance(t, T.DoubleType | T.FloatType):
-        return "double"
-    if isinstance(t, T.BooleanType):
-        return "boolean"
-    if isinstance(t, T.ArrayType):
-        return "array"
-    if isinstance(t, T.StructType):
-        return "object"
-    return "string"
-
-
-def schema_paths(schema: T.StructType, prefix: str = "") -> list[tuple[str, str]]:
-    """Every field path of a schema with its type; arrays continue under ``path[]``."""
-    out: list[tuple[str, str]] = []
-    for f in schema.fields:
-        path = f"{prefix}{f.name}"
-        t = f.dataType
-        if isinstance(t, T.StructType):
-            out += schema_paths(t, path + ".")
-            continue
-        out.append((path, _type_name(t)))
-        while isinstance(t, T.ArrayType):
-            t = t.elementType
-            path = path + "[]"
-            if isinstance(t, T.StructType):
-                out += schema_paths(t, path + ".")
-            elif isinstance(t, T.ArrayType):
-                out.append((path, "array"))
-    return out
-
-
-def schema_rows(spark, schema: T.StructType) -> DataFrame:
-    """A schema's field paths as a (path, type) DataFrame."""
-    return spark.createDataFrame(schema_paths(schema), "path string, type string")
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            found = set()
+            for value in batch[0]:
+                try:
+                    message = json.loads((value.as_py() or b"").decode(), parse_constant=_strict)
+                except (ValueError, RecursionError):
+                    continue
+                if isinstance(message, dict):
+                    found.update(_field_types(message, ""))
+            paths, types = zip(*found) if found else ((), ())
+            yield pa.record_batch([pa.array(paths, pa.string()), pa.array(types, pa.string())], ["path", "type"])
+
+    seen = messages.select(F.col(column).cast("binary")).mapInArrow(run, "path string, type string")
+    kinds = seen.groupBy("path").agg(F.sort_array(F.collect_set("type")).alias("types"))
+    widest = F.when(F.size("types") == 1, F.get("types", F.lit(0))).when(F.array_join("types", ",") == "double,long", "double")
+    return kinds.select("path", widest.otherwise("string").alias("type"))

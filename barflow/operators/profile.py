@@ -1,6 +1,6 @@
 """Column statistics: distinct counts, exact or approximate, and NULL counts.
 
-The approximate form is one HyperLogLog++ aggregate over all columns, with
+The approximate form keeps one HyperLogLog sketch per column, with
 no shuffle of values; the exact form is Spark's multi-distinct aggregate,
 which combines each column's values map-side before the shuffle.
 """
@@ -13,9 +13,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-# Relative standard deviation of the sketch: 1.5 % puts a 5 % error more than
-# three deviations out, while keeping the sketch small enough to plan quickly.
-DEFAULT_RSD = 0.015
+# Sketches have 2 to this power cells: a relative standard error of about 0.8 %.
+SKETCH_PRECISION = 14
 
 
 def _long_form(wide: DataFrame, columns: Sequence[str], fields: Sequence[str]) -> DataFrame:
@@ -26,29 +25,25 @@ def _long_form(wide: DataFrame, columns: Sequence[str], fields: Sequence[str]) -
     return wide.select(F.inline(F.array(*rows)))
 
 
-def approx_cardinality(df: DataFrame, columns: Sequence[str] | None = None, rsd: float = DEFAULT_RSD) -> DataFrame:
+def approx_cardinality(df: DataFrame, columns: Sequence[str] | None = None, precision: int = SKETCH_PRECISION) -> DataFrame:
     """(column_name, approx_distinct): an estimate of each column's distinct non-NULL values.
 
-    Each value is first reduced to a 64-bit hash of its typed value (so
-    text compares exactly, timestamps by instant and doubles by value, with
-    -0.0 and 0.0 one value), then the columns are unpivoted and one sketch
-    per column name is kept. That is a single small sketch aggregate instead
-    of one per column, which keeps planning cheap at a tight error bound.
+    Values are sketched by a 64-bit hash of their typed value, so text
+    compares exactly, timestamps by instant and doubles by value, with -0.0
+    and 0.0 one value. Each column has one sketch, and only the
+    sketches, a few kilobytes each, are shuffled.
     """
     columns = list(columns or df.columns)
 
-    def hashed(c: str):
+    def distinct(c: str):
         col = F.col(c)
         if isinstance(df.schema[c].dataType, (T.DoubleType, T.FloatType)):
             col = F.when(col == 0, F.lit(0.0)).otherwise(col)
-        return F.when(F.col(c).isNotNull(), F.xxhash64(col))
-
-    pairs = F.array(*[F.struct(F.lit(c).alias("column_name"), hashed(c).alias("h")) for c in columns])
-    long_form = df.select(F.inline(pairs))
-    # One empty entry per column keeps every column in the result, even for an empty input.
-    names = df.sparkSession.createDataFrame([(c, None) for c in columns], "column_name string, h long")
-    sketches = long_form.unionByName(names).groupBy("column_name")
-    return sketches.agg(F.approx_count_distinct("h", rsd).cast("long").alias("approx_distinct"))
+        values = F.when(F.col(c).isNotNull(), F.xxhash64(col))
+        return F.coalesce(F.hll_sketch_estimate(F.hll_sketch_agg(values, precision)), F.lit(0)).cast("long")
+
+    wide = df.agg(*[distinct(c).alias(f"approx_distinct_{i}") for i, c in enumerate(columns)])
+    return _long_form(wide, columns, ["approx_distinct"])
 
 
 def exact_cardinality(df: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:

@@ -7,12 +7,13 @@ busy symbol's day is never gathered whole into one task.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from barflow.functions.messages import decode_message
 from barflow.functions.prices import from_epoch_ms
 from barflow.operators.bars import dedupe_trades
+from barflow.plans.serving import SESSION_CLOSE_MINUTE, SESSION_OPEN_MINUTE
 from barflow.session import use_utc
 from barflow.sources.tables import read
 
@@ -118,6 +119,47 @@ def symbol_tick_size_check(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def _stretch(start: Column, end: Column) -> Column:
+    """The time between two moments, ordered by its length and, among equally long ones, the earliest last."""
+    return F.struct((F.unix_micros(end) - F.unix_micros(start)).alias("length"), (-F.unix_micros(start)).alias("early"), start.alias("start"), end.alias("end"))
+
+
+def feed_heartbeat_gaps(
+    spark: SparkSession, data_dir: str, opens: int = SESSION_OPEN_MINUTE, closes: int = SESSION_CLOSE_MINUTE
+) -> DataFrame:
+    """Per symbol and session, the longest stretch without a trade, to tell feed outages from quiet markets.
+
+    A day is a session when any symbol trades in it, and every symbol gets a
+    row for it: a symbol without trades was silent all session. Trades are
+    first reduced to one row per (symbol, minute), so the window over a
+    symbol's day holds no more rows than the session has minutes.
+    """
+    use_utc(spark)
+    ticks = read(spark, data_dir, "trade_ticks")
+    minute_of_day = F.hour("trade_time") * 60 + F.minute("trade_time")
+    trades = dedupe_trades(ticks).where((minute_of_day >= opens) & (minute_of_day < closes))
+    trades = trades.select("symbol", "trade_time", F.date_trunc("minute", "trade_time").alias("minute"))
+    before = F.lag("trade_time").over(Window.partitionBy("symbol", "minute").orderBy("trade_time"))
+    minutes = trades.withColumn("before", before).groupBy("symbol", "minute").agg(
+        F.count(F.lit(1)).alias("n"), F.min("trade_time").alias("first"), F.max("trade_time").alias("last"),
+        F.max(F.when(F.col("before").isNotNull(), _stretch(F.col("before"), F.col("trade_time")))).alias("inside"),
+    ).withColumn("day", F.to_date("minute"))
+    midnight = F.col("day").cast("timestamp")
+    start, end = (midnight + F.make_dt_interval(mins=F.lit(m)) for m in (opens, closes))
+    order = Window.partitionBy("symbol", "day").orderBy("minute")
+    ahead = _stretch(F.coalesce(F.lag("last").over(order), start), F.col("first"))
+    after = F.when(F.lead("last").over(order).isNull(), _stretch(F.col("last"), end))
+    longest = minutes.select("symbol", "day", "n", F.greatest("inside", ahead, after).alias("gap"))
+    traded = longest.groupBy(F.col("symbol").alias("_s"), F.col("day").alias("_d")).agg(F.sum("n").alias("n"), F.max("gap").alias("gap"))
+    # The result itself is every symbol in every session; sessions are at most one a day.
+    calendar = ticks.select("symbol").distinct().crossJoin(F.broadcast(minutes.select("day").distinct()))
+    rows = calendar.join(traded, F.col("symbol").eqNullSafe(F.col("_s")) & (F.col("day") == F.col("_d")), "left")
+    gap = F.coalesce("gap", _stretch(start, end))
+    return rows.select("symbol", "day", F.coalesce("n", F.lit(0)).alias("n_trades"), gap.alias("gap")).select(
+        "symbol", "day", "n_trades", F.col("gap.start").alias("gap_start"), F.col("gap.end").alias("gap_end"), (F.col("gap.length") / 1_000_000).alias("gap_seconds")
+    )
+
+
 def consumer_lag_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per topic partition: messages, offsets, and how far broker time runs behind ingest time."""
     use_utc(spark)
@@ -190,3 +232,26 @@ FROM t
 WHERE CAST(price AS DECIMAL(24,6)) <> CASE WHEN price < 5 THEN round(CAST(price AS DECIMAL(24,6)), 4)
                                            ELSE round(CAST(price AS DECIMAL(24,6)), 2) END
 """
+
+FEED_HEARTBEAT_GAPS_SQL = """
+WITH t AS (SELECT DISTINCT * FROM trade_ticks),
+s AS (
+  SELECT symbol, trade_time AT TIME ZONE 'UTC' AS moment, CAST(trade_time AT TIME ZONE 'UTC' AS DATE) AS day FROM t
+  WHERE CAST(trade_time AT TIME ZONE 'UTC' AS TIME) >= TIME '13:30:00' AND CAST(trade_time AT TIME ZONE 'UTC' AS TIME) < TIME '20:00:00'
+),
+calendar AS (SELECT * FROM (SELECT DISTINCT symbol FROM trade_ticks), (SELECT DISTINCT day FROM s)),
+marks AS (
+  SELECT symbol, day, moment, 1 AS n FROM s
+  UNION ALL SELECT symbol, day, day + INTERVAL 810 MINUTE, 0 FROM calendar
+  UNION ALL SELECT symbol, day, day + INTERVAL 1200 MINUTE, 0 FROM calendar
+),
+gaps AS (SELECT symbol, day, n, moment AS gap_start, lead(moment) OVER (PARTITION BY symbol, day ORDER BY moment) AS gap_end FROM marks),
+ranked AS (
+  SELECT *, sum(n) OVER (PARTITION BY symbol, day) AS n_trades,
+         row_number() OVER (PARTITION BY symbol, day ORDER BY gap_end - gap_start DESC NULLS LAST, gap_start) AS place
+  FROM gaps
+)
+SELECT symbol, day, CAST(n_trades AS BIGINT) AS n_trades, timezone('UTC', gap_start) AS gap_start, timezone('UTC', gap_end) AS gap_end,
+       (epoch_us(gap_end) - epoch_us(gap_start)) / 1000000 AS gap_seconds
+FROM ranked WHERE place = 1
+"""

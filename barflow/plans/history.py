@@ -41,13 +41,24 @@ def typed_staging_bars(spark: SparkSession, data_dir: str) -> DataFrame:
 def enforce_staging_constraints(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows that break the staging rules, each with every rule it breaks.
 
-    Accepted rows go on to the staging table; the rejected rows are the
-    quarantine this job returns.
+    Both sides are stored: accepted rows for the staging table, and the
+    rejected ones as the quarantine that this job returns.
     """
-    _, rejected = H.enforce(H.typed_rows(_lines(spark, data_dir)))
+    _, rejected = store_judged(H.typed_rows(_lines(spark, data_dir)), f"{new_work_dir(spark, 'staging-rules')}/judged")
     return rejected
 
 
+def store_judged(rows: DataFrame, folder: str) -> tuple[DataFrame, DataFrame]:
+    """Judge typed rows by the staging rules and store them in one pass, a folder each for accepted and rejected ones.
+
+    Returns (accepted, rejected) as stored; rejected rows carry their ``reasons``.
+    """
+    judged = rows.withColumn("reasons", H.constraint_reasons()).withColumn("accepted", F.size("reasons") == 0)
+    judged.write.partitionBy("accepted").parquet(folder)
+    stored = rows.sparkSession.read.schema(judged.schema).parquet(folder)
+    return stored.where("accepted").drop("accepted", "reasons"), stored.where("not accepted").drop("accepted")
+
+
 def accepted_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Typed history rows that pass the staging rules."""
     accepted, _ = H.enforce(H.typed_rows(_lines(spark, data_dir)))
@@ -63,12 +74,8 @@ def history_ingest_staging(
     appended to the staging store, both under a fresh folder in the shared
     work area; the appended rows are returned.
     """
-    typed = H.typed_rows(_lines(spark, data_dir)).withColumn("reasons", H.constraint_reasons())
     work = new_work_dir(spark, "history-ingest")
-    typed.write.parquet(f"{work}/typed")
-    judged = spark.read.parquet(f"{work}/typed")
-    judged.where(F.size("reasons") > 0).write.parquet(f"{work}/quarantine")
-    accepted = judged.where(F.size("reasons") == 0).drop("reasons")
+    accepted, _ = store_judged(H.typed_rows(_lines(spark, data_dir)), f"{work}/judged")
     H.staging_rows(accepted, ingest_time, after).write.mode("append").parquet(f"{work}/staging")
     return spark.read.parquet(f"{work}/staging").select(*STAGING_COLUMNS)
 

@@ -9,7 +9,7 @@ from barflow.operators import messages as M
 from barflow.operators.keyed import DEFAULT_KEYS, latest_per_key
 from barflow.operators.quality import SERVING_CORE, validate
 from barflow.schemas import SERVING_DATA_COLUMNS
-from barflow.session import new_work_dir, use_utc
+from barflow.session import use_utc
 from barflow.sources.tables import read
 
 VERSION_ORDER = ["event_time", "partition", "offset"]
@@ -48,9 +48,7 @@ def unknown_payload_fields(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def message_schema_inference(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every field path of the messages with the widest JSON type seen."""
-    sample_dir = new_work_dir(spark, "message-sample")
-    schema = M.infer_schema(spark, _messages(spark, data_dir).select("value"), sample_dir)
-    return M.schema_rows(spark, schema)
+    return M.message_fields(_messages(spark, data_dir))
 
 
 def latest_per_key_versions(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -13,7 +13,7 @@ readers are offered:
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
@@ -39,25 +39,26 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
     return lines_of_files(files)
 
 
-def stream_lines(
-    reader: DataStreamReader, path: str, files_per_batch: int = 1, file_name: Column | None = None
-) -> DataFrame:
-    """The lines of history files as they arrive, at most ``files_per_batch`` files per micro-batch.
-
-    ``file_name`` names each file's feed; by default it is the file's own
-    name, but files landed one per folder can take it from the folder.
-    """
-    name = file_name if file_name is not None else F.col("_metadata.file_name")
+def stream_lines(reader: DataStreamReader, path: str, files_per_batch: int = 1) -> DataFrame:
+    """The lines of history files as they arrive, at most ``files_per_batch`` files per micro-batch."""
     files = (
         reader.format("text")
         .option("wholetext", "true")
         .option("maxFilesPerTrigger", files_per_batch)
         .load(path)
-        .select(name.alias("file_name"), "value")
+        .select(F.col("_metadata.file_name").alias("file_name"), "value")
     )
     return lines_of_files(files)
 
 
+def stream_line_table(reader: DataStreamReader, path: str, files_per_batch: int = 1) -> DataFrame:
+    """History lines stored as Parquet rows of file_name, line_no and line, as they arrive.
+
+    Suits history files of any size, since no file is held as one value.
+    """
+    return reader.schema("file_name string, line_no long, line string").option("maxFilesPerTrigger", files_per_batch).parquet(path)
+
+
 def read_csv(spark: SparkSession, path: str) -> DataFrame:
     """The plain CSV scan: the header names the columns and values stay strings."""
     return (

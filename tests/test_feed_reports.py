@@ -54,3 +54,17 @@ def test_late_arrivals_count_distinct_trades(spark, tmp_path):
     folder = _write_ticks(spark, tmp_path, rows)
     (row,) = feeds.late_trade_arrivals(spark, folder).collect()
     assert (row.n_trades, row.n_late, row.max_delay_seconds) == (2, 1, 300.0)
+
+
+def test_longest_silence_of_each_symbol_and_session(spark, tmp_path):
+    # An invented feed: AAA pauses within a minute and at the end, BBB trades on the second day only, CCC before hours.
+    day, ticks = dt.datetime(2024, 4, 2), []
+    at = [(13, 30, 0), (13, 30, 50), (19, 0, 0), (20, 0, 0)]
+    for symbol, times in {"AAA": [day + dt.timedelta(hours=h, minutes=m, seconds=s) for h, m, s in at], "BBB": [day + dt.timedelta(days=1, hours=14)], "CCC": [day]}.items():
+        ticks += [(len(ticks) + i, symbol, t, 10.0, 1, "X", [], t) for i, t in enumerate(times)]
+    folder = _write_ticks(spark, tmp_path, [*ticks, ticks[0]])
+    got = {(r.symbol, r.day.day): (r.n_trades, r.gap_start.strftime("%H:%M:%S"), r.gap_seconds) for r in feeds.feed_heartbeat_gaps(spark, folder).collect()}
+    whole = (0, "13:30:00", 23400.0)
+    assert got == {
+        ("AAA", 2): (3, "13:30:50", 19750.0), ("AAA", 3): whole, ("BBB", 2): whole, ("BBB", 3): (1, "14:00:00", 21600.0), ("CCC", 2): whole, ("CCC", 3): whole,
+    }

@@ -65,6 +65,7 @@ CASES = {
     "serving_change_feed": (table.serving_change_feed, table.SERVING_CHANGE_FEED_SQL),
     "late_trade_arrivals": (feeds.late_trade_arrivals, feeds.LATE_TRADE_ARRIVALS_SQL),
     "consumer_lag_report": (feeds.consumer_lag_report, feeds.CONSUMER_LAG_REPORT_SQL),
+    "feed_heartbeat_gaps": (feeds.feed_heartbeat_gaps, feeds.FEED_HEARTBEAT_GAPS_SQL),
     "bar_gap_report": (serving.bar_gap_report, serving.BAR_GAP_REPORT_SQL),
     "vwap_bars": (ticks.vwap_bars, ticks.VWAP_BARS_SQL),
     "bars_vs_serving_reconciliation": (ticks.bars_vs_serving_reconciliation, ticks.BARS_VS_SERVING_RECONCILIATION_SQL),
