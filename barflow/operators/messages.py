@@ -114,6 +114,7 @@ def schema_from_sample(spark: SparkSession, path: str) -> T.StructType:
 def _field_types(value: object, path: str) -> Iterator[tuple[str, str | None]]:
     """Every field path in a decoded JSON value with its type there; None for a null."""
     if isinstance(value, dict):
+        yield path, "object"
         for name, member in value.items():
             yield from _field_types(member, f"{path}.{name}" if path else name)
     elif isinstance(value, list):
@@ -156,5 +157,6 @@ def message_fields(messages: DataFrame, column: str = "value") -> DataFrame:
 
     seen = messages.select(F.col(column).cast("binary")).mapInArrow(run, "path string, type string")
     kinds = seen.groupBy("path").agg(F.sort_array(F.collect_set("type")).alias("types"))
+    kinds = kinds.where(F.array_join("types", ",") != "object").withColumn("types", F.array_remove("types", "object"))
     widest = F.when(F.size("types") == 1, F.get("types", F.lit(0))).when(F.array_join("types", ",") == "double,long", "double")
     return kinds.select("path", widest.otherwise("string").alias("type"))
