@@ -2,8 +2,10 @@
 
 The tokens of each combination of the three are raked: their weights are scaled
 to one dimension's target shares after another until all of them hold. A
-document's chance to be sampled is its combination's factor, relative to the
-largest one, so that the expected tokens have the target shares.
+document's expected number of copies is its combination's factor times a scale,
+so that the expected tokens have the target shares. The scale is set so that the
+sample holds a given share of the corpus; documents of rare combinations, which
+would need more than one copy for that, are repeated.
 """
 
 from __future__ import annotations
@@ -66,10 +68,31 @@ def rake(cells: DataFrame, targets: dict[str, DataFrame], tolerance: float = 1e-
     return weights
 
 
-def mix(docs: DataFrame, power: float = 0.7, targets: dict[str, DataFrame] | None = None, seed: int = 0) -> DataFrame:
-    """(doc_id, source, lang, topic, tokens, weight, probability, sampled) for every row.
+def scale_for(factors: DataFrame, kept: float) -> float:
+    """The scale at which sampling each of ``factors`` (tokens, factor) with the chance min(1, scale * factor) keeps the share ``kept`` of the tokens.
 
-    weight is the document's share of the raked token weights. Without
+    Tokens with factor 0 are in no sample and do not count. Each step solves for
+    the scale with the chances that were cut to 1 so far; it never overshoots,
+    so the search ends when no further one is cut.
+    """
+    some = factors.filter("factor > 0")
+    total = some.agg(F.sum("tokens")).first()[0] or 0
+    scale, whole = 0.0, -1
+    while True:
+        cut = F.col("factor") * F.lit(scale) >= 1
+        n, full, rest = some.agg(F.count_if(cut), F.sum(F.when(cut, F.col("tokens"))), F.sum(F.when(~cut, F.col("tokens") * F.col("factor")))).first()
+        if n == whole or not rest:
+            return scale
+        scale, whole = max(scale, (kept * total - (full or 0)) / rest), n
+
+
+def mix(docs: DataFrame, power: float = 0.7, targets: dict[str, DataFrame] | None = None, seed: int = 0, kept: float = 0.9) -> DataFrame:
+    """(doc_id, source, lang, topic, tokens, weight, probability, sampled, repeats) for every row.
+
+    weight is the document's share of the raked token weights. The sample is
+    expected to hold the share ``kept`` of the tokens, however rare the rarest
+    source, language or topic is. repeats is how often to use the document, 0 if
+    it is not sampled; with it, the expected tokens have the target shares. Without
     ``targets``, each dimension's shares are its tokens to ``power``. A draw
     depends on doc_id, text and seed alone: equal rows are sampled together,
     and a repeated run samples the same documents. Documents without text have
@@ -78,16 +101,18 @@ def mix(docs: DataFrame, power: float = 0.7, targets: dict[str, DataFrame] | Non
     """
     shared_root(docs.sparkSession)
     text = F.col("text")
-    rows = docs.select("doc_id", "source", "lang", topic_of(text).alias("topic"), token_count(text).alias("tokens"), F.xxhash64("doc_id", "text", F.lit(seed)).alias("draw"))
+    rows = docs.select("doc_id", "source", "lang", topic_of(text).alias("topic"), token_count(text).alias("tokens"), F.xxhash64("doc_id", "text", F.lit(seed)).alias("draw")).checkpoint()
     cells = rows.groupBy(*DIMENSIONS).agg(F.sum("tokens").alias("tokens")).filter("tokens > 0").checkpoint()
     weights = rake(cells, targets or {name: tempered_shares(cells, name, power) for name in DIMENSIONS})
-    factors = weights.select(*(F.col(name).alias(f"cell_{name}") for name in DIMENSIONS), (F.col("weight") / F.col("tokens")).alias("factor"))
-    largest = factors.agg(F.max("factor")).first()[0]
+    factors = weights.select(*(F.col(name).alias(f"cell_{name}") for name in DIMENSIONS), "tokens", (F.col("weight") / F.col("tokens")).alias("factor"))
+    scale = scale_for(factors, kept)
     same = [rows[name].eqNullSafe(factors[f"cell_{name}"]) for name in DIMENSIONS]
-    chance = F.coalesce(F.when(F.col("tokens") > 0, F.col("factor") / F.lit(largest)), F.lit(0.0))
-    drawn = (F.shiftrightunsigned("draw", 11) / F.lit(float(2**53))) < F.col("probability")
-    rows = rows.join(factors, same, "left").withColumn("probability", chance)
-    return rows.select("doc_id", *DIMENSIONS, "tokens", F.coalesce(F.col("factor") * F.col("tokens"), F.lit(0.0)).alias("weight"), "probability", drawn.alias("sampled"))
+    copies = F.coalesce(F.when(F.col("tokens") > 0, F.col("factor") * F.lit(scale)), F.lit(0.0))
+    drawn = F.shiftrightunsigned("draw", 11) / F.lit(float(2**53))
+    rows = rows.join(factors.drop("tokens"), same, "left").withColumn("copies", copies)
+    repeats = F.floor("copies") + (drawn < F.col("copies") - F.floor("copies")).cast("long")
+    weight = F.coalesce(F.col("factor") * F.col("tokens"), F.lit(0.0))
+    return rows.select("doc_id", *DIMENSIONS, "tokens", weight.alias("weight"), F.least("copies", F.lit(1.0)).alias("probability"), (repeats > 0).alias("sampled"), repeats.alias("repeats"))
 
 
 def mixture_of_documents(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -96,6 +121,6 @@ def mixture_of_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def sampled_documents(docs: DataFrame) -> DataFrame:
-    """(doc_id, text, lang, source, n_chars, weight) of the documents drawn for the mixture; rows sharing a doc_id go together."""
-    drawn = mix(docs).groupBy("doc_id").agg(F.max("sampled").alias("sampled"), F.first("weight").alias("weight")).filter("sampled")
-    return docs.drop("weight", "sampled").join(drawn.drop("sampled"), "doc_id")
+    """(doc_id, text, lang, source, n_chars, weight, repeats) of the documents drawn for the mixture; rows sharing a doc_id go together."""
+    drawn = mix(docs).groupBy("doc_id").agg(F.max("repeats").alias("repeats"), F.first("weight").alias("weight")).filter("repeats > 0")
+    return docs.drop("weight", "repeats").join(drawn, "doc_id")

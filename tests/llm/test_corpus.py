@@ -131,6 +131,17 @@ def test_mixture_covers_every_row(docs, empty):
     assert mixing.mix(empty).count() == 0
 
 
+def test_a_tiny_source_does_not_shrink_the_mixture(spark):
+    rows = [(i, sentence(i), "en", "ab"[i % 4 == 0]) for i in range(400)]
+    for extra in ([], [(900, "rare words", "xx", "tiny")]):
+        drawn = mixing.mix(spark.createDataFrame(rows + extra, "doc_id long, text string, lang string, source string")).collect()
+        tokens = sum(r.tokens for r in drawn)
+        assert sum(r.tokens * r.probability for r in drawn) == pytest.approx(0.9 * tokens, rel=1e-6)
+        assert sum(r.tokens for r in drawn if r.sampled) == pytest.approx(0.9 * tokens, rel=0.05)
+        assert all(r.sampled == (r.repeats > 0) for r in drawn)
+    assert drawn[-1].repeats > 1
+
+
 def test_languages_are_told_apart(spark, empty):
     draw = random.Random(3)
     speak = lambda parts, n: " ".join("".join(draw.choice(parts) for _ in range(2)) for _ in range(n))
