@@ -6,6 +6,7 @@ import base64
 import random
 import re
 
+import numpy as np
 import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
@@ -67,6 +68,12 @@ def test_large_blocks_are_split_without_losing_links(docs, monkeypatch):
     assert sorted(ngram_join.near_duplicates(docs).collect()) == whole
 
 
+def test_a_set_with_many_ngrams_of_its_own_keeps_its_links():
+    sets = [np.arange(20, dtype=np.uint64), np.arange(16, dtype=np.uint64), np.array([16, 100, 101], np.uint64)]
+    component, links = ngram_join.tree_links(sets, np.zeros(3, int), np.ones(3, int), 80, False)
+    assert links.tolist() == [1, 1, 0] and component[0] == component[1] != component[2]
+
+
 def test_repeated_passages_match_a_scan_in_order(docs):
     seen, want = set(), {}
     for i, text in enumerate(odd_texts()):
