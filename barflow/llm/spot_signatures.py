@@ -4,6 +4,10 @@ Common words stand all over natural text, but hardly in menus, adverts or
 junk. Each of them anchors a signature: itself and the next two content words,
 which are the words that are not common. A fingerprint is the set of a text's
 signatures; inserted or reordered passages change only the signatures in them.
+
+Texts in other languages, lists and the like have few or no such words. There,
+content words are anchors too: of any three in a row, the one with the smallest
+hash. With the two words after each, they cover every word of the passage.
 """
 
 from __future__ import annotations
@@ -22,6 +26,8 @@ ANCHORS = "the is that was with for le est que pour dans les der das ist mit und
 SKIPPED = "of and to a in it on as be by this are at from de la et un une des du en au sur par die den von zu ein eine auf im y se por su del"
 
 CHAIN = 2
+#: Content words in a row without a common word from which on some of them are anchors.
+BARE = 12
 _DIGITS = 8
 
 
@@ -29,11 +35,25 @@ def _hashes_of(words: str) -> np.ndarray:
     return next(hashed_slices(pa.array([words]), lower=True, separators=NOT_LETTERS))[0]
 
 
+def _smallest_in_reach(words: np.ndarray) -> np.ndarray:
+    """Whether each word is the smallest of some CHAIN + 1 words in a row."""
+    windows = len(words) - CHAIN
+    chosen = np.zeros(len(words), bool)
+    if windows > 0:
+        runs = [words[k : k + windows] for k in range(CHAIN + 1)]
+        least = np.minimum.reduce(runs)
+        for k, run in enumerate(runs):
+            chosen[k : k + windows] |= run == least
+    return chosen
+
+
 def signatures(texts: pa.Array) -> Iterator[np.ndarray]:
     """Each text's sorted distinct signatures as 32-bit numbers.
 
     The beginning of a text is an anchor too, and chains end with the text, so
-    every text with a letter has a signature.
+    every text with a letter has a signature. In stretches of at least BARE
+    content words without an anchor, and in texts without any, content words
+    chosen by their hash are anchors, so that no part of a text is left out.
     """
     anchors, common = _hashes_of(ANCHORS), _hashes_of(f"{ANCHORS} {SKIPPED}")
     for words, bounds in hashed_slices(texts, lower=True, separators=NOT_LETTERS):
@@ -47,6 +67,11 @@ def signatures(texts: pa.Array) -> Iterator[np.ndarray]:
             places = a + np.flatnonzero(is_anchor[a:b])
             chain = np.append(words[places], np.uint64(1))
             follows = np.append(before[places], before[a])
+            stretches = np.diff(before[np.concatenate([[a], places, [b]])])
+            bare = stretches >= (BARE if len(places) else 0)
+            if bare.any():
+                picked = before[a] + np.flatnonzero(np.repeat(bare, stretches) & _smallest_in_reach(content[before[a] : before[b]]))
+                chain, follows = np.append(chain, content[picked]), np.append(follows, picked + 1)
             for step in range(CHAIN):
                 next_word = np.where(follows + step < before[b], content[follows + step], 0)
                 chain = mix(chain * np.uint64(3) + next_word)

@@ -170,6 +170,14 @@ def test_fingerprints_follow_the_text(docs, spark):
     assert got[1].fingerprint_text == got[1].fingerprint_other and got[2].fingerprint_text == ""
 
 
+def test_fingerprints_cover_texts_without_common_words():
+    words = [f"{a}{b}{c}" for a in "bcdf" for b in "aeiou" for c in "klm"]
+    texts = [" ".join([*words[:i], "edited", *words[i + 1 :]]) for i in range(len(words))]
+    whole, *edited = spot_signatures.signatures(pa.array([" ".join(words), *texts]))
+    near = [spot_signatures.likeness(whole, e) for e in edited]
+    assert max(near) < 1 and min(near) > 0.7
+
+
 def test_similar_fingerprints_match_all_pairs(spark):
     draw, words = random.Random(1), [f"{a}{b}" for a in "bcdfg" for b in "aeiou"]
     texts = [" ".join(draw.choice(["the", "is", "that", *words]) for _ in range(80)) for _ in range(6)]
