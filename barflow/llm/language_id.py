@@ -4,8 +4,8 @@ One model per language predicts each character from the three before it.
 Texts are reduced to lower-case letters with one space between words. The model
 whose cross-entropy per character is lowest names the language. A text is
 rejected when even that model is surprised nearly as much as by other languages;
-short texts, whose entropy varies more, get the leeway that texts of the
-language itself were seen to need.
+short texts, whose entropy varies more, get the leeway that nearly all texts of
+the language itself were seen to need.
 """
 
 from __future__ import annotations
@@ -24,6 +24,8 @@ ORDER = 4
 DISCOUNT = 0.75
 #: Probability of a character that no text of the language held.
 UNSEEN = 1e-4
+#: Share of a language's judged texts that set its leeway; the rest may be noisy or mislabelled.
+USUAL = 0.95
 #: Larger values let smaller differences in cross-entropy count.
 SHARPNESS = 10.0
 
@@ -174,7 +176,7 @@ def learn_languages(docs: DataFrame, texts_per_language: int = 1000) -> Language
         if own.any() and not own.all():
             usual, foreign = np.average(entropy[own], weights=size[own]), np.average(entropy[~own], weights=size[~own])
             model.limits[i] = (usual + foreign) / 2
-            model.leeway[i] = max(0.0, ((entropy[own] - usual) * np.sqrt(size[own])).max())
+            model.leeway[i] = max(0.0, np.quantile((entropy[own] - usual) * np.sqrt(size[own]), USUAL))
     return model
 
 

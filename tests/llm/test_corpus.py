@@ -162,6 +162,18 @@ def test_languages_are_told_apart(spark, empty):
     assert language_id.identify_languages(empty, language_id.learn_languages(empty)).count() == 0
 
 
+def test_noisy_labels_do_not_let_foreign_texts_in(spark):
+    draw = random.Random(4)
+    parts = {"aa": ["tha", "ing", "her", "on"], "bb": ["sch", "ung", "ein", "zu"], "cc": ["owy", "prz", "ska", "je"], "dd": ["жщ", "юда", "ни", "ров"]}
+    speak = lambda name: " ".join("".join(draw.choice(parts[name]) for _ in range(2)) for _ in range(30))
+    # Made up for the test: one text in fifty is labelled as a language that it is not in.
+    rows = [(i, speak("dd" if i % 100 < 2 else name), name) for i in range(1000) for name in [("aa", "bb")[i % 2]]]
+    rows += [(i, speak("cc"), None) for i in range(1000, 1100)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    accepted = {r.doc_id for r in language_id.identify_languages(docs, language_id.learn_languages(docs)).collect() if r.accepted}
+    assert {i for i in accepted if i % 100 >= 2 or i >= 1000} == {i for i in range(1000) if i % 100 >= 2}
+
+
 def test_fingerprints_follow_the_text(docs, spark):
     prose = "the quick fox was over the lazy dog and that is for some other animals with long tails"
     rows = spark.createDataFrame([(1, prose, prose.upper()), (2, None, ""), (3, prose, "nothing like it")], "doc_id long, text string, other string")
