@@ -1,17 +1,15 @@
 """Toxicity scores from the most similar labelled examples.
 
-Texts are vectors of word stems, weighted by TF-IDF, and compared by cosine.
-Only stems that speak for toxicity are kept, so most clean texts have none.
-The examples lie in an inverted index with the largest weight of each stem in
-each block of examples. A block whose bound does not beat the neighbours found
-so far cannot hold a better one and is skipped, so the neighbours are exact.
-They vote, weighted by similarity, and are returned as evidence.
+Texts are vectors of all their word stems, weighted by TF-IDF, and compared by
+cosine. Stems that speak for toxicity weigh more. The examples lie in an
+inverted index, and every example that shares a stem with a text is compared, so
+the neighbours are exact. They vote, weighted by similarity, and are returned as
+evidence.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
-from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -23,7 +21,8 @@ from barflow.llm.words import NOT_LETTERS, hashed_slices
 #: Bytes of a word that make its stem.
 STEM = 6
 NEIGHBOURS = 25
-BLOCK = 64
+#: How much more a stem weighs that speaks for toxicity.
+TELLING = 3.0
 #: Stems with a smaller likelihood ratio may differ between the labels by chance.
 LEAST_RATIO = 15.0
 #: Examples in how many score ranges calibrate the votes.
@@ -45,58 +44,41 @@ def stem_counts(texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
 
 
 class ExampleIndex:
-    """Labelled examples as unit vectors in an inverted index with block maxima."""
+    """Labelled examples as unit vectors in an inverted index."""
 
     def __init__(self, stems: np.ndarray, idf: np.ndarray, examples: list[tuple[int, int, np.ndarray, np.ndarray]], prior: float) -> None:
         self.stems, self.idf, self.prior = stems, idf, prior
+        self.idf_of_new = np.log(1 + len(examples)) + 1
         vectors = [self.vector(found, counts) for _, _, found, counts in examples]
-        order = sorted((i for i, (at, _) in enumerate(vectors) if len(at)), key=lambda i: (vectors[i][0].tolist(), examples[i][0]))
+        order = [i for i, (at, _) in enumerate(vectors) if len(at)]
         self.ids = np.array([examples[i][0] for i in order], np.int64)
         self.labels = np.array([examples[i][1] for i in order], np.int64)
         stem = np.concatenate([np.empty(0, np.int64), *(vectors[i][0] for i in order)])
         weight = np.concatenate([np.empty(0), *(vectors[i][1] for i in order)])
         owner = np.repeat(np.arange(len(order)), [len(vectors[i][0]) for i in order])
-        listed = np.lexsort((owner, stem, owner // BLOCK))
-        self.stem, self.owner, self.weight = stem[listed], owner[listed], weight[listed]
-        blocks = -(-len(order) // BLOCK)
-        self.peaks = np.zeros((len(stems), blocks))
-        np.maximum.at(self.peaks, (stem, owner // BLOCK), weight)
-        self.starts = np.searchsorted(self.owner // BLOCK, np.arange(blocks + 1))
+        listed = np.argsort(stem, kind="stable")
+        self.stem, self.owner, self.weight = stem[listed].astype(np.int32), owner[listed].astype(np.int32), weight[listed]
+        self.starts = np.searchsorted(self.stem, np.arange(len(stems) + 1))
         self.rates = np.full(RANGES, np.nan)
         self._calibrate()
-        self.nearest = lru_cache(100_000)(self._nearest)
-
-    def __getstate__(self) -> dict:
-        return {k: v for k, v in self.__dict__.items() if k != "nearest"}
-
-    def __setstate__(self, state: dict) -> None:
-        self.__dict__.update(state)
-        self.nearest = lru_cache(100_000)(self._nearest)
 
     def vector(self, found: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         if not len(self.stems):
             return np.empty(0, np.int64), np.empty(0)
         at = np.minimum(np.searchsorted(self.stems, found), len(self.stems) - 1)
         known = self.stems[at] == found
-        weights = (1 + np.log(counts[known])) * self.idf[at[known]]
-        return at[known], weights / (np.sqrt((weights**2).sum()) or 1)
+        weights = (1 + np.log(counts)) * np.where(known, self.idf[at], self.idf_of_new)
+        return at[known], weights[known] / (np.sqrt((weights**2).sum()) or 1)
 
     def _nearest(self, stems: tuple[int, ...], weights: tuple[float, ...], wanted: int = NEIGHBOURS) -> tuple[np.ndarray, np.ndarray]:
         """Positions and cosines of the nearest examples that share a stem; ties go to the first in the index."""
-        bounds = np.array(weights) @ self.peaks[list(stems)]
-        best, scores = np.empty(0, np.int64), np.empty(0)
-        asked = np.zeros(len(self.stems))
-        asked[list(stems)] = weights
-        for block in np.argsort(-bounds, kind="stable"):
-            if bounds[block] <= 0 or len(best) == wanted and bounds[block] < scores[-1] - 1e-12:
-                break
-            part = slice(self.starts[block], self.starts[block + 1])
-            found = np.bincount(self.owner[part] - block * BLOCK, asked[self.stem[part]] * self.weight[part])
-            some = np.flatnonzero(found)
-            best, scores = np.append(best, some + block * BLOCK), np.append(scores, found[some])
-            order = np.lexsort((best, -scores.round(12)))[:wanted]
-            best, scores = best[order], scores[order]
-        return best, scores
+        parts = [slice(self.starts[s], self.starts[s + 1]) for s in stems]
+        owners = np.concatenate([self.owner[part] for part in parts])
+        found = np.bincount(owners, np.concatenate([w * self.weight[part] for w, part in zip(weights, parts)]), len(self.ids)).round(12)
+        least = np.partition(found, -wanted)[-wanted] if len(found) > wanted else 0
+        best = np.flatnonzero((found >= least) & (found > 0))
+        best = best[np.argsort(-found[best], kind="stable")][:wanted]
+        return best, found[best]
 
     def vote(self, best: np.ndarray, scores: np.ndarray) -> float:
         """The toxic share of the neighbours' similarity, with one more neighbour that votes like the average text."""
@@ -123,17 +105,18 @@ class ExampleIndex:
         stems, weights = self.vector(found, counts)
         if not len(stems) or not len(self.ids):
             return min(self.prior, 0.49) * 0.1, []
-        best, scores = self.nearest(tuple(stems.tolist()), tuple(weights.tolist()))
+        best, scores = self._nearest(tuple(stems.tolist()), tuple(weights.tolist()))
         vote = self.vote(best, scores)
         near = [{"doc_id": int(self.ids[i]), "toxic": int(self.labels[i]), "similarity": float(s)} for i, s in zip(best[:3], scores[:3])]
         return float(np.interp(vote, (np.arange(RANGES) + 0.5) / RANGES, self.rates)), near
 
 
-def learn_examples(docs: DataFrame, labels: DataFrame, examples: int = 10_000, stems: int = 2_000) -> ExampleIndex:
-    """An index of at most about ``examples`` labelled texts, chosen by a hash of doc_id, over at most ``stems`` stems.
+def learn_examples(docs: DataFrame, labels: DataFrame, examples: int = 10_000) -> ExampleIndex:
+    """An index of at most about ``examples`` labelled texts, chosen by a hash of doc_id, over all their stems.
 
-    Stems are those more frequent in toxic examples, ranked by the likelihood
-    ratio of their presence in toxic and clean ones. Their document frequencies are counted over all of ``docs``.
+    Document frequencies are counted over the examples. Stems weigh more if they
+    are so much more frequent in toxic examples that the likelihood ratio of
+    their presence in toxic and clean ones rules out chance.
     Labels that are null or held out are not used; a document labelled several
     times is toxic if one label says so.
     """
@@ -149,42 +132,31 @@ def learn_examples(docs: DataFrame, labels: DataFrame, examples: int = 10_000, s
             kinds, counts = (np.concatenate([np.empty(0, np.int64), *part]) for part in (zip(*found) if found else ((), ())))
             yield pa.record_batch([batch["doc_id"].take(pa.array(rows)), batch["toxic"].take(pa.array(rows)), kinds, counts], ["doc_id", "toxic", "stem", "n"])
 
-    rows = texts.mapInArrow(spread, "doc_id long, toxic int, stem long, n long")
-    sizes = {toxic: n for toxic, n in chosen.groupBy("toxic").count().collect()}
-    bad, good = sizes.get(1, 0), sizes.get(0, 0)
-    by_stem = rows.groupBy("stem").agg(F.sum("toxic").alias("a"), F.sum(1 - F.col("toxic")).alias("b")).filter(f"a + b > 2 and a * {good}L > b * {bad}L")
-    cells = [("a", "a + b", bad), ("b", "a + b", good), (f"({bad} - a)", f"({bad + good} - a - b)", bad), (f"({good} - b)", f"({bad + good} - a - b)", good)]
-    ratio = " + ".join(f"if({n} > 0, {n} * ln({n} * {bad + good}D / (({row}) * {column})), 0)" for n, row, column in cells)
-    telling = by_stem.withColumn("ratio", 2 * F.expr(ratio)).filter(F.col("ratio") > LEAST_RATIO)
-    kept = np.sort(np.array([r[0] for r in telling.orderBy(F.desc("ratio"), "stem").limit(stems).collect()], np.int64))
-
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        n = np.zeros(len(kept) + 1, np.int64)
-        for batch in batches:
-            n[-1] += len(batch)
-            for found, _ in stem_counts(batch["text"]):
-                n[:-1] += np.isin(kept, found, assume_unique=True)
-        yield pa.record_batch([np.arange(len(n)), n], ["stem", "n"])
-
-    frequency = np.zeros(len(kept) + 1)
-    for stem, n in docs.select("text").mapInArrow(count, "stem long, n long").groupBy("stem").agg(F.sum("n")).collect():
-        frequency[stem] = n
-    idf = np.log((1 + frequency[-1]) / (1 + frequency[:-1])) + 1
-    own = rows.filter(F.col("stem").isin([*map(int, kept)])) if len(kept) else rows.limit(0)
-    vectors: dict[int, tuple[int, int, list, list]] = {}
-    for doc_id, toxic, stem, n in own.orderBy("doc_id", "stem").toArrow().to_pandas().itertuples(index=False):
-        example = vectors.setdefault(doc_id, (doc_id, toxic, [], []))
-        example[2].append(stem)
-        example[3].append(n)
-    return ExampleIndex(kept, idf, [(i, y, np.array(s), np.array(n)) for i, y, s, n in vectors.values()], bad / max(1, bad + good))
+    rows = texts.mapInArrow(spread, "doc_id long, toxic int, stem long, n long").groupBy("doc_id", "toxic", "stem").agg(F.sum("n").alias("n")).toArrow()
+    doc_id, toxic, stem, n = (rows[c].to_numpy() for c in ("doc_id", "toxic", "stem", "n"))
+    order = np.lexsort((stem, doc_id))
+    doc_id, toxic, stem, n = doc_id[order], toxic[order], stem[order], n[order]
+    ids, first = np.unique(doc_id, return_index=True)
+    kinds, place = np.unique(stem, return_inverse=True)
+    bad, total = int(toxic[first].sum()), len(ids)
+    having = np.bincount(place, minlength=len(kinds))
+    a = np.bincount(place, toxic, len(kinds))
+    ratio = np.zeros(len(kinds))
+    for part, size in ((a, bad), (having - a, total - bad)):
+        for held, column in ((part, having), (size - part, total - having)):
+            ratio += 2 * held * np.log(np.where(held > 0, held * total / np.maximum(column * size, 1), 1))
+    telling = (ratio > LEAST_RATIO) & (a * total > having * bad)
+    idf = (np.log((1 + total) / (1 + having)) + 1) * np.where(telling, TELLING, 1)
+    parts = zip(ids.tolist(), toxic[first].tolist(), np.split(stem, first[1:]), np.split(n, first[1:]))
+    return ExampleIndex(kinds, idf, [*parts] if total else [], bad / max(1, total))
 
 
 def score_toxicity(docs: DataFrame, index: ExampleIndex) -> DataFrame:
     """(doc_id, held_out, score, evidence) for every row, from its whole text.
 
     score is the calibrated chance that the text is toxic; evidence names the
-    three nearest examples. A text without a telling stem, such as an empty
-    one, has no neighbours and gets a tenth of the examples' toxic share. Rows
+    three nearest examples. A text that shares no stem with them, such as an
+    empty one, has no neighbours and gets a tenth of the examples' toxic share. Rows
     are scored one by one; only doc_id and text are read.
     """
 

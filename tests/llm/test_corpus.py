@@ -227,6 +227,16 @@ def test_toxic_words_are_learned(spark, empty):
     assert toxicity.score_toxicity(docs, toxicity.learn_examples(docs, labels.limit(0))).filter("score >= 0.5").count() == 0
 
 
+def test_texts_without_toxic_words_find_their_copies(spark):
+    letters = str.maketrans("0123456789", "abcdefghij")
+    docs = spark.createDataFrame([(i, sentence(i // 2, 40).translate(letters)) for i in range(400)], "doc_id long, text string")
+    labels = docs.select("doc_id", (F.col("doc_id") % 7 == 0).cast("int").alias("toxic"))
+    learned = {r.doc_id for r in docs.filter(~toxicity.held_out()).collect()}
+    for r in toxicity.score_toxicity(docs, toxicity.learn_examples(docs, labels)).collect():
+        if r.doc_id in learned or r.doc_id ^ 1 in learned:
+            assert r.evidence[0].similarity == pytest.approx(1) and r.evidence[0].doc_id // 2 == r.doc_id // 2
+
+
 def test_block_bounds_lose_no_neighbour(spark):
     docs = spark.createDataFrame([(i, sentence(i, 12, 30)) for i in range(900)], "doc_id long, text string")
     labels = docs.select("doc_id", F.col("text").contains("w7 ").cast("int").alias("toxic"))
