@@ -223,8 +223,9 @@ def with_main_text(pages: DataFrame, html: str = "html", url: str = "url", least
     pages.select(F.struct(*kept).alias("page"), host(F.col(url)).alias("_site"), blocks_of(html).alias("_blocks")).write.parquet(folder)
     stored = spark.read.parquet(folder)
     low = site_trees(stored).filter((F.col("pages") >= least_pages) & (F.col("importance") < least_importance))
-    low = low.groupBy(F.col("site").alias("_of")).agg(F.collect_set("node").alias("_low"))
-    judged = stored.join(low, F.col("_site") == F.col("_of"), "left")
+    low.groupBy(F.col("site").alias("_of")).agg(F.collect_set("node").alias("_low")).write.parquet(f"{folder}-furniture")
+    # Once written, the list's size is known, and Spark need not move the pages to it while it is small.
+    judged = stored.join(spark.read.parquet(f"{folder}-furniture"), F.col("_site") == F.col("_of"), "left")
     unimportant = F.coalesce("_low", F.array().cast("array<bigint>"))
     stays = F.filter("_blocks", lambda b: (b.bonus > 0) | (b.bonus == 0) & ~F.array_contains(unimportant, b.node))
     return judged.select("page.*", F.array_join(F.transform(stays, lambda b: b.text), "\n").alias("text"))
