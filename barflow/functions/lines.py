@@ -11,11 +11,9 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from barflow.functions.prices import NUMBER_PATTERN
 from barflow.schemas import HISTORY_FIELDS, HISTORY_HEADER
 
-# A decimal or exponent-form number and nothing else.
-NUMBER_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
-
 # The one time layout the files use, read as UTC.
 TIME_LAYOUT = "yyyy-MM-dd HH:mm:ss"
 

@@ -14,7 +14,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from barflow.functions.prices import from_epoch_ms, round_price, to_epoch_ms, whole_volume
+from barflow.functions.prices import from_epoch_ms, number_text_to_volume, round_price, to_epoch_ms
 from barflow.schemas import MESSAGE_SCHEMA, PAYLOAD_FIELDS, PRICE_COLUMNS
 
 JSON_OPTIONS = {"mode": "PERMISSIVE", "allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
@@ -39,6 +39,15 @@ def decode_message(value: Column | str = "value", schema: T.StructType = MESSAGE
     return F.get(decoded_objects(value, schema), F.lit(0))
 
 
+# Anything up to the next number outside a string, then that number.
+_NEXT_NUMBER = r'((?:"[^"\\]*+(?:\\.[^"\\]*+)*+"|[^"0-9-]++)*+)(-?[0-9][0-9.eE+-]*+)'
+
+
+def numbers_as_text(value: Column | str = "value") -> Column:
+    """Message bytes with every number in quotes, so that a text field gets its digits as sent."""
+    return F.regexp_replace(message_text(value), _NEXT_NUMBER, '$1"$2"').cast("binary")
+
+
 def text_only(value: Column) -> Column:
     """A JSON value as text where it was sent as text; NULL for any other type."""
     return F.when(F.schema_of_variant(value) == "STRING", F.try_variant_get(value, "$", "string"))
@@ -64,7 +73,7 @@ def normalized_fields(decoded: Column, path: str = "payload") -> list[Column]:
     out = [node.getField("record_id").alias("record_id"), from_epoch_ms(node.getField("time")).alias("time")]
     out += [round_price(node.getField(p)).alias(p) for p in PRICE_COLUMNS]
     out += [
-        whole_volume(node.getField("volume")).alias("volume"),
+        number_text_to_volume(node.getField("volume")).alias("volume"),
         text_only(node.getField("symbol")).alias("symbol"),
         from_epoch_ms(node.getField("event_time")).alias("event_time"),
     ]

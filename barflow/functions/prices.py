@@ -15,6 +15,9 @@ from pyspark.sql import functions as F
 # sums and spreads exact. Twenty digits leave room for any plausible price.
 EXACT_PRICE = "decimal(20,4)"
 
+# A decimal or exponent-form number and nothing else.
+NUMBER_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
+
 # A timestamp counts microseconds in 64 bits.
 _MOST_MS = (2**63 - 1) // 1000
 
@@ -34,6 +37,15 @@ def whole_volume(col: Column | str) -> Column:
     return c.try_cast("double").try_cast("long")
 
 
+def number_text_to_volume(text: Column) -> Column:
+    """Numeric text to a whole count, truncating toward zero; exact for all 64 bits.
+
+    Only the text of a JSON number counts, spaces around it aside, so that ``12f`` is NULL.
+    """
+    trimmed = F.trim(text)
+    return F.when(trimmed.rlike(NUMBER_PATTERN), trimmed.try_cast("decimal(38,18)")).try_cast("long")
+
+
 def from_epoch_ms(col: Column | str) -> Column:
     """Epoch milliseconds to a timestamp, exactly; NULL beyond what a timestamp can hold."""
     c = F.col(col) if isinstance(col, str) else col

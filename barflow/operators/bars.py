@@ -7,11 +7,18 @@ trade by its trade time, whenever it arrived, and keep bad prints.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Sequence
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from barflow.functions.prices import time_then_id
 
+# Lengths in minutes of the bars that charts show; each is a multiple of the one before.
+CHART_INTERVALS = (5, 15, 30, 60, 1440)
+
+
 def dedupe_trades(ticks: DataFrame) -> DataFrame:
     """One row per distinct trade: rows equal in every column are one trade.
 
@@ -50,6 +57,49 @@ def ohlcv(ticks: DataFrame, interval: str = "1 minute") -> DataFrame:
     return bars.withColumnRenamed("_start", "time")
 
 
+def interval_start(time: Column | str, minutes: int) -> Column:
+    """The start of the interval that holds ``time``, counted from midnight UTC."""
+    micros = F.unix_micros(F.col(time) if isinstance(time, str) else time)
+    return F.timestamp_micros(micros - F.pmod(micros, F.lit(minutes * 60_000_000)))
+
+
+def merged_bars(bars: DataFrame, minutes: int) -> DataFrame:
+    """Bars of a symbol joined into bars of ``minutes``, from bars no longer than that.
+
+    open and close come from the earliest and latest bar that has one. As every measure of a bar can be
+    worked out from the measures of its parts, longer bars can be merged from shorter ones.
+    """
+    def at(price: str) -> Column:
+        return F.when(F.col(price).isNotNull(), F.col("time"))
+
+    merged = bars.groupBy("symbol", interval_start("time", minutes).alias("_start")).agg(
+        F.min_by("open", at("open")).alias("open"),
+        F.max("high").alias("high"),
+        F.min("low").alias("low"),
+        F.max_by("close", at("close")).alias("close"),
+        F.sum("volume").alias("volume"),
+        F.sum("n_bars").alias("n_bars"),
+    )
+    return merged.withColumnRenamed("_start", "time")
+
+
+def longer_bars(bars: DataFrame, intervals: Sequence[int] = CHART_INTERVALS) -> DataFrame:
+    """One row per interval length, symbol and interval that holds a bar.
+
+    Bars stored twice count once: the newest version per (symbol, time). Every length is merged from the
+    next shorter one, so the bars are read and shuffled once, and each further length moves only the
+    bars of the one before. Rows without a time are dropped.
+    """
+    newest = time_then_id("event_time", "record_id")
+    columns = ["open", "high", "low", "close", "volume"]
+    one = bars.where(F.col("time").isNotNull()).groupBy("symbol", "time").agg(*[F.max_by(c, newest).alias(c) for c in columns])
+    merged, all_lengths = one.withColumn("n_bars", F.lit(1).cast("long")), []
+    for minutes in intervals:
+        merged = merged_bars(merged, minutes)
+        all_lengths.append(merged.select(F.lit(minutes).alias("interval_minutes"), "symbol", "time", *columns, "n_bars"))
+    return reduce(DataFrame.unionByName, all_lengths)
+
+
 def vwap(ticks: DataFrame, interval: str = "1 minute") -> DataFrame:
     """Volume-weighted average price per symbol and interval of ``trade_time``.
 

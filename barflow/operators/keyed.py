@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from barflow.schemas import NULL_PARTITION
@@ -117,6 +117,31 @@ def capture_changes(
     return joined.select(op.alias("op"), *vals).where(F.col("op").isNotNull())
 
 
+def version_periods(
+    versions: DataFrame, keys: Sequence[str], values: Sequence[str], arrival: Sequence[str], version: str = "event_time", since: str = "valid_from"
+) -> DataFrame:
+    """The versions of each key that took effect, numbered from 1, with the period each was in effect.
+
+    Versions arrive in ``arrival`` order (NULL first). The first one of a key takes effect; a later one
+    does if its ``version`` column is not below the current version's (NULL lowest) and any of ``values``
+    differs from it. A period runs from the row's ``since`` to the next one's, as ``valid_to``.
+
+    No step needs the state of an earlier one: the current version always carries the greatest value of
+    ``version`` so far, and a row that is new enough either takes effect or equals the current version,
+    so it can stand for it. Both tests are thus windows, which read a key's rows as a stream.
+    """
+    per_key = Window.partitionBy(*keys).orderBy(*[F.col(c).asc_nulls_first() for c in arrival])
+    before = per_key.rowsBetween(Window.unboundedPreceding, -1)
+    values_now = F.struct(*values)
+    aged = versions.select("*", F.max(version).over(before).alias("_newest"), F.row_number().over(per_key).alias("_n"))
+    fresh = aged.where((F.col("_n") == 1) | F.col("_newest").isNull() | (F.col(version) >= F.col("_newest")))
+    last = fresh.select("*", F.lag(values_now).over(per_key).alias("_last"))
+    effective = last.where((F.col("_n") == 1) | ~values_now.eqNullSafe(F.col("_last")))
+    return effective.select(
+        *versions.columns, F.row_number().over(per_key).cast("long").alias("version"), F.lead(since).over(per_key).alias("valid_to")
+    )
+
+
 def partition_path(symbol: Column | str = "symbol", name: str = "symbol") -> Column:
     """The Hive-style folder of a row: ``symbol=<value>`` or the NULL folder."""
     c = F.col(symbol) if isinstance(symbol, str) else symbol

@@ -15,7 +15,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from barflow.functions.messages import decoded_objects, message_text, normalized_fields, payload_fields
+from barflow.functions.messages import decode_message, decoded_objects, message_text, normalized_fields, numbers_as_text, payload_fields
+from barflow.functions.prices import NUMBER_PATTERN
 from barflow.schemas import MESSAGE_SCHEMA, PAYLOAD_FIELDS
 
 POSITION = ["partition", "offset"]
@@ -31,14 +32,14 @@ def decoded(messages: DataFrame, schema: T.StructType = MESSAGE_SCHEMA) -> DataF
 
 
 def normalize(messages: DataFrame, schema: T.StructType = MESSAGE_SCHEMA, path: str = "payload") -> DataFrame:
-    """Typed bar rows, one per message, with partition and offset carried.
+    """Typed bar rows, one per message, with partition, offset and broker time carried.
 
     Prices are rounded to 4 decimals, volume is truncated toward zero and
     epoch-millisecond times become UTC timestamps. Absent, null or mistyped
     fields become NULL; a tombstone, malformed JSON or a NULL payload gives a
     row of NULLs.
     """
-    keep = [c for c in POSITION if c in messages.columns]
+    keep = [c for c in [*POSITION, "timestamp"] if c in messages.columns]
     return decoded(messages, schema).select(*keep, *normalized_fields(F.col("_m"), path))
 
 
@@ -46,14 +47,19 @@ def decode_payload(messages: DataFrame, path: str = "payload") -> DataFrame:
     """The payload's fields as sent, for inspection: no rounding or conversion.
 
     Times and ids stay epoch-millisecond integers and volume stays text. The
-    digits of a volume sent as a number are taken from the message text, as the
-    parser writes numbers anew (12345678.0 as 1.2345678E7).
+    digits of a volume sent as a number come from a second parse in which
+    numbers are text, as the parser writes them anew (12345678.0 as 1.2345678E7).
     """
     keep = [c for c in POSITION if c in messages.columns]
-    digits = F.regexp_extract(message_text("value"), rf'(?s)"{path.split(".")[-1]}"\s*:\s*\{{.*?"volume"\s*:\s*(-?[0-9][0-9.eE+-]*)', 1)
-    volume = F.when(F.col("volume").isNotNull(), F.coalesce(F.nullif("_digits", F.lit("")), "volume"))
-    fields = decoded(messages).select(*keep, digits.alias("_digits"), *payload_fields(F.col("_m"), path))
-    return fields.withColumn("volume", volume).drop("_digits")
+    volume_only = T.StructType([T.StructField("volume", T.StringType())])
+    for part in reversed(path.split(".")):
+        volume_only = T.StructType([T.StructField(part, volume_only)])
+    as_sent = decode_message(numbers_as_text("value"), volume_only)
+    for part in path.split("."):
+        as_sent = as_sent.getField(part)
+    fields = decoded(messages).select(*keep, as_sent.getField("volume").alias("_sent"), *payload_fields(F.col("_m"), path))
+    is_number = F.col("_sent").rlike(NUMBER_PATTERN)
+    return fields.withColumn("volume", F.when(is_number & F.col("volume").isNotNull(), F.col("_sent")).otherwise(F.col("volume"))).drop("_sent")
 
 
 # Reasons a message cannot be applied, in the order they are tested.
@@ -92,6 +98,22 @@ def quarantine(messages: DataFrame) -> DataFrame:
     return judged.where(F.col("reason").isNotNull()).select("partition", "offset", "reason", "value")
 
 
+def deleted_ids(messages: DataFrame) -> DataFrame:
+    """The distinct record ids that tombstones (messages without a value) name in their keys.
+
+    A key that is not a UTF-8 JSON object with an integer record_id names none.
+    """
+    key = T.StructType([T.StructField("record_id", T.LongType())])
+    ids = messages.where(F.col("value").isNull()).select(decode_message("key", key).getField("record_id").alias("record_id"))
+    return ids.where(F.col("record_id").isNotNull()).distinct()
+
+
+def payload_members(messages: DataFrame, path: str = "payload") -> DataFrame:
+    """(field, value): every member of every payload that is an object, with its value as sent."""
+    schema = T.StructType([T.StructField(path, T.MapType(T.StringType(), T.VariantType()))])
+    return decoded(messages.select("value"), schema).select(F.explode(F.col("_m").getField(path)).alias("field", "value"))
+
+
 def unknown_payload_fields(messages: DataFrame, known: list[str] | None = None, path: str = "payload") -> DataFrame:
     """Payload member names the explicit schema does not know, with message counts.
 
@@ -99,10 +121,9 @@ def unknown_payload_fields(messages: DataFrame, known: list[str] | None = None,
     members beside the payload are not counted.
     """
     known = known or PAYLOAD_FIELDS
-    payload = F.from_json(message_text("value"), T.StructType([T.StructField(path, T.StringType())])).getField(path)
-    members = F.json_object_keys(payload)
-    per_message = messages.select(F.array_distinct(members).alias("_k")).where(F.col("_k").isNotNull())
-    unknown = per_message.select(F.explode("_k").alias("field")).where(~F.col("field").isin(known))
+    schema = T.StructType([T.StructField(path, T.MapType(T.StringType(), T.StringType()))])
+    members = decoded(messages.select("value"), schema).select(F.map_keys(F.col("_m").getField(path)).alias("_k"))
+    unknown = members.select(F.explode(F.array_distinct("_k")).alias("field")).where(~F.col("field").isin(known))
     return unknown.groupBy("field").agg(F.count(F.lit(1)).alias("n_messages"))
 
 
@@ -111,6 +132,36 @@ def schema_from_sample(spark: SparkSession, path: str) -> T.StructType:
     return spark.read.option("mode", "DROPMALFORMED").json(path).schema
 
 
+def _column_kind(kind: T.DataType) -> str:
+    """What a column of a sample's schema holds: integer, number, text or the name of another type."""
+    if isinstance(kind, T.IntegralType):
+        return "integer"
+    return "number" if isinstance(kind, T.FractionalType) else "text" if isinstance(kind, T.StringType) else kind.typeName()
+
+
+def schema_losses(messages: DataFrame, sample: T.StructType, path: str = "payload") -> DataFrame:
+    """Per payload field, how many values a schema taken from a sample would turn into NULL.
+
+    An integer column holds whole numbers of 64 bits written without fraction or exponent, a number
+    column any number and a text column everything. A field that the sample lacks is lost altogether,
+    as are all values of a field for which the sample has another type, such as a nested object.
+    ``sample_type`` is NULL for a field that the sample lacks; a field without values has two zeros.
+    """
+    payload = sample[path].dataType if path in sample.names else None
+    known = [(f.name, _column_kind(f.dataType)) for f in payload] if isinstance(payload, T.StructType) else []
+    kind = F.schema_of_variant("value")
+    is_number = (kind == "BIGINT") | (kind == "DOUBLE") | kind.startswith("DECIMAL")
+    present = F.coalesce(kind != "VOID", F.lit(False))
+    counts = payload_members(messages, path).groupBy("field").agg(
+        F.count_if(present).alias("n_values"), F.count_if(kind == "BIGINT").alias("n_integer"), F.count_if(is_number).alias("n_number")
+    )
+    types = messages.sparkSession.createDataFrame(known, "field string, sample_type string")
+    both = counts.join(types, "field", "full_outer").na.fill(0)
+    held = F.when(F.col("sample_type") == "integer", F.col("n_integer")).when(F.col("sample_type") == "number", F.col("n_number"))
+    held = held.when(F.col("sample_type") == "text", F.col("n_values")).otherwise(0)
+    return both.select("field", "sample_type", "n_values", (F.col("n_values") - held).alias("n_lost"))
+
+
 def _field_types(value: object, path: str) -> Iterator[tuple[str, str | None]]:
     """Every field path in a decoded JSON value with its type there; None for a null."""
     if isinstance(value, dict):

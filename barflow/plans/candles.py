@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from barflow.functions.prices import round_price, time_then_id
 from barflow.operators import candles as C
+from barflow.operators.bars import longer_bars
 from barflow.operators.filters import exclude, include
 from barflow.operators.keyed import latest_per_key
 from barflow.operators.messages import normalize
@@ -100,6 +101,12 @@ def message_candles_hot_symbol(spark: SparkSession, data_dir: str, symbol: str =
     return C.candles(include(newest, "symbol", [symbol]), ["time"])
 
 
+def longer_interval_bars(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The serving table's bars rolled up to 5, 15, 30 and 60 minutes and whole days."""
+    use_utc(spark)
+    return longer_bars(read(spark, data_dir, "serving_bars"))
+
+
 def symbol_day_returns(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per symbol and UTC day: the first open, the last close and the day's return.
 
@@ -259,6 +266,19 @@ SELECT row_number() OVER (ORDER BY time ASC NULLS FIRST, symbol ASC NULLS FIRST)
 FROM (SELECT symbol, time, count(*) AS n_rows FROM serving_bars GROUP BY symbol, time)
 """
 
+LONGER_INTERVAL_BARS_SQL = """
+WITH one AS (
+  SELECT symbol, time, open, high, low, close, volume FROM serving_bars WHERE time IS NOT NULL
+  QUALIFY row_number() OVER (PARTITION BY symbol, time ORDER BY event_time DESC NULLS LAST, record_id DESC) = 1
+), b AS (
+  SELECT m AS interval_minutes, one.* REPLACE (make_timestamp(epoch_us(time) // (m * 60000000) * (m * 60000000)) AS time), time AS bar_time
+  FROM one, (SELECT CAST(unnest([5, 15, 30, 60, 1440]) AS BIGINT) AS m)
+)
+SELECT interval_minutes, symbol, time, arg_min(open, bar_time) FILTER (WHERE open IS NOT NULL) AS open, max(high) AS high, min(low) AS low,
+       arg_max(close, bar_time) FILTER (WHERE close IS NOT NULL) AS close, CAST(sum(volume) AS BIGINT) AS volume, count(*) AS n_bars
+FROM b GROUP BY interval_minutes, symbol, time
+"""
+
 SYMBOL_DAY_RETURNS_SQL = """
 WITH one AS (
   SELECT symbol, time, open, close FROM serving_bars WHERE time IS NOT NULL

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from barflow.operators import messages as M
-from barflow.operators.keyed import DEFAULT_KEYS, latest_per_key
+from barflow.operators.keyed import DEFAULT_KEYS, latest_per_key, version_periods
 from barflow.operators.quality import SERVING_CORE, validate
 from barflow.schemas import SERVING_DATA_COLUMNS
 from barflow.session import use_utc
@@ -96,6 +96,27 @@ def bar_revision_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return per_key.withColumn("span_seconds", span)
 
 
+BAR_VALUES = ["time", "open", "high", "low", "close", "volume", "event_time"]
+
+
+def bar_version_periods(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every version that a bar has had, with the period it was in effect by broker time.
+
+    A key starts with its stored row, valid since an unknown time. Rows whose period holds a moment
+    are the serving table as of that moment.
+    """
+    stored = read(spark, data_dir, "serving_bars").select(*DEFAULT_KEYS, *BAR_VALUES)
+    sent = M.normalize(_messages(spark, data_dir).select("value", "partition", "offset", "timestamp")).where(F.col("record_id").isNotNull())
+    versions = stored.unionByName(sent.withColumnRenamed("timestamp", "valid_from"), allowMissingColumns=True)
+    periods = version_periods(versions, DEFAULT_KEYS, BAR_VALUES, ["partition", "offset"])
+    return periods.select(*DEFAULT_KEYS, "version", "valid_from", "valid_to", *BAR_VALUES)
+
+
+def sample_schema_loss(spark: SparkSession, data_dir: str, sample_path: str) -> DataFrame:
+    """Which payload values of the topic are lost to the schema that a stored sample file gives."""
+    return M.schema_losses(_messages(spark, data_dir), M.schema_from_sample(spark, sample_path))
+
+
 def cross_partition_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """Record ids that appear under more than one symbol across the table and the messages."""
     stored = read(spark, data_dir, "serving_bars").select("record_id", "symbol")

@@ -95,6 +95,19 @@ DEDUPE_TRADE_TICKS_SQL = """
 SELECT DISTINCT * FROM trade_ticks
 """
 
+# The price board once all trades have arrived.
+PRICE_BOARD_SQL = """
+WITH t AS (SELECT DISTINCT trade_id, symbol, trade_time, price, size, CAST(trade_time AT TIME ZONE 'UTC' AS DATE) AS day FROM trade_ticks),
+d AS (
+  SELECT symbol, day, max(trade_time) AS last_time, arg_max(price, (trade_time, trade_id)) AS last_price,
+         max(price) AS day_high, min(price) AS day_low, CAST(sum(size) AS BIGINT) AS day_volume
+  FROM t GROUP BY symbol, day
+), p AS (SELECT *, lag(last_price) OVER (PARTITION BY symbol ORDER BY day) AS prev_close FROM d)
+SELECT symbol, day, last_time, last_price, prev_close, last_price - prev_close AS change,
+       100 * (last_price - prev_close) / nullif(prev_close, 0) AS change_pct, day_high, day_low, day_volume
+FROM p QUALIFY row_number() OVER (PARTITION BY symbol ORDER BY day DESC) = 1
+"""
+
 OHLCV_BARS_FROM_TICKS_SQL = """
 WITH t AS (SELECT DISTINCT * FROM trade_ticks)
 SELECT symbol, date_trunc('minute', trade_time) AS time,

@@ -32,6 +32,9 @@ HISTORY_HEADER = ",".join(HISTORY_FIELDS)
 # The partition value Hive-style layouts use for a NULL.
 NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
+# The folder value of an empty symbol, as file names cannot tell an empty value from a NULL.
+EMPTY_PARTITION = "__EMPTY__"
+
 SERVING_DATA_SCHEMA = T.StructType([
     T.StructField("close", T.DoubleType()),
     T.StructField("event_time", T.TimestampType()),

@@ -1,7 +1,7 @@
 """The serving table on plain Parquet: partitioned writes, upserts, catalog.
 
 The table lives in one folder per symbol (``symbol=<value>``, NULL in the
-default folder) and is keyed by (symbol, record_id). Inside each symbol
+default folder, an empty symbol in one named for it) and is keyed by (symbol, record_id). Inside each symbol
 folder, rows are kept by ranges of record_id of a fixed width
 (``id_range=<n>``). A key never changes its symbol or its record id, so it
 never moves between folders, and an upsert reads and rewrites only the
@@ -23,13 +23,13 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from barflow.operators.filters import member_of
 from barflow.operators.keyed import DEFAULT_KEYS, latest_per_key, upsert, with_lineage
-from barflow.schemas import SERVING_COLUMNS, SERVING_DATA_COLUMNS, SERVING_SCHEMA
+from barflow.schemas import EMPTY_PARTITION, SERVING_COLUMNS, SERVING_DATA_COLUMNS, SERVING_SCHEMA
 
 ID_RANGE = "id_range"
 
@@ -59,6 +59,16 @@ def with_range(df: DataFrame, spec: TableSpec = TableSpec()) -> DataFrame:
     return df.withColumn(ID_RANGE, F.coalesce(F.floor(F.col(spec.range_key) / spec.ids_per_range), F.lit(0)).cast("long"))
 
 
+def folder_value(symbol: Column) -> Column:
+    """The folder value that a symbol is stored under."""
+    return F.when(symbol == "", EMPTY_PARTITION).otherwise(symbol)
+
+
+def symbol_of_folder(value: Column) -> Column:
+    """The symbol stored under a folder value; filters on it still prune folders."""
+    return F.when(value == EMPTY_PARTITION, "").otherwise(value)
+
+
 def balanced(df: DataFrame, partition_by: Sequence[str]) -> DataFrame:
     """Rows arranged for a partitioned write: few files per folder, hot folders split.
 
@@ -71,17 +81,30 @@ def balanced(df: DataFrame, partition_by: Sequence[str]) -> DataFrame:
 
 def write_table(df: DataFrame, path: str, spec: TableSpec = TableSpec(), mode: str = "errorifexists") -> None:
     """Write serving rows in their folders (symbol, then id range)."""
-    rows = with_range(df, spec)
+    rows = with_range(df, spec).withColumn(spec.partition_by, folder_value(F.col(spec.partition_by)))
     balanced(rows, spec.folders()).write.mode(mode).partitionBy(*spec.folders()).parquet(path)
 
 
+def replace_folders(rows: DataFrame, path: str, spec: TableSpec = TableSpec()) -> None:
+    """Write stored rows in place of the folders they belong to; all other folders keep their files."""
+    placed = rows.withColumn(spec.partition_by, folder_value(F.col(spec.partition_by)))
+    writer = balanced(placed, spec.folders()).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    writer.partitionBy(*spec.folders()).parquet(path)
+
+
 def read_stored(spark: SparkSession, path: str, spec: TableSpec = TableSpec()) -> DataFrame:
     """The table's rows exactly as stored, with its explicit schema.
 
     The explicit schema keeps partition values as text: ``0700`` stays
     ``0700`` and the default folder reads back as NULL.
     """
-    return spark.read.schema(stored_schema(spec)).parquet(path)
+    rows = spark.read.schema(stored_schema(spec)).parquet(path)
+    return rows.withColumn(spec.partition_by, symbol_of_folder(F.col(spec.partition_by)))
+
+
+def read_named(spark: SparkSession, name: str, spec: TableSpec = TableSpec()) -> DataFrame:
+    """The serving columns of the table registered under ``name``."""
+    return spark.table(name).withColumn(spec.partition_by, symbol_of_folder(F.col(spec.partition_by))).select(*SERVING_COLUMNS)
 
 
 def read_table(spark: SparkSession, path: str, spec: TableSpec = TableSpec()) -> DataFrame:
@@ -136,11 +159,15 @@ def touched_folders(batch: DataFrame, spec: TableSpec = TableSpec()) -> list[tup
 def in_folders(rows: DataFrame, touched: Sequence[tuple], spec: TableSpec = TableSpec()) -> DataFrame:
     """The stored rows in the ``touched`` folders.
 
-    Two short lists, of symbols and of ranges, prune the scan; a semi-join on
-    the pairs then leaves out folders that share only one of the two.
+    Two short lists, of symbols and of ranges, prune the scan. Where they also
+    name folders that share only one of the two, a semi-join on the pairs
+    leaves those out.
     """
     ranges = sorted({id_range for _, id_range in touched})
-    near = rows.where(member_of(spec.partition_by, list({symbol for symbol, _ in touched})) & F.col(ID_RANGE).isin(ranges))
+    symbols = list({symbol for symbol, _ in touched})
+    near = rows.where(member_of(spec.partition_by, symbols) & F.col(ID_RANGE).isin(ranges))
+    if len(set(touched)) == len(symbols) * len(ranges):
+        return near
     pairs = rows.sparkSession.createDataFrame(list(touched), "touched_symbol string, touched_range long")
     return near.join(pairs, near[spec.partition_by].eqNullSafe(pairs["touched_symbol"]) & (near[ID_RANGE] == pairs["touched_range"]), "left_semi")
 
@@ -158,13 +185,11 @@ def upsert_table(
     ``batch`` holds the nine data columns and, optionally, columns that order
     versions within the batch (by default the message partition and offset).
     The newest version per key within the batch competes with the stored
-    row by ``spec.policy``; a tie goes to the batch. An empty symbol shares the
-    NULL symbol's folder and is stored as NULL. Only the folders the
+    row by ``spec.policy``; a tie goes to the batch. Only the folders the
     batch touches are read and rewritten. Returns those folders as tuples
     (symbol, id range).
     """
     order = [c for c in version_order if c in batch.columns]
-    batch = batch.withColumn(spec.partition_by, F.nullif(F.col(spec.partition_by), F.lit("")))
     newest = latest_per_key(batch.select(*SERVING_DATA_COLUMNS, *[c for c in order if c not in SERVING_DATA_COLUMNS]),
                             spec.keys, order)
     newest = with_range(newest.select(*SERVING_DATA_COLUMNS), spec).persist()
@@ -176,18 +201,48 @@ def upsert_table(
         incoming = with_lineage(newest, commit_id, key="record_id", partition_by=spec.partition_by)
         columns = [*SERVING_COLUMNS, ID_RANGE]
         merged = upsert(stored, incoming, spec.keys, spec.order_by, spec.policy, columns=columns)
-        (
-            balanced(merged.select(*columns), spec.folders())
-            .write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy(*spec.folders())
-            .parquet(path)
-        )
+        replace_folders(merged.select(*columns), path, spec)
         return touched
     finally:
         newest.unpersist()
 
 
+def delete_rows(spark: SparkSession, name: str, path: str, ids: DataFrame, spec: TableSpec = TableSpec()) -> list[tuple]:
+    """Delete the rows whose record id is in the only column of ``ids``, whatever their symbol.
+
+    An id names no symbol, so its row is looked for in the id's range under every symbol; only ids and
+    folder values are read for that. Folders that hold a deleted row are rewritten without it, or
+    emptied through the table's catalog ``name`` if nothing is left; all others keep their files. Ids
+    that are not stored and repeated ids have no effect. Returns the changed folders as tuples
+    (symbol, id range).
+    """
+    ids = with_range(ids.toDF(spec.range_key).dropna().distinct(), spec).persist()
+    try:
+        ranges = [r[0] for r in ids.select(ID_RANGE).distinct().collect()]
+        stored = read_stored(spark, path, spec).where(F.col(ID_RANGE).isin(ranges))
+        found = stored.join(ids.withColumn("_deleted", F.lit(True)), [ID_RANGE, spec.range_key], "left")
+        folders = found.groupBy(*spec.folders()).agg(F.count("_deleted").alias("deleted"), F.count(F.lit(1)).alias("rows")).where("deleted > 0").collect()
+        left = [(f[0], f[1]) for f in folders if f["deleted"] < f["rows"]]
+        emptied = [(f[0], f[1]) for f in folders if f["deleted"] == f["rows"]]
+        if left:
+            rows = in_folders(read_stored(spark, path, spec), left, spec)
+            replace_folders(rows.join(ids.select(spec.range_key), spec.range_key, "left_anti").select(*rows.columns), path, spec)
+        columns = ", ".join(f"CAST(NULL AS {f.dataType.simpleString()})" for f in stored_schema(spec).fields if f.name not in spec.folders())
+        for symbol, id_range in emptied:
+            value = "NULL" if symbol is None else _quoted(symbol or EMPTY_PARTITION)
+            spark.sql(f"INSERT OVERWRITE TABLE {name} PARTITION (`{spec.partition_by}` = {value}, `{ID_RANGE}` = {id_range}) SELECT {columns} WHERE false")
+        if folders:
+            spark.catalog.refreshTable(name)
+        return left + emptied
+    finally:
+        ids.unpersist()
+
+
+def _quoted(text: str) -> str:
+    """A text as an SQL literal."""
+    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+
 def refresh_extract(df: DataFrame, path: str) -> dict[str, int]:
     """Materialise a full copy of ``df`` at ``path``, replacing any earlier copy.
 

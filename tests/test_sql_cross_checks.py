@@ -18,6 +18,8 @@ CASES = {
     "staging_candles_latest_snapshot": (
         candles.staging_candles_latest_snapshot, candles.STAGING_CANDLES_LATEST_SNAPSHOT_SQL),
     "message_candles_hot_symbol": (candles.message_candles_hot_symbol, messages.MESSAGE_CANDLES_HOT_SYMBOL_SQL),
+    "longer_interval_bars": (candles.longer_interval_bars, candles.LONGER_INTERVAL_BARS_SQL),
+    "serving_delete_sync": (table.serving_delete_sync, table.SERVING_DELETE_SYNC_SQL),
     "default_field_summary": (candles.default_field_summary, candles.DEFAULT_FIELD_SUMMARY_SQL),
     "time_ordered_series": (candles.time_ordered_series, candles.TIME_ORDERED_SERIES_SQL),
     "ohlcv_bars_from_ticks": (ticks.ohlcv_bars_from_ticks, ticks.OHLCV_BARS_FROM_TICKS_SQL),
