@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from barflow.functions.prices import NUMBER_PATTERN
+from barflow.functions.prices import NUMBER_PATTERN, finite
 from barflow.schemas import HISTORY_FIELDS, HISTORY_HEADER
 
 # The one time layout the files use, read as UTC.
@@ -42,9 +42,9 @@ def symbol_of_file(file_name: Column | str = "file_name") -> Column:
 
 
 def parse_number(text: Column) -> Column:
-    """Trimmed numeric text to a double; anything else becomes NULL."""
+    """Trimmed numeric text to a double; anything else, and a number too large for one, becomes NULL."""
     t = F.trim(text)
-    return F.when(t.rlike(NUMBER_PATTERN), t.try_cast("double"))
+    return finite(F.when(t.rlike(NUMBER_PATTERN), t.try_cast("double")))
 
 
 def parse_time(text: Column) -> Column:

@@ -37,6 +37,11 @@ def whole_volume(col: Column | str) -> Column:
     return c.try_cast("double").try_cast("long")
 
 
+def finite(number: Column) -> Column:
+    """The number, or NULL if it is infinite."""
+    return F.when(F.abs(number) < float("inf"), number)
+
+
 def number_text_to_volume(text: Column) -> Column:
     """Numeric text to a whole count, truncating toward zero; exact for all 64 bits.
 

@@ -10,6 +10,7 @@ bottom line up.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -76,20 +77,26 @@ def typed_rows(lines: DataFrame) -> DataFrame:
     )
 
 
-def constraint_reasons(max_symbol_length: int = MAX_SYMBOL_LENGTH) -> Column:
+def constraint_reasons(max_symbol_length: int = MAX_SYMBOL_LENGTH, required: Sequence[str] = HISTORY_FIELDS) -> Column:
     """The sorted names of the staging rules a row breaks."""
-    checks = [F.when(F.col(c).isNull(), F.lit(f"not_null:{c}")) for c in HISTORY_FIELDS]
+    checks = [F.when(F.col(c).isNull(), F.lit(f"not_null:{c}")) for c in required]
     checks.append(F.when(F.length("symbol") > max_symbol_length, F.lit("max_length:symbol")))
     return F.array_sort(F.array_compact(F.array(*checks)))
 
 
-def enforce(rows: DataFrame, max_symbol_length: int = MAX_SYMBOL_LENGTH) -> tuple[DataFrame, DataFrame]:
+def enforce(rows: DataFrame, max_symbol_length: int = MAX_SYMBOL_LENGTH, key: str | None = None) -> tuple[DataFrame, DataFrame]:
     """Split typed rows into (accepted, rejected); rejected rows carry ``reasons``.
 
     Both come from one projection, so accepted plus rejected is the input and
-    no row is in both.
+    no row is in both. With a primary ``key``, rows without one and all rows
+    that share one are rejected, as nothing says which of them is right.
     """
-    judged = rows.withColumn("reasons", constraint_reasons(max_symbol_length))
+    required = HISTORY_FIELDS if key is None else [key, *HISTORY_FIELDS]
+    judged = rows.withColumn("reasons", constraint_reasons(max_symbol_length, required))
+    if key is not None:
+        repeated = rows.groupBy(F.col(key).alias("_key")).agg(F.count(F.lit(1)).alias("_n")).where("_n > 1").select("_key")
+        judged = judged.join(repeated, F.col(key) == F.col("_key"), "left")
+        judged = judged.withColumn("reasons", F.when(F.col("_key").isNotNull(), F.array_sort(F.array_append("reasons", F.lit(f"unique:{key}")))).otherwise(F.col("reasons"))).drop("_key")
     accepted = judged.where(F.size("reasons") == 0).drop("reasons")
     rejected = judged.where(F.size("reasons") > 0)
     return accepted, rejected

@@ -117,6 +117,22 @@ def capture_changes(
     return joined.select(op.alias("op"), *vals).where(F.col("op").isNotNull())
 
 
+def disagreements(copy: DataFrame, source: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """One row per key on which a copy disagrees with its source, with the ``issue`` and the ``differing`` columns.
+
+    A key is ``missing`` if only the source has it, an ``orphan`` if only the copy does, and otherwise
+    ``different``. Keys and values compare NULL-safely.
+    """
+    columns = sorted(set(copy.columns) & set(source.columns))
+    joined = _side(copy, columns, "c_").join(_side(source, columns, "s_"), _same_keys(keys, "c_", "s_"), "full_outer")
+    in_copy, in_source = F.col("c__present").isNotNull(), F.col("s__present").isNotNull()
+    differs = [F.when(~F.col(f"c_{c}").eqNullSafe(F.col(f"s_{c}")), F.lit(c)) for c in columns if c not in keys]
+    differing = F.when(in_copy & in_source, F.array_compact(F.array(*differs))).otherwise(F.array().cast("array<string>"))
+    issue = F.when(~in_copy, "missing").when(~in_source, "orphan").when(F.size("differing") > 0, "different")
+    key = [F.when(in_copy, F.col(f"c_{k}")).otherwise(F.col(f"s_{k}")).alias(k) for k in keys]
+    return joined.withColumn("differing", differing).select(*key, issue.alias("issue"), "differing").where(F.col("issue").isNotNull())
+
+
 def version_periods(
     versions: DataFrame, keys: Sequence[str], values: Sequence[str], arrival: Sequence[str], version: str = "event_time", since: str = "valid_from"
 ) -> DataFrame:

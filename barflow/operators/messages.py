@@ -16,8 +16,10 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from barflow.functions.messages import decode_message, decoded_objects, message_text, normalized_fields, numbers_as_text, payload_fields
-from barflow.functions.prices import NUMBER_PATTERN
-from barflow.schemas import MESSAGE_SCHEMA, PAYLOAD_FIELDS
+from barflow.functions.lines import parse_number
+from barflow.functions.prices import NUMBER_PATTERN, finite, from_epoch_ms
+from barflow.operators.history import constraint_reasons
+from barflow.schemas import HISTORY_FIELDS, MESSAGE_SCHEMA, PAYLOAD_FIELDS, PRICE_COLUMNS
 
 POSITION = ["partition", "offset"]
 
@@ -98,6 +100,23 @@ def quarantine(messages: DataFrame) -> DataFrame:
     return judged.where(F.col("reason").isNotNull()).select("partition", "offset", "reason", "value")
 
 
+def staging_changes(messages: DataFrame, path: str = "payload") -> DataFrame:
+    """Staging rows as sent in messages with a value, unrounded, with ``reasons`` why one can't be applied.
+
+    A message that can't be decoded has its fault as the only reason; any other names every staging
+    rule that its row breaks.
+    """
+    sent = decoded(messages.where(F.col("value").isNotNull()))
+    fault = F.when(F.col("_m").isNull(), "malformed").when(F.col("_m").getField(path).isNull(), "no_row")
+    rows = sent.select("value", *POSITION, fault.alias("fault"), *payload_fields(F.col("_m"), path))
+    typed = rows.withColumns({
+        **{c: finite(F.col(c)) for c in PRICE_COLUMNS}, "volume": parse_number(F.col("volume")),
+        "time": from_epoch_ms("time"), "event_time": from_epoch_ms("event_time"),
+    })
+    rules = constraint_reasons(required=["record_id", *HISTORY_FIELDS])
+    return typed.withColumn("reasons", F.when(F.col("fault").isNotNull(), F.array("fault")).otherwise(rules)).drop("fault")
+
+
 def deleted_ids(messages: DataFrame) -> DataFrame:
     """The distinct record ids that tombstones (messages without a value) name in their keys.
 

@@ -109,8 +109,15 @@ def sequence(
 def position_at(df: DataFrame, order_by: Sequence[str], n: int) -> DataFrame:
     """The row at 0-based position ``n`` in ``order_by`` order, or no row.
 
-    Rows are numbered by :func:`sequence`, so no task holds more than its range.
+    The first column of the order is a timestamp. Rows are counted per day, a running sum over the
+    days finds the one that holds the position, and only that day's rows are sorted. The plan is the
+    same for every ``n``, and nothing is written.
     """
-    if n < 0:
-        return df.limit(0)
-    return sequence(df, order_by, name="_pos").where(F.col("_pos") == n).drop("_pos")
+    day = F.date_trunc("day", order_by[0])
+    days = df.groupBy(day.alias("_day")).agg(F.count(F.lit(1)).alias("_n"))
+    earlier = Window.orderBy(F.col("_day").asc_nulls_first()).rowsBetween(Window.unboundedPreceding, -1)
+    days = days.withColumn("_before", F.coalesce(F.sum("_n").over(earlier), F.lit(0)))
+    chosen = days.where((F.col("_before") <= n) & (F.col("_before") + F.col("_n") > n)).drop("_n")
+    rows = df.join(F.broadcast(chosen), day.eqNullSafe(F.col("_day")))
+    place = F.row_number().over(Window.partitionBy("_day").orderBy(*sort_columns(_parse(order_by))))
+    return rows.withColumn("_pos", F.col("_before") + place - 1).where(F.col("_pos") == n).select(*df.columns)

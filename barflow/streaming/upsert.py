@@ -19,8 +19,10 @@ versions it carries tie with themselves, so the table ends the same.
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
+from functools import partial
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -28,10 +30,11 @@ from pyspark.sql.streaming import StreamingQuery
 from barflow.operators.candles import candles
 from barflow.operators.filters import member_of
 from barflow.operators.messages import judged_bars
-from barflow.schemas import SERVING_DATA_COLUMNS
+from barflow.schemas import CANDLE_MEASURES, SERVING_DATA_COLUMNS
 from barflow.session import running_stream
 from barflow.sources.commits import commit_for_batch
-from barflow.sources.serving import TableSpec, read_table, sync_catalog, upsert_table
+from barflow.sources.serving import TableSpec, balanced, folder_value, read_stored, read_table, symbol_of_folder, sync_catalog, upsert_table
+from barflow.sources.tables import path_missing
 
 # Processing-time trigger of the live candle table.
 CANDLE_REFRESH = "30 seconds"
@@ -47,8 +50,12 @@ def apply_batch(
     quarantine_path: str,
     spec: TableSpec = TableSpec(),
     catalog_name: str | None = None,
+    before_write: Callable[[DataFrame], None] | None = None,
 ) -> list[str | None]:
-    """Quarantine, normalise and upsert one batch of transport rows; returns the symbols it touched."""
+    """Quarantine, normalise and upsert one batch of transport rows; returns the symbols it touched.
+
+    ``before_write`` is called with the usable bars before the table changes.
+    """
     judged = judged_bars(batch).persist()
     try:
         (
@@ -60,6 +67,8 @@ def apply_batch(
             .parquet(quarantine_path)
         )
         usable = judged.where(F.col("reason").isNull()).select(*SERVING_DATA_COLUMNS, "partition", "offset")
+        if before_write is not None:
+            before_write(usable)
         touched = upsert_table(spark, usable, table_path, commit_id, spec)
         if catalog_name:
             sync_catalog(spark, catalog_name, table_path, spec, written=touched)
@@ -78,9 +87,11 @@ def start_upsert(
     catalog_name: str | None = None,
     trigger: dict | None = None,
     after_batch: Callable[[int, list], None] | None = None,
+    before_write: Callable[[int, DataFrame], None] | None = None,
 ) -> StreamingQuery:
     """Start the named upsert query over a stream of transport rows.
 
+    ``before_write`` is called with the batch id and the usable bars before they are applied.
     ``after_batch`` is called with the batch id and the touched symbols once
     a batch is applied and before its offsets are committed.
     """
@@ -91,7 +102,8 @@ def start_upsert(
         nonlocal commit_id
         stream_id = running_stream(spark)
         commit_id = commit_for_batch(spark, f"{table_path}/_commits", stream_id, batch_id, table_path, latest=commit_id)
-        touched = apply_batch(spark, batch, stream_id, batch_id, commit_id, table_path, quarantine_path, spec, catalog_name)
+        before = partial(before_write, batch_id) if before_write else None
+        touched = apply_batch(spark, batch, stream_id, batch_id, commit_id, table_path, quarantine_path, spec, catalog_name, before)
         if after_batch is not None:
             after_batch(batch_id, touched)
 
@@ -104,20 +116,45 @@ def start_upsert(
     return writer.start()
 
 
+def changed_days(spark: SparkSession, bars: DataFrame, table_path: str, spec: TableSpec = TableSpec()) -> DataFrame:
+    """(symbol, day) of the bars and of the stored rows they may replace, which can lie on another day."""
+    keys = bars.select(*[F.col(k).alias(f"_{k}") for k in spec.keys]).distinct()
+    same = [F.col(k).eqNullSafe(F.col(f"_{k}")) for k in spec.keys]
+    replaced = read_stored(spark, table_path, spec).join(keys, same, "left_semi")
+    return bars.select("symbol", F.to_date("time").alias("day")).union(replaced.select("symbol", F.to_date("time"))).distinct()
+
+
+def _store_candles(rows: DataFrame, candle_path: str, mode: str) -> None:
+    """Write candles in a folder per symbol and day, replacing the whole table (static) or their folders (dynamic)."""
+    placed = rows.withColumn("symbol", folder_value(F.col("symbol")))
+    balanced(placed, ["symbol", "day"]).write.mode("overwrite").option("partitionOverwriteMode", mode).partitionBy("symbol", "day").parquet(candle_path)
+
+
+def rebuild_candles(spark: SparkSession, table_path: str, candle_path: str, spec: TableSpec = TableSpec()) -> None:
+    """Compute the candles of the whole upserted table."""
+    rows = candles(read_table(spark, table_path, spec), ["symbol", "time"])
+    _store_candles(rows.withColumn("day", F.to_date("time")), candle_path, "static")
+
+
 def refresh_candles(
-    spark: SparkSession, table_path: str, candle_path: str, symbols: list[str | None], spec: TableSpec = TableSpec()
+    spark: SparkSession, table_path: str, candle_path: str, days: Sequence[tuple], spec: TableSpec = TableSpec()
 ) -> None:
-    """Recompute the candles of ``symbols`` from the upserted table and replace just their partitions."""
-    if not symbols:
+    """Recompute the candles of some (symbol, day) pairs from the upserted table and replace just their folders.
+
+    A day that has no bars left is stored as one row without bars, which readers leave out.
+    """
+    if not days:
         return
-    bars = read_table(spark, table_path, spec).where(member_of("symbol", symbols))
-    (
-        candles(bars, ["symbol", "time"])
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("symbol")
-        .parquet(candle_path)
-    )
+    dated = sorted(day for _, day in days if day is not None)
+    within = F.col("time").isNull()
+    if dated:
+        within = within | ((F.col("time") >= F.lit(dated[0])) & (F.col("time") < F.date_add(F.lit(dated[-1]), 1)))
+    pairs = spark.createDataFrame(list(days), "_symbol string, _day date")
+    near = read_table(spark, table_path, spec).where(member_of("symbol", list({symbol for symbol, _ in days})) & within)
+    bars = near.join(pairs, F.col("symbol").eqNullSafe(F.col("_symbol")) & F.to_date("time").eqNullSafe(F.col("_day")), "left_semi")
+    fresh = candles(bars, ["symbol", "time"]).withColumn("day", F.to_date("time"))
+    emptied = pairs.select(F.col("_symbol").alias("symbol"), F.col("_day").alias("day"), F.lit(0).cast("long").alias("n_rows"))
+    _store_candles(fresh.unionByName(emptied, allowMissingColumns=True), candle_path, "dynamic")
 
 
 def start_live_candles(
@@ -129,34 +166,53 @@ def start_live_candles(
     query_name: str = "serving_live_candles",
     spec: TableSpec = TableSpec(),
     catalog_name: str | None = None,
-    every: str = CANDLE_REFRESH,
+    trigger: dict | None = None,
 ) -> StreamingQuery:
-    """Upsert each micro-batch, then recompute candles for the symbols it touched.
+    """Upsert each micro-batch, then recompute candles for the symbols and days it changed.
 
+    The first batch of a checkpoint builds the candles of the whole table.
     Candles are recomputed from the upserted table rather than kept as a
     running aggregate, so a revised bar counts once, with its winning
-    version.
+    version. The days are recorded before the table changes: a batch repeated
+    after a failure no longer finds the day that a bar has left.
     """
     spark = stream.sparkSession
 
+    def record(batch_id: int) -> str:
+        return f"{candle_path.rstrip('/')}_days/stream_id={running_stream(spark)}/batch={batch_id}"
+
+    def recorded(batch_id: int) -> list[tuple]:
+        try:
+            return [tuple(r) for r in spark.read.schema("symbol string, day date").parquet(record(batch_id)).distinct().collect()]
+        except AnalysisException as error:
+            if not path_missing(error):
+                raise
+            return []
+
+    def before(batch_id: int, bars: DataFrame) -> None:
+        if batch_id and not recorded(batch_id):
+            changed_days(spark, bars, table_path, spec).write.mode("overwrite").parquet(record(batch_id))
+
     def after(batch_id: int, touched: list) -> None:
-        refresh_candles(spark, table_path, candle_path, touched, spec)
+        if batch_id:
+            refresh_candles(spark, table_path, candle_path, recorded(batch_id), spec)
+        else:
+            rebuild_candles(spark, table_path, candle_path, spec)
 
     return start_upsert(
         stream, table_path, checkpoint, quarantine_path, query_name, spec, catalog_name,
-        trigger={"processingTime": every}, after_batch=after,
+        trigger=trigger or {"processingTime": CANDLE_REFRESH}, after_batch=after, before_write=before,
     )
 
 
 def read_candles(spark: SparkSession, candle_path: str) -> DataFrame:
     """The live candle table, symbol restored as text from its folders."""
-    from barflow.schemas import CANDLE_MEASURES
-
     schema = (
         "time timestamp, n_rows bigint, avg_open double, spread_open_close double, body_end double, "
-        "avg_low double, spread_high_low double, wick_end double, direction string, symbol string"
+        "avg_low double, spread_high_low double, wick_end double, direction string, symbol string, day date"
     )
-    return spark.read.schema(schema).parquet(candle_path).select("symbol", "time", *CANDLE_MEASURES)
+    rows = spark.read.schema(schema).parquet(candle_path).where(F.col("n_rows") > 0)
+    return rows.select(symbol_of_folder(F.col("symbol")).alias("symbol"), "time", *CANDLE_MEASURES)
 
 
 def quarantine_summary(spark: SparkSession, quarantine_path: str) -> DataFrame:

@@ -52,10 +52,10 @@ def test_position_lookup_never_wraps(spark, n, expected):
     assert (got[0].record_id if got else None) == expected
 
 
-def test_position_lookup_large_n_uses_numbering(spark):
-    bars = spark.range(0, 50).select(F.col("id").alias("record_id"), F.col("id").cast("timestamp").alias("time"))
-    got = position_at(bars, ["time", "record_id"], 37).collect()
-    assert [r.record_id for r in got] == [37]
+def test_positions_run_on_over_days(spark):
+    # Twenty hours apart, two bars each time.
+    bars = spark.range(0, 50).select(F.col("id").alias("record_id"), (F.floor(F.col("id") / 2) * 72_000).cast("timestamp").alias("time"))
+    assert [[r.record_id for r in position_at(bars, ["time", "record_id"], n).collect()] for n in (0, 3, 37, 49, 50)] == [[0], [3], [37], [49], []]
 
 
 def _message(payload) -> bytes:

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from barflow.plans import candles, feeds, history, messages, quality, serving, staging, table, ticks
+from barflow.plans import candles, feeds, full_run, history, messages, quality, serving, staging, table, ticks
 from barflow.schemas import SERVING_DATA_COLUMNS
 from compare import assert_same
 
@@ -19,6 +19,9 @@ CASES = {
         candles.staging_candles_latest_snapshot, candles.STAGING_CANDLES_LATEST_SNAPSHOT_SQL),
     "message_candles_hot_symbol": (candles.message_candles_hot_symbol, messages.MESSAGE_CANDLES_HOT_SYMBOL_SQL),
     "longer_interval_bars": (candles.longer_interval_bars, candles.LONGER_INTERVAL_BARS_SQL),
+    "serving_source_reconciliation": (table.serving_source_reconciliation, table.SERVING_SOURCE_RECONCILIATION_SQL),
+    "staging_restore_from_log": (staging.staging_restore_from_log, staging.STAGING_RESTORE_FROM_LOG_SQL),
+    "history_to_chart_run": (full_run.history_to_chart_run, full_run.HISTORY_TO_CHART_RUN_SQL),
     "serving_delete_sync": (table.serving_delete_sync, table.SERVING_DELETE_SYNC_SQL),
     "default_field_summary": (candles.default_field_summary, candles.DEFAULT_FIELD_SUMMARY_SQL),
     "time_ordered_series": (candles.time_ordered_series, candles.TIME_ORDERED_SERIES_SQL),

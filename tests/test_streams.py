@@ -2,15 +2,22 @@
 
 from __future__ import annotations
 
+import glob
 import json
+import os
 
+import pytest
+from pyspark.errors import StreamingQueryException
+
+from barflow.operators.candles import candles
 from barflow.schemas import SERVING_SCHEMA, TRANSPORT_SCHEMA
 from barflow.session import unique_name
 from barflow.sources.history import stream_lines
 from barflow.sources.serving import read_table, write_table
 from barflow.sources.topic import read_landed_topic
 from barflow.streaming.backfill import read_staging, start_backfill
-from barflow.streaming.upsert import quarantine_summary, start_upsert
+from barflow.streaming import upsert
+from barflow.streaming.upsert import quarantine_summary, read_candles, start_live_candles, start_upsert
 
 
 def test_a_second_backfill_keeps_the_first_ones_rows(spark, tmp_path):
@@ -42,3 +49,52 @@ def test_a_second_upsert_stream_commits_after_the_first(spark, tmp_path):
     assert sorted(commits) == [1, 2, 9]
     assert commits[9] < commits[1] < commits[2]
     assert [(r.batch_id, r.reason, r.n_messages) for r in quarantine_summary(spark, f"{tmp_path}/rejected").collect()] == [(0, "malformed", 1)] * 2
+
+
+def folders(path: str) -> dict[str, frozenset]:
+    """Data files by folder below ``path``."""
+    names = glob.glob(f"{path}/*/*/*.parquet")
+    return {os.path.relpath(f, path): frozenset(n for n in names if os.path.dirname(n) == f) for f in map(os.path.dirname, names)}
+
+
+@pytest.mark.parametrize("fail_at", [None, 1])
+def test_candles_are_recomputed_for_changed_days_only(spark, tmp_path, monkeypatch, fail_at):
+    hour, day = 3_600_000, 86_400_000
+    # Bars made up for the test: (id, symbol, time, open, event time); each list is one micro-batch.
+    batches = [
+        [(1, "A", 0, 1.0, 0), (2, "A", day, 2.0, 0), (3, None, 0, 3.0, 0), (4, "", 0, 4.0, 0), (5, "B", 0, 5.0, 0)],
+        [(2, "A", 3 * day, 2.5, 1)],  # moves to another day and leaves its old one empty
+        [(1, "A", hour, 1.5, 1), (6, "A", hour, 6.0, 1), (3, None, 0, 9.0, -1)],  # the last one is outdated
+    ]
+    table, candle_path = f"{tmp_path}/serving", f"{tmp_path}/candles"
+    write_table(spark.createDataFrame([], SERVING_SCHEMA), table)
+    refresh, failed = upsert.refresh_candles, []
+
+    def failing(*args):
+        """Fail once after the table was changed and before its candles are."""
+        if fail_at and not failed:
+            failed.append(1)
+            raise RuntimeError("stopped between the table and its candles")
+        refresh(*args)
+
+    monkeypatch.setattr(upsert, "refresh_candles", failing)
+    changed = []
+    for n, batch in enumerate(batches):
+        values = [{"record_id": i, "symbol": s, "time": t, "open": p, "high": p + 1, "low": p - 1, "close": p, "volume": 1, "event_time": e} for i, s, t, p, e in batch]
+        rows = [(None, bytearray(json.dumps({"payload": v}).encode()), "bars", 0, 10 * n + k, None, 0) for k, v in enumerate(values)]
+        spark.createDataFrame(rows, TRANSPORT_SCHEMA).coalesce(1).write.mode("append").parquet(f"{tmp_path}/topic")
+        before = folders(candle_path)
+        for _ in range(2):
+            stream = read_landed_topic(spark, f"{tmp_path}/topic")
+            query = start_live_candles(stream, table, candle_path, f"{tmp_path}/checkpoint", f"{tmp_path}/rejected", unique_name("candles"), trigger={"availableNow": True})
+            try:
+                query.awaitTermination()
+                break
+            except StreamingQueryException:
+                assert failed
+        now = folders(candle_path)
+        changed.append({f for f in now if now[f] != before.get(f)})
+        want = candles(read_table(spark, table), ["symbol", "time"]).collect()
+        assert sorted(map(tuple, read_candles(spark, candle_path).collect()), key=str) == sorted(map(tuple, want), key=str)
+    assert changed[1] == {"symbol=A/day=1970-01-02", "symbol=A/day=1970-01-04"}
+    assert changed[2] == {"symbol=A/day=1970-01-01", "symbol=__HIVE_DEFAULT_PARTITION__/day=1970-01-01"}
