@@ -30,15 +30,18 @@ _WORD = re.compile(rb"\S+\s*")
 
 
 def _doc_key() -> Column:
-    """The document's place in the order; rows without a doc_id come last, as one document."""
-    return F.coalesce(F.col("doc_id").cast("long"), F.lit(2**63 - 1))
+    """The document's place in the order; rows without a doc_id come last, in the order of their texts' hashes."""
+    return F.coalesce(F.col("doc_id").cast("long"), F.shiftrightunsigned(F.xxhash64("text"), 3) + F.lit(3 * 2**61))
 
 
-def _later_copies(docs: DataFrame) -> DataFrame:
-    """The documents whose whole text is that of an earlier one."""
-    texts = docs.select("doc", F.xxhash64("text").alias("a"), F.xxhash64(F.lit(1), "text").alias("b"))
+def _later_copies(docs: DataFrame, window: int) -> DataFrame:
+    """For each document, the hashes of its rows' texts that are whole copies of an earlier document's.
+
+    Texts too short for a window are left out, as they lose nothing.
+    """
+    texts = docs.filter(F.length("text") >= 2 * window - 1).select("doc", F.xxhash64("text").alias("a"), F.xxhash64(F.lit(1), "text").alias("b"))
     first = texts.groupBy("a", "b").agg(F.min("doc").alias("first"), F.max("doc").alias("last")).filter("first < last")
-    return texts.join(first, ["a", "b"]).filter("doc > first").select("doc", F.lit(True).alias("copy")).distinct()
+    return texts.join(first, ["a", "b"]).filter("doc > first").groupBy("doc").agg(F.collect_set("a").alias("copies"))
 
 
 def _levels(window: int, shortest: int) -> list[int]:
@@ -141,13 +144,14 @@ def remove_repeats(docs: DataFrame, window: int = 20, shortest: int = 5) -> Data
     Documents with fewer words than ``window`` lose nothing; null and empty
     texts have no words. Rows that share a doc_id count as one document at the
     same places: none is earlier than the other. Rows without a doc_id come
-    after all others. Columns of ``docs`` named n_words or n_removed are
+    after all others, and those with equal texts count as one document. Columns of ``docs`` named n_words or n_removed are
     replaced; further ones are kept.
     """
     columns = [c for c in docs.columns if c not in ("text", "n_words", "n_removed")]
     kinds = dict(docs.dtypes)
     docs = docs.select(*(F.col(c).alias(f"_{c}") for c in columns), "text", _doc_key().alias("doc"))
-    docs = docs.join(_later_copies(docs), "doc", "left")
+    copy = F.when(F.array_contains("copies", F.xxhash64("text")), True)
+    docs = docs.join(_later_copies(docs, window), "doc", "left").withColumn("copy", copy).drop("copies")
     firsts = docs.filter("copy is null").drop("copy")
     texts, before = firsts, 0
     for length in _levels(window, shortest):

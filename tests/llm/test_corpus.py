@@ -263,3 +263,11 @@ def test_empty_tables_give_empty_results(empty):
     assert ngram_join.near_duplicates(empty).count() == 0
     assert substring_dedup.remove_repeats(empty).count() == 0
     assert license_scan.scan_licenses(empty).count() == 0
+
+
+def test_a_copy_takes_no_other_text_of_its_doc_id_with_it(spark):
+    # Made-up rows: a repeated doc_id and rows without one, each with a copy of an earlier text among them.
+    texts = [(1, sentence(50)), (2, sentence(50)), (2, sentence(51)), (None, sentence(50)), (None, sentence(52)), (None, None), (None, ""), (3, sentence(52) + " more")]
+    rows = spark.createDataFrame(texts, "doc_id long, text string").repartition(3)
+    left = sorted(((r["doc_id"] or 9, r["text"] or "") for r in substring_dedup.remove_repeats(rows).collect()))
+    assert left == sorted([(1, sentence(50)), (2, ""), (2, sentence(51)), (9, ""), (9, ""), (9, ""), (9, ""), (3, sentence(52) + " more")])
