@@ -94,6 +94,22 @@ def judged_bars(messages: DataFrame) -> DataFrame:
     return decoded(messages).select("value", *POSITION, _reason().alias("reason"), *normalized_fields(F.col("_m")))
 
 
+def repaired_bars(messages: DataFrame) -> DataFrame:
+    """Each message's quarantine reason and bar columns, with a lost record id taken from the message key.
+
+    ``repaired`` is true where the payload is an object without a record id and the key is a UTF-8 JSON
+    object with an integer one.
+    """
+    key = T.StructType([T.StructField("record_id", T.LongType())])
+    from_key = decode_message("key", key).getField("record_id")
+    lost = (F.col("reason") == "no_record_id") & F.col("is_object") & F.col("key_id").isNotNull()
+    rows = decoded(messages).select(
+        "value", *POSITION, _reason().alias("reason"), F.col("_m.payload").isNotNull().alias("is_object"), from_key.alias("key_id"), *normalized_fields(F.col("_m"))
+    )
+    rows = rows.withColumn("repaired", F.coalesce(lost, F.lit(False)))
+    return rows.withColumn("record_id", F.when(F.col("repaired"), F.col("key_id")).otherwise(F.col("record_id"))).drop("is_object", "key_id")
+
+
 def quarantine(messages: DataFrame) -> DataFrame:
     """Messages that cannot be applied, with their reason."""
     judged = quarantine_reason(messages)

@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
+from barflow.operators.history import data_lines
 from barflow.schemas import HISTORY_FIELDS
 
 
@@ -60,14 +61,10 @@ def stream_line_table(reader: DataStreamReader, path: str, files_per_batch: int
 
 
 def read_csv(spark: SparkSession, path: str) -> DataFrame:
-    """The plain CSV scan: the header names the columns and values stay strings."""
-    return (
-        spark.read.option("header", "true")
-        .option("inferSchema", "false")
-        .option("ignoreLeadingWhiteSpace", "false")
-        .option("ignoreTrailingWhiteSpace", "false")
-        .option("mode", "PERMISSIVE")
-        .schema(", ".join(f"{c} string" for c in HISTORY_FIELDS))
-        .csv(path)
-        .withColumn("file_name", F.col("_metadata.file_name"))
-    )
+    """The bar lines of CSV files as text columns named by the header, with their file's name.
+
+    Lines are split as they are everywhere else, since Spark's CSV reader cannot tell an empty field
+    from a missing one. The files quote no values.
+    """
+    lines = spark.read.text(path).select(F.col("_metadata.file_name").alias("file_name"), F.lit(None).cast("long").alias("line_no"), F.col("value").alias("line"))
+    return data_lines(lines).select(*HISTORY_FIELDS, "file_name")

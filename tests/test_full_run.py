@@ -9,6 +9,7 @@ from barflow.operators.keyed import disagreements
 from barflow.operators.messages import deleted_ids, staging_changes
 from barflow.plans.full_run import run_all_stages
 from barflow.plans.staging import restored_rows
+from barflow.plans.table import replayed_messages
 from barflow.schemas import STAGING_SCHEMA
 from barflow.sources.serving import read_named
 
@@ -68,3 +69,18 @@ def test_a_copy_is_audited_key_by_key(spark):
     source = spark.createDataFrame([("A", 1, 1.0, None), (None, 1, 2.0, None), ("b", 2, 1.0, 1), ("", 3, None, 1)], schema)
     got = {tuple(r)[:3] + (tuple(r[3]),) for r in disagreements(copy, source, ["symbol", "record_id"]).collect()}
     assert got == {(None, 1, "different", ("close", "time")), ("B", 2, "orphan", ()), ("b", 2, "missing", ()), ("", 3, "different", ("close",))}
+
+
+def test_lost_ids_are_taken_from_the_key_without_undoing_newer_versions(spark):
+    def message(key: str, record_id: str, event_time: int) -> tuple[bytes, bytes]:
+        return key.encode(), f'{{"payload": {{{record_id}"symbol": "A", "event_time": {event_time}}}}}'.encode()
+
+    # Messages made up for the test.
+    sent = [
+        message('{"record_id": 1}', "", 5000), message('{"record_id": 1}', '"record_id": 1, ', 5000), message('{"record_id": 2}', "", 1000), message('{"record_id": 3}', "", 3000),
+        message('{"record_id": 3}', '"record_id": null, ', 4000), message('{"record_id": "4"}', "", 1), message("4", "", 1), (b'{"record_id": 5}', b'{"payload": 7}'), (b'{"record_id": 6}', None),
+    ]
+    messages = spark.createDataFrame([(k, v, 0, n) for n, (k, v) in enumerate(sent)], "key binary, value binary, partition int, offset long")
+    stored = spark.createDataFrame([("A", 2, dt.datetime(1970, 1, 1, 0, 0, 1)), ("A", 3, dt.datetime(1970, 1, 1, 0, 0, 3))], "symbol string, record_id long, event_time timestamp")
+    got = {r.offset: (r.outcome, r.record_id) for r in replayed_messages(stored, messages).collect()}
+    assert got == {0: ("outdated", 1), 2: ("applied", 2), 3: ("outdated", 3), 4: ("applied", 3), 5: ("unrepairable", None), 6: ("unrepairable", None), 7: ("unrepairable", None)}

@@ -36,3 +36,10 @@ def test_read_csv_keeps_text(spark, tmp_path):
     assert len(rows) == 2
     assert {r.volume for r in rows} == {"200", "1.0e+02"}
     assert all(r.file_name == "AAPL_1min_2023-02_000.csv" for r in rows)
+
+
+def test_an_empty_field_is_not_a_missing_one(spark, tmp_path):
+    # An invented line with an empty field and one that is too short.
+    (tmp_path / "A_1min.csv").write_text('time,open,high,low,close,volume\n2023-02-27 09:31:00,,,1,1,2\n2023-02-27 09:30:00,1\n')
+    rows = {r.time[-5:]: (r.open, r.high, r.volume) for r in read_csv(spark, str(tmp_path)).collect()}
+    assert rows == {"31:00": ("", "", "2"), "30:00": ("1", None, None)}

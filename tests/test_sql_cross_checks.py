@@ -20,6 +20,7 @@ CASES = {
     "message_candles_hot_symbol": (candles.message_candles_hot_symbol, messages.MESSAGE_CANDLES_HOT_SYMBOL_SQL),
     "longer_interval_bars": (candles.longer_interval_bars, candles.LONGER_INTERVAL_BARS_SQL),
     "serving_source_reconciliation": (table.serving_source_reconciliation, table.SERVING_SOURCE_RECONCILIATION_SQL),
+    "missed_bars_backfill": (table.missed_bars_backfill, table.MISSED_BARS_BACKFILL_SQL),
     "staging_restore_from_log": (staging.staging_restore_from_log, staging.STAGING_RESTORE_FROM_LOG_SQL),
     "history_to_chart_run": (full_run.history_to_chart_run, full_run.HISTORY_TO_CHART_RUN_SQL),
     "serving_delete_sync": (table.serving_delete_sync, table.SERVING_DELETE_SYNC_SQL),
