@@ -64,9 +64,13 @@ def folder_value(symbol: Column) -> Column:
     return F.when(symbol == "", EMPTY_PARTITION).otherwise(symbol)
 
 
-def symbol_of_folder(value: Column) -> Column:
-    """The symbol stored under a folder value; filters on it still prune folders."""
-    return F.when(value == EMPTY_PARTITION, "").otherwise(value)
+def with_true_symbols(rows: DataFrame, column: str = "symbol") -> DataFrame:
+    """Rows read from folders, with the empty symbol in place of its folder value.
+
+    Its folder is read on its own, so that a filter on symbols reaches the other ones as it is.
+    """
+    empty = F.col(column).eqNullSafe(EMPTY_PARTITION)
+    return rows.where(~empty).unionByName(rows.where(empty).withColumn(column, F.lit("")))
 
 
 def balanced(df: DataFrame, partition_by: Sequence[str]) -> DataFrame:
@@ -98,25 +102,25 @@ def read_stored(spark: SparkSession, path: str, spec: TableSpec = TableSpec()) -
     The explicit schema keeps partition values as text: ``0700`` stays
     ``0700`` and the default folder reads back as NULL.
     """
-    rows = spark.read.schema(stored_schema(spec)).parquet(path)
-    return rows.withColumn(spec.partition_by, symbol_of_folder(F.col(spec.partition_by)))
+    return with_true_symbols(spark.read.schema(stored_schema(spec)).parquet(path), spec.partition_by)
 
 
 def read_named(spark: SparkSession, name: str, spec: TableSpec = TableSpec()) -> DataFrame:
     """The serving columns of the table registered under ``name``."""
-    return spark.table(name).withColumn(spec.partition_by, symbol_of_folder(F.col(spec.partition_by))).select(*SERVING_COLUMNS)
+    return with_true_symbols(spark.table(name).select(*SERVING_COLUMNS), spec.partition_by)
 
 
 def read_table(spark: SparkSession, path: str, spec: TableSpec = TableSpec()) -> DataFrame:
     """The table as users see it: the 14 serving columns, ``_file_name`` filled in."""
-    stored = read_stored(spark, path, spec)
-    return stored.select(
+    stored = spark.read.schema(stored_schema(spec)).parquet(path)
+    rows = stored.select(
         *[
             F.coalesce(F.col("_file_name"), F.col("_metadata.file_name")).alias("_file_name")
             if c == "_file_name" else F.col(c)
             for c in SERVING_COLUMNS
         ]
     )
+    return with_true_symbols(rows, spec.partition_by)
 
 
 # Folders this process has already recorded in the catalog, per table.

@@ -33,7 +33,7 @@ from barflow.operators.messages import judged_bars
 from barflow.schemas import CANDLE_MEASURES, SERVING_DATA_COLUMNS
 from barflow.session import running_stream
 from barflow.sources.commits import commit_for_batch
-from barflow.sources.serving import TableSpec, balanced, folder_value, read_stored, read_table, symbol_of_folder, sync_catalog, upsert_table
+from barflow.sources.serving import TableSpec, balanced, folder_value, read_stored, read_table, sync_catalog, upsert_table, with_true_symbols
 from barflow.sources.tables import path_missing
 
 # Processing-time trigger of the live candle table.
@@ -212,7 +212,7 @@ def read_candles(spark: SparkSession, candle_path: str) -> DataFrame:
         "avg_low double, spread_high_low double, wick_end double, direction string, symbol string, day date"
     )
     rows = spark.read.schema(schema).parquet(candle_path).where(F.col("n_rows") > 0)
-    return rows.select(symbol_of_folder(F.col("symbol")).alias("symbol"), "time", *CANDLE_MEASURES)
+    return with_true_symbols(rows.select("symbol", "time", *CANDLE_MEASURES))
 
 
 def quarantine_summary(spark: SparkSession, quarantine_path: str) -> DataFrame:
