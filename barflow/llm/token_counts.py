@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import base64
 import os
+import re
 from collections.abc import Iterator
 from functools import cache
 
@@ -22,26 +23,41 @@ from pyspark.sql import functions as F
 #: How the vocabulary splits a text before merging bytes.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
+#: White space too long for PATTERN, whose search would run out of stack.
+LONG_SPACES = re.compile("[\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]{1000,}")
+
 COUNTS = "doc_id long, n_tokens long, sections array<struct<start: long, end: long, tokens: long>>"
 
 
 @cache
-def load_encoding(path: str) -> tuple[tiktoken.Encoding, np.ndarray]:
-    """The encoding in a file of base64 tokens with ranks, and each token's length in bytes."""
+def load_encoding(path: str) -> tuple[tiktoken.Encoding, tiktoken.Encoding, np.ndarray]:
+    """The encoding in a file of base64 tokens with ranks, the same for white space alone, and each token's length in bytes."""
     with open(path, "rb") as lines:
         ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
     lengths = np.zeros(max(ranks.values()) + 1, np.int64)
     lengths[[*ranks.values()]] = [*map(len, ranks)]
-    return tiktoken.Encoding(os.path.basename(path), pat_str=PATTERN, mergeable_ranks=ranks, special_tokens={}), lengths
+    name = os.path.basename(path)
+    whole, spaces = (tiktoken.Encoding(name, pat_str=pattern, mergeable_ranks=ranks, special_tokens={}) for pattern in (PATTERN, r"\s+"))
+    return whole, spaces, lengths
+
+
+def encode(text: str, encoding: tiktoken.Encoding, spaces: tiktoken.Encoding) -> list[int]:
+    """The tokens of ``text``. PATTERN takes white space up to the last one before a word as one piece, so long runs are encoded on their own."""
+    tokens, at = [], 0
+    for run in LONG_SPACES.finditer(text):
+        end = run.end() - (run.end() < len(text))
+        tokens += encoding.encode_ordinary(text[at : run.start()]) + spaces.encode_ordinary(text[run.start() : end])
+        at = end
+    return tokens + encoding.encode_ordinary(text[at:])
 
 
-def section_tokens(text: str, encoding: tiktoken.Encoding, lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def section_tokens(text: str, encoding: tiktoken.Encoding, spaces: tiktoken.Encoding, lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Where each line of ``text`` ends, in characters, and how many tokens begin in it. A line keeps its line break."""
     data = np.frombuffer(text.encode(), np.uint8)
     ends = np.flatnonzero(data == 10) + 1
     if len(data) and (not len(ends) or ends[-1] < len(data)):
         ends = np.append(ends, len(data))
-    sizes = lengths[encoding.encode_ordinary(text)] if text else np.empty(0, np.int64)
+    sizes = lengths[encode(text, encoding, spaces)] if text else np.empty(0, np.int64)
     tokens = np.searchsorted(np.cumsum(sizes) - sizes, ends)
     characters = np.cumsum((data & 0xC0) != 0x80)
     return characters[ends - 1] if len(ends) else ends, np.diff(tokens, prepend=0)
@@ -57,9 +73,9 @@ def count_tokens(docs: DataFrame, vocabulary: str) -> DataFrame:
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoding, lengths = load_encoding(vocabulary)
+        encoding = load_encoding(vocabulary)
         for batch in batches:
-            found = [section_tokens(t.as_py() or "", encoding, lengths) for t in batch["text"]]
+            found = [section_tokens(t.as_py() or "", *encoding) for t in batch["text"]]
             offsets = np.cumsum([0, *(len(e) for e, _ in found)]).astype(np.int32)
             ends, tokens = (np.concatenate([np.empty(0, np.int64), *(f[i] for f in found)]).astype(np.int64) for i in (0, 1))
             starts = np.concatenate([[0], ends[:-1]])[: len(ends)]
