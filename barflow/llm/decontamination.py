@@ -16,6 +16,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from barflow.llm.row_keys import keyed, without
+
 #: Characters of benchmark text searched for in one scan; a larger benchmark takes several.
 BLOCK_CHARS = 16_000_000
 
@@ -47,11 +49,11 @@ def closest_passage(item: str, text: str) -> tuple[int, int]:
     return best
 
 
-def _searcher(items: list[tuple[int, str]], edits: float) -> Callable[[str], dict[int, tuple[int, int, int]]]:
+def _searcher(items: list[tuple[int, str]], edits: float, shortest: int) -> Callable[[str], dict[int, tuple[int, int, int]]]:
     """A function that finds all items in a text: item_id to distance, start and end in the normal text."""
     pieces = ahocorasick.Automaton()
     for item_id, item in items:
-        budget = int(len(item) * edits)
+        budget = int(len(item) * edits) if len(item) >= shortest else 0
         cuts = [len(item) * k // (budget + 1) for k in range(budget + 2)]
         for a, b in zip(cuts, cuts[1:]):
             pieces.add_word(item[a:b], [*pieces.get(item[a:b], []), (item_id, item, b, budget)])
@@ -67,6 +69,8 @@ def _searcher(items: list[tuple[int, str]], edits: float) -> Callable[[str], dic
                 if (item_id, start) in tried or found.get(item_id, (1,))[0] == 0:
                     continue
                 tried.add((item_id, start))
+                if len(item) < shortest and any(map(str.isalnum, text[max(start - 1, 0) : start] + text[last + 1 : last + 2])):
+                    continue
                 if text.startswith(item, max(start, 0)):
                     found[item_id] = 0, start, start + len(item)
                     continue
@@ -84,8 +88,8 @@ def contaminated(docs: DataFrame, benchmark: DataFrame, edits: float = 0.05, sho
 
     ``edits`` is the budget as a share of an item's characters. start and end
     count characters of the normal text; start is exact if distance is 0. Items
-    of fewer than ``shortest`` characters are not searched for, since clean
-    texts hold them by chance; null texts hold nothing. An item found several
+    of fewer than ``shortest`` characters must stand unchanged, with no
+    letter or digit on either side; null texts hold nothing. An item found several
     times is reported once, at its closest passage. Rows that repeat a doc_id
     or an item_id are searched separately. Columns other than the ids and texts
     are not read.
@@ -96,10 +100,10 @@ def contaminated(docs: DataFrame, benchmark: DataFrame, edits: float = 0.05, sho
     found = []
     for block in range(blocks):
         rows = items.filter(F.pmod(F.xxhash64("text"), F.lit(blocks)) == block).collect()
-        wanted = sorted({(i, text) for i, text in ((r[0], normal_text(r[1])) for r in rows) if len(text) >= shortest}, key=str)
+        wanted = sorted({(i, text) for i, text in ((r[0], normal_text(r[1])) for r in rows) if text}, key=str)
 
         def run(batches: Iterator[pa.RecordBatch], wanted: list = wanted) -> Iterator[pa.RecordBatch]:
-            search = _searcher(wanted, edits)
+            search = _searcher(wanted, edits, shortest)
             for batch in batches:
                 hits = [(d, i, *hit) for d, text in zip(batch["doc_id"].to_pylist(), batch["text"]) for i, hit in search(normal_text(text.as_py())).items()]
                 columns = [*zip(*hits)] if hits else [()] * 5
@@ -119,5 +123,10 @@ def benchmark_passages_in_documents(spark: SparkSession, data_dir: str) -> DataF
 
 
 def clean_documents(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
-    """The documents without a benchmark item; rows sharing a doc_id stay or go together."""
-    return docs.join(contaminated(docs, benchmark).select("doc_id").distinct(), "doc_id", "left_anti").select(docs.columns)
+    """The documents without a benchmark item; rows sharing a doc_id stay or go together.
+
+    Clean texts hold answers such as "yes" by chance, so an item of fewer than 30
+    characters counts only if it has at least four words.
+    """
+    telling = F.expr(r"length(trim(text)) >= 30 OR size(split(trim(text), r'\s+')) >= 4")
+    return without(docs, contaminated(keyed(docs), benchmark.filter(telling)))

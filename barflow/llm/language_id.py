@@ -20,6 +20,9 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from barflow.llm.row_keys import keyed, without
+from barflow.session import new_work_dir
+
 ORDER = 4
 DISCOUNT = 0.75
 #: Probability of a character that no text of the language held.
@@ -134,11 +137,15 @@ def learn_languages(docs: DataFrame, texts_per_language: int = 1000) -> Language
     """Models from about ``texts_per_language`` texts of each value of lang, chosen by a hash of doc_id.
 
     Four fifths of them are counted; the rest show how surprised a model is by
-    new texts of its language and of others. Rows with a null lang, text or doc_id, and held
+    new texts of its language and of others. The texts of each language are
+    counted into a table first: as Spark then knows that it is small, texts are
+    drawn where they are read. Rows with a null lang, text or doc_id, and held
     out documents, are not used.
     """
     usable = docs.filter(~held_out() & F.col("lang").isNotNull() & F.col("doc_id").isNotNull() & F.col("text").rlike(r"\p{L}"))
-    counts = usable.groupBy("lang").agg(F.count("*").alias("texts"))
+    folder = new_work_dir(docs.sparkSession, "texts-per-language")
+    usable.groupBy("lang").agg(F.count("*").alias("texts")).write.parquet(folder)
+    counts = docs.sparkSession.read.schema("lang string, texts long").parquet(folder)
     draw = F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) / 1_000_000
     to_count = F.pmod(F.xxhash64(F.lit(1), "doc_id"), F.lit(5)) > 0
     sample = usable.select("lang", "text", draw.alias("draw"), to_count.alias("to_count")).join(counts, "lang").filter(f"draw * texts < {texts_per_language}")
@@ -212,5 +219,4 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def documents_in_known_languages(docs: DataFrame) -> DataFrame:
     """The documents whose text reads like one of the languages in ``docs``; rows sharing a doc_id stay or go together."""
-    rejected = identify_languages(docs, learn_languages(docs)).filter("not accepted").select("doc_id").distinct()
-    return docs.join(rejected, "doc_id", "left_anti").select(docs.columns)
+    return without(docs, identify_languages(keyed(docs), learn_languages(docs)).filter("not accepted"))

@@ -13,6 +13,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from barflow.llm.row_keys import keyed, row_key
 from barflow.session import shared_root
 
 DIMENSIONS = ("source", "lang", "topic")
@@ -61,7 +62,7 @@ def rake(cells: DataFrame, targets: dict[str, DataFrame], tolerance: float = 1e-
             factors = sums.join(shares, sums["value"].eqNullSafe(shares["value"]), "left").select(sums["value"], F.expr("if(sum > 0, coalesce(share, 0) / sum, 0)").alias("factor"))
             weights = weights.join(factors, weights[dimension].eqNullSafe(factors["value"])).withColumn("weight", F.col("weight") * F.col("factor")).drop("value", "factor")
         weights = weights.checkpoint()
-        moved = weights.agg(F.max(F.abs(F.col("weight") / F.col("before") - 1))).first()[0]
+        moved = weights.agg(F.max(F.abs(F.try_divide("weight", "before") - 1))).first()[0]
         weights = weights.drop("before")
         if moved is None or moved <= tolerance:
             break
@@ -121,6 +122,6 @@ def mixture_of_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def sampled_documents(docs: DataFrame) -> DataFrame:
-    """(doc_id, text, lang, source, n_chars, weight, repeats) of the documents drawn for the mixture; rows sharing a doc_id go together."""
-    drawn = mix(docs).groupBy("doc_id").agg(F.max("repeats").alias("repeats"), F.first("weight").alias("weight")).filter("repeats > 0")
-    return docs.drop("weight", "repeats").join(drawn, "doc_id")
+    """(doc_id, text, lang, source, n_chars, weight, repeats) of the documents drawn for the mixture; rows sharing a doc_id go together, as do equal texts without one."""
+    drawn = mix(keyed(docs)).groupBy("doc_id").agg(F.max("repeats").alias("repeats"), F.first("weight").alias("weight")).filter("repeats > 0")
+    return docs.drop("weight", "repeats").join(drawn.withColumnRenamed("doc_id", "drawn_key"), row_key(docs) == F.col("drawn_key")).drop("drawn_key")

@@ -58,10 +58,19 @@ def test_near_duplicates_are_all_found(docs, length, percent):
             todo += new
         return min(seen)
 
-    got = {r[0]: tuple(r)[1:] for r in ngram_join.near_duplicates(docs, length, percent).collect()}
+    got = {r[0]: tuple(r)[1:4] for r in ngram_join.near_duplicates(docs, length, percent).collect()}
     assert got == {i: (len(sets[i]), smallest(i), len(links[i])) for i in sets}
 
 
+def test_rows_without_doc_id_are_linked_and_thinned(spark):
+    rows = [(5, sentence(1)), (None, sentence(1)), (None, sentence(2)), (None, sentence(2)), (None, sentence(2) + " end"), (None, None), (None, None), (None, " "), (6, sentence(3))]
+    docs = spark.createDataFrame(rows, "doc_id long, text string").repartition(3)
+    got = sorted((r.doc_id or 0, r.component_id or 0, r.n_links) for r in ngram_join.near_duplicates(docs).collect())
+    assert got == [(0, 0, 0)] * 3 + [(0, 0, 2)] * 3 + [(0, 5, 1), (5, 5, 1), (6, 6, 0)]
+    left = [tuple(r) for r in ngram_join.one_of_each_group(docs).collect()]
+    assert len(left) == 6 and {(5, sentence(1)), (6, sentence(3)), (None, None), (None, " ")} < set(left)
+
+
 def test_large_blocks_are_split_without_losing_links(docs, monkeypatch):
     whole = sorted(ngram_join.near_duplicates(docs).collect())
     monkeypatch.setattr(ngram_join, "BLOCK_NGRAMS", 40)
@@ -117,10 +126,33 @@ def test_edited_benchmark_items_are_found(spark, docs, empty):
     items = spark.createDataFrame([(7, item), (8, None), (9, "short")], "item_id long, text string")
     got = {(r.doc_id, r.item_id, r.distance) for r in decontamination.contaminated(rows, items).collect()}
     assert got == {(2, 7, 2), (None, 7, 0)}
+    left = decontamination.clean_documents(rows, items).collect()
+    assert sorted(r.doc_id for r in left) == [1, 3]
     assert decontamination.contaminated(empty, items).count() == 0
     assert decontamination.contaminated(docs, items.limit(0)).count() == 0
 
 
+def test_short_benchmark_items_are_found_as_whole_words(spark):
+    texts = ["who wrote it? Yes!", "yesterday, who wrote items", "so: is it  HOT in here", None]
+    docs = spark.createDataFrame([*enumerate(texts)], "doc_id long, text string")
+    items = spark.createDataFrame([(1, "yes"), (2, "Who wrote it"), (3, "is it hot in here"), (4, "")], "item_id long, text string")
+    assert {tuple(r)[:3] for r in decontamination.contaminated(docs, items).collect()} == {(0, 1, 0), (0, 2, 0), (2, 3, 0)}
+    assert sorted(r.doc_id for r in decontamination.clean_documents(docs, items).collect()) == [0, 1, 3]
+
+
+def test_values_without_a_target_get_no_weight(spark):
+    cells = spark.createDataFrame([("a", 10), ("b", 30), (None, 40)], "source string, tokens long")
+    mixing.shared_root(spark)
+    raked = mixing.rake(cells, {"source": spark.createDataFrame([("a", 0.5), (None, 0.5)], "value string, share double")}).collect()
+    assert {r.source: r.weight for r in raked} == pytest.approx({"a": 0.5, "b": 0, None: 0.5})
+
+
+def test_documents_without_id_can_be_sampled(spark):
+    rows = [(i if i % 2 else None, sentence(i), "en", "a", "k") for i in range(40)]
+    drawn = mixing.sampled_documents(spark.createDataFrame(rows, "doc_id long, text string, lang string, source string, drawn string")).collect()
+    assert 25 < len(drawn) <= 40 and sum(r.doc_id is None for r in drawn) > 10 and {r.text for r in drawn} <= {r[1] for r in rows}
+
+
 def test_shares_are_raked_to_the_targets(spark):
     cells = spark.createDataFrame([("a", "x", 10), ("a", "y", 30), (None, "x", 40), (None, "y", 20)], "source string, lang string, tokens long")
     shares = {"source": [("a", 0.5), (None, 0.5)], "lang": [("x", 0.2), ("y", 0.8)]}
@@ -259,6 +291,16 @@ def test_section_tokens_add_up(spark, tmp_path, docs):
     assert all(r.n_tokens == sum(s.tokens for s in r.sections) for r in token_counts.count_tokens(docs, str(path)).collect())
 
 
+def test_long_white_space_has_the_tokens_of_one_piece(tmp_path):
+    path = tmp_path / "ranks"
+    tokens = [bytes([b]) for b in range(256)] + [b" " * 2**k for k in range(1, 5)] + [b" a"]
+    path.write_bytes(b"\n".join(base64.b64encode(t) + b" %d" % i for i, t in enumerate(tokens)))
+    whole, spaces, _ = token_counts.load_encoding(str(path))
+    for text in [f"b{gap}{end}" for gap in (" " * 999, " " * 1001, "\n" * 1500 + " ") for end in ("", "a", "?", "a" + " " * 3000 + "a")]:
+        assert token_counts.encode(text, whole, spaces) == whole.encode_ordinary(text)
+    assert len(token_counts.encode(" " * 1_600_001 + "a", whole, spaces)) == 100_001
+
+
 def test_empty_tables_give_empty_results(empty):
     assert ngram_join.near_duplicates(empty).count() == 0
     assert substring_dedup.remove_repeats(empty).count() == 0
