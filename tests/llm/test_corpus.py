@@ -77,6 +77,17 @@ def test_large_blocks_are_split_without_losing_links(docs, monkeypatch):
     assert sorted(ngram_join.near_duplicates(docs).collect()) == whole
 
 
+def test_only_near_copies_among_texts_that_share_a_phrase_form_blocks(spark):
+    """The texts are made up: all share a phrase, and every third has a near copy."""
+    texts = [f"{sentence(i, 60, 10**6)} this phrase is everywhere" for i in range(60)]
+    docs = spark.createDataFrame([*enumerate(texts + [text + " end" for text in texts[::3]])], "doc_id long, text string").repartition(3)
+    sets = ngram_join.document_sets(docs, 3).withColumnRenamed("n_shingles", "n").cache()
+    meets = spark.createDataFrame([(i, r.set_id) for r in sets.collect() for i in range(2)], "gram long, set_id long")
+    name = {r.set_id: r.doc_id for r in sets.collect()}
+    links = {(name[a], name[b]) for a, b in ngram_join.candidate_links(meets, sets, 90).collect()}
+    assert {tuple(sorted(pair)) for pair in links} == {(3 * i, 60 + i) for i in range(20)}
+
+
 def test_a_set_with_many_ngrams_of_its_own_keeps_its_links():
     sets = [np.arange(20, dtype=np.uint64), np.arange(16, dtype=np.uint64), np.array([16, 100, 101], np.uint64)]
     component, links = ngram_join.tree_links(sets, np.zeros(3, int), np.ones(3, int), 80, False)
