@@ -291,6 +291,32 @@ def test_block_bounds_lose_no_neighbour(spark):
         assert list(scores) == pytest.approx(every)
 
 
+def test_examples_are_compared_in_tasks(spark, monkeypatch):
+    docs = spark.createDataFrame([(i, sentence(i, 12, 30)) for i in range(300)], "doc_id long, text string")
+    labels = docs.select("doc_id", F.col("text").contains("w7 ").cast("int").alias("toxic"))
+
+    def refuse(*_):
+        raise AssertionError("compared by the driver")
+
+    with monkeypatch.context() as patch:
+        for name in ("nearest", "_nearest"):
+            patch.setattr(toxicity.ExampleIndex, name, refuse, raising=False)
+        index = toxicity.learn_examples(docs, labels)
+    assert len(index.ids) > 200 and not np.isnan(index.rates).any()
+
+
+def test_lists_and_table_of_stems_give_the_same_neighbours(spark, monkeypatch):
+    letters = str.maketrans("0123456789", "abcdefghij")
+    docs = spark.createDataFrame([(i, sentence(i // 2, 12, 300).translate(letters)) for i in range(400)], "doc_id long, text string")
+    labels = docs.select("doc_id", (F.col("doc_id") % 7 == 0).cast("int").alias("toxic"))
+    found = []
+    for common in (0, 5, 1000):
+        monkeypatch.setattr(toxicity, "COMMON", common)
+        index = toxicity.learn_examples(docs, labels)
+        found.append([(best.tolist(), scores.tolist()) for best, scores in (index._nearest(*v) for v in index._vectors())])
+    assert found[0] == found[1] == found[2] and all(scores[0] == 1 for _, scores in found[0])
+
+
 def test_section_tokens_add_up(spark, tmp_path, docs):
     tokens = [bytes([b]) for b in range(256)] + [b"ab", b"\n\n", b"abab"]
     path = tmp_path / "ranks"
